@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Where ids start counting down in an empty table.
+EMPTY_TABLE_BASE = 1 << 62
+
 
 def assign_new_ids(new_rows: DataFrame, existing: DataFrame, order_cols, id_col: str = "id") -> DataFrame:
-    """Give each new row an id above every existing id, unique within the batch.
+    """Give each new row an id below every existing id, unique within the batch.
 
-    The new rows are range-sorted by their natural key so that the ids are
-    reproducible when a task is retried; the offset is the existing maximum,
-    one small aggregate. ``monotonically_increasing_id`` is unique across
-    partitions without funnelling rows through a single task.
+    Stored keys may be spread over the whole positive range, so new keys
+    count down from the smallest existing one: ``min(id) − 1 − seq``. That is
+    one small aggregate, needs no lookup of existing keys and cannot
+    collide. The new rows are range-sorted by their natural key first, so
+    ``seq`` (``monotonically_increasing_id``, unique across partitions
+    without funnelling rows through one task) is the same when a task is
+    retried.
     """
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    base = existing.agg(F.coalesce(F.min(id_col), F.lit(EMPTY_TABLE_BASE)).alias("_base"))
     ordered = new_rows.orderBy(*order_cols).withColumn("_seq", F.monotonically_increasing_id())
-    return ordered.crossJoin(F.broadcast(base)).withColumn(
-        id_col, (F.col("_base") + F.lit(1) + F.col("_seq")).cast("bigint")
-    ).drop("_base", "_seq")
+    return (
+        ordered.crossJoin(F.broadcast(base))
+        .withColumn(id_col, (F.col("_base") - F.lit(1) - F.col("_seq")).cast("bigint"))
+        .drop("_base", "_seq")
+    )

@@ -185,3 +185,68 @@ def _new_jobs(spark, sf_dir) -> DataFrame:
 
 def insert_new_jobs(spark, sf_dir):
     return _new_jobs(spark, sf_dir).select(*loading.NEW_JOB_COLUMNS)
+
+
+# ---------------------------------------------------------------- text and keywords
+from .functions.text import clean_html as _clean_html  # noqa: E402
+from .operators import keywords as kw  # noqa: E402
+
+
+def attach_descriptions(spark, sf_dir):
+    pending = filters.select_unscored(_t(spark, sf_dir, "jobs"))
+    return kw.attach_descriptions(pending, _t(spark, sf_dir, "descriptions"))
+
+
+def job_documents(spark, sf_dir, unscored_only: bool = False) -> DataFrame:
+    """(job_id, text): each job with a readable stored description."""
+    jobs = _t(spark, sf_dir, "jobs")
+    rows = filters.select_unscored(jobs) if unscored_only else kw.documents_with_paths(jobs)
+    paired = kw.attach_descriptions(rows, _t(spark, sf_dir, "descriptions"))
+    return paired.select(F.col("id").alias("job_id"), F.col("description").alias("text"))
+
+
+def clean_html(spark, sf_dir):
+    d = _t(spark, sf_dir, "descriptions")
+    return d.select("platform", "company_id", "platform_job_id", _clean_html(F.col("description")).alias("clean_text"))
+
+
+def split_sentences(spark, sf_dir):
+    return kw.split_sentences(job_documents(spark, sf_dir))
+
+
+def tokenize(spark, sf_dir):
+    return kw.tokenize(kw.split_sentences(job_documents(spark, sf_dir)))
+
+
+def yake_term_scores(spark, sf_dir):
+    return kw.term_scores(kw.yake_term_scores(job_documents(spark, sf_dir)))
+
+
+def yake_candidates(spark, sf_dir):
+    return kw.yake_candidates(kw.yake_term_scores(job_documents(spark, sf_dir)))
+
+
+def yake_top_keywords(spark, sf_dir):
+    return kw.yake_top_keywords(kw.yake_candidates(kw.yake_term_scores(job_documents(spark, sf_dir))))
+
+
+def extract_keywords(spark, sf_dir):
+    return kw.extract_keywords(job_documents(spark, sf_dir))
+
+
+def keyword_score(spark, sf_dir):
+    return kw.keyword_score(kw.extract_keywords(job_documents(spark, sf_dir)))
+
+
+def resume_documents(spark, sf_dir) -> DataFrame:
+    return _t(spark, sf_dir, "resumes").select("resume_id", "text")
+
+
+def resume_match(spark, sf_dir):
+    jobs_kw = kw.extract_keywords(job_documents(spark, sf_dir))
+    res_kw = kw.extract_keywords(resume_documents(spark, sf_dir), id_col="resume_id")
+    return kw.resume_match(jobs_kw, res_kw)
+
+
+def resume_top_matches(spark, sf_dir):
+    return kw.resume_top_matches(resume_match(spark, sf_dir), resume_documents(spark, sf_dir), _t(spark, sf_dir, "jobs"))
