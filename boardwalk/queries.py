@@ -250,3 +250,331 @@ def resume_match(spark, sf_dir):
 
 def resume_top_matches(spark, sf_dir):
     return kw.resume_top_matches(resume_match(spark, sf_dir), resume_documents(spark, sf_dir), _t(spark, sf_dir, "jobs"))
+
+
+# ---------------------------------------------------------------- discovery
+from .operators import discovery as disc  # noqa: E402
+from .operators import maintenance as maint  # noqa: E402
+from .operators import reports as rep  # noqa: E402
+from .operators import locations as loc  # noqa: E402
+from .plans.collection import run_collection as _run_collection  # noqa: E402
+from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery  # noqa: E402
+from .plans.full import run_full as _run_full  # noqa: E402
+from .plans.scoring import run_scoring as _run_scoring  # noqa: E402
+from .plans.store import TableStore  # noqa: E402
+from .session import new_run_dir  # noqa: E402
+from .sources import sinks  # noqa: E402
+from .sources import tables as tbl  # noqa: E402
+
+
+def scan_search_results(spark, sf_dir):
+    return disc.scan_search_results(_t(spark, sf_dir, "search_pages"))
+
+
+def extract_company_slug(spark, sf_dir):
+    return disc.extract_company_slug(disc.scan_search_results(_t(spark, sf_dir, "search_pages")))
+
+
+def search_budget(spark, sf_dir):
+    return disc.search_budget(_t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies"))
+
+
+def discovery_counts(spark, sf_dir):
+    return disc.discovery_counts(_t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies"))
+
+
+def _discovered_companies(spark, sf_dir) -> DataFrame:
+    pages, companies = _t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies")
+    return disc.upsert_companies(disc.kept_hits(pages, companies), companies, AS_OF)
+
+
+def _discovery_report(spark, sf_dir) -> DataFrame:
+    pages, companies = _t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies")
+    counts = disc.discovery_counts(pages, companies)
+    return disc.discovery_report(spark, counts, _discovered_companies(spark, sf_dir))
+
+
+def discovery_report(spark, sf_dir):
+    return _discovery_report(spark, sf_dir).select(*REPORT_COLUMNS)
+
+
+def discovery_digest(spark, sf_dir):
+    return disc.discovery_digest(_discovery_report(spark, sf_dir), AS_OF.date())
+
+
+def _store(spark, job: str, sf_dir: str, names) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, job), {n: _t(spark, sf_dir, n) for n in names})
+
+
+def discovery_run(spark, sf_dir):
+    store = _store(spark, "discovery_run", sf_dir, ["companies"])
+    return _run_discovery(spark, store, _t(spark, sf_dir, "search_pages"), "discovery")["companies"]
+
+
+def board_requests(spark, sf_dir):
+    return disc.board_requests(_t(spark, sf_dir, "companies"))
+
+
+def companies_csv_roundtrip(spark, sf_dir):
+    path = new_run_dir(spark, "companies_csv") + "/catalog"
+    sinks.write_company_catalog(_t(spark, sf_dir, "companies"), path)
+    return sinks.read_company_catalog(spark, path, "Ashby")
+
+
+# ---------------------------------------------------------------- maintenance
+def company_jobs(spark, sf_dir):
+    return maint.company_jobs(_t(spark, sf_dir, "companies"), _t(spark, sf_dir, "jobs"))
+
+
+def application_jobs(spark, sf_dir):
+    return maint.application_jobs(_t(spark, sf_dir, "applications"), _t(spark, sf_dir, "jobs"))
+
+
+def lookup_by_ids(spark, sf_dir):
+    return maint.lookup_by_ids(_t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "applications").select("job_id"))
+
+
+def lookup_by_filter(spark, sf_dir):
+    return maint.lookup_by_filter(_t(spark, sf_dir, "companies"), {"platform": "Lever", "type": None})
+
+
+def append_rows(spark, sf_dir):
+    """Applications for every job scored ≥ 0.9 that has none yet, appended to the table."""
+    jobs, apps = _t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "applications")
+    wanted = jobs.where(F.col("score") >= 0.9).select(F.col("id").alias("job_id"))
+    wanted = wanted.join(apps.select("job_id"), "job_id", "left_anti").select(
+        "job_id", F.lit("applied").alias("status"), F.lit(None).cast("string").alias("notes")
+    )
+    new = maint.append_rows(apps, wanted, {"applied_date": F.lit(AS_OF).cast("timestamp")}, ["job_id"])
+    store = _store(spark, "append_rows", sf_dir, ["applications"])
+    store.append("applications", new, "append")
+    return new
+
+
+def _application_patches(apps: DataFrame, spark) -> DataFrame:
+    norm = F.lower(F.trim("status"))
+    status_fix = apps.where(F.col("status").isNotNull() & (F.col("status") != norm)).select(
+        "id", F.array(F.lit("status")).alias("set_columns"), norm.alias("status"), F.lit(None).cast("string").alias("notes")
+    )
+    notes_fix = apps.where(F.char_length("notes") > 1000).select(
+        "id", F.array(F.lit("notes")).alias("set_columns"), F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("notes")
+    )
+    void = spark.range(1).select(
+        F.lit(0).cast("bigint").alias("id"), F.array(F.lit("status")).alias("set_columns"), F.lit("void").alias("status"), F.lit(None).cast("string").alias("notes")
+    )
+    return status_fix.unionByName(notes_fix).unionByName(void)
+
+
+def update_rows(spark, sf_dir):
+    apps = _t(spark, sf_dir, "applications")
+    patched, matched = maint.update_rows(apps, _application_patches(apps, spark), ["status", "notes"])
+    store = _store(spark, "update_rows", sf_dir, ["applications"])
+    store.snapshot("applications", patched)
+    store.append("update_counts", matched, "update")
+    return store.read("applications")
+
+
+def delete_rows(spark, sf_dir):
+    jobs = _t(spark, sf_dir, "jobs")
+    remaining, deleted = maint.delete_rows(jobs, maint.later_duplicate_jobs(jobs))
+    store = _store(spark, "delete_rows", sf_dir, ["jobs"])
+    store.snapshot("jobs", remaining)
+    store.append("delete_counts", deleted, "delete")
+    return store.read("jobs")
+
+
+def constraint_violations(spark, sf_dir):
+    return maint.constraint_violations(_t(spark, sf_dir, "companies"), _t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "applications"))
+
+
+def table_status(spark, sf_dir):
+    import os
+
+    present = {}
+    for name in tbl.REQUIRED_TABLES:
+        try:
+            present[name] = _t(spark, sf_dir, name)
+        except Exception:  # a missing table is reported, not raised
+            present[name] = None
+    del os
+    return tbl.table_status(spark, present)
+
+
+def table_roundtrip(spark, sf_dir):
+    root = new_run_dir(spark, "table_roundtrip")
+    prefix = "bw_" + root.rsplit("/", 1)[-1][:12]
+    given = {n: _t(spark, sf_dir, n) for n in tbl.REQUIRED_TABLES}
+    tbl.table_roundtrip(spark, given, root, prefix).collect()
+    return tbl.table_roundtrip(spark, given, root, prefix)
+
+
+# ---------------------------------------------------------------- locations
+def refresh_location_verdicts(spark, sf_dir):
+    texts = rep.location_text_rows(_postings(spark, sf_dir)).select("location")
+    out = loc.refresh_location_verdicts(texts, _rules(spark, sf_dir), AS_OF)
+    store = _store(spark, "location_verdicts", sf_dir, [])
+    store.snapshot("location_verdicts", out)
+    return store.read("location_verdicts")
+
+
+def unresolved_locations(spark, sf_dir):
+    return loc.unresolved_locations(rep.location_text_rows(_postings(spark, sf_dir)), _rules(spark, sf_dir))
+
+
+# ---------------------------------------------------------------- reports
+def collection_summary(spark, sf_dir):
+    accepted = canonical_postings(spark, sf_dir)
+    return rep.collection_summary(accepted, new_run_dir(spark, "collection_staging"))
+
+
+def company_posting_stats(spark, sf_dir):
+    return rep.company_posting_stats(_t(spark, sf_dir, "jobs"))
+
+
+def scoring_backlog(spark, sf_dir):
+    pending = filters.select_unscored(_t(spark, sf_dir, "jobs"))
+    with_text = kw.attach_descriptions(pending, _t(spark, sf_dir, "descriptions"))
+    return rep.scoring_backlog(pending, with_text, _t(spark, sf_dir, "companies"))
+
+
+def posting_sightings(spark, sf_dir):
+    return rep.posting_sightings(_postings(spark, sf_dir))
+
+
+def approx_distinct_postings(spark, sf_dir):
+    return rep.approx_distinct_postings(_postings(spark, sf_dir, dedupe=False))
+
+
+def approx_description_length_quantiles(spark, sf_dir):
+    return rep.approx_description_length_quantiles(_t(spark, sf_dir, "descriptions"))
+
+
+def application_status_counts(spark, sf_dir):
+    return rep.application_status_counts(_t(spark, sf_dir, "applications"), _t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "companies"))
+
+
+def stale_job_titles(spark, sf_dir):
+    postings = normalize.accepted_postings(_postings(spark, sf_dir).where(F.col("platform").isin(*config.PLATFORMS)))
+    landed = postings.select(
+        "payload_id", "position", "platform", "company_code", "fetched_at",
+        fields.posting_id().alias("platform_job_id"), fields.title().alias("title"),
+    )
+    ids = _t(spark, sf_dir, "companies").select(F.col("id").alias("company_id"), F.col("name").alias("company_code"), "platform")
+    return rep.stale_job_titles(landed.join(ids, ["company_code", "platform"]), _t(spark, sf_dir, "jobs"))
+
+
+def run_counts(spark, sf_dir):
+    added = _new_jobs(spark, sf_dir).agg(F.count(F.lit(1)).alias("jobs_added"))
+    jobs = _t(spark, sf_dir, "jobs")
+    sent = kw.attach_descriptions(filters.select_unscored(jobs), _t(spark, sf_dir, "descriptions"))
+    keyword_jobs = sent.agg(F.count(F.lit(1)).alias("keyword_jobs"))
+    updated = sent.join(jobs.select("id"), "id", "left_semi").agg(F.count(F.lit(1)).alias("jobs_updated"))
+    return added.crossJoin(keyword_jobs).crossJoin(updated)
+
+
+# ---------------------------------------------------------------- staged outputs
+def raw_json_sink(spark, sf_dir):
+    rules = _rules(spark, sf_dir)
+    kept = filters.filter_postings_full(_postings(spark, sf_dir), rules).select(
+        "payload_id", "position", "platform", "company_code", F.to_json("p").alias("posting")
+    )
+    path = new_run_dir(spark, "raw_postings") + "/raw"
+    sinks.write_raw_postings(kept, path)
+    return sinks.read_raw_postings(spark, path).select("payload_id", "position", "platform", "company_code", "posting")
+
+
+def postings_json_roundtrip(spark, sf_dir):
+    path = new_run_dir(spark, "staged_postings") + "/postings"
+    canon = canonical_postings(spark, sf_dir).select(*CANONICAL_OUT, "fetched_at")
+    sinks.stage_postings(canon, path, "r1")
+    back = sinks.read_staged_postings(spark, path).where(F.col("run_id") == "r1")
+    return back.select(*CANONICAL_OUT, "run_id")
+
+
+def descriptions_roundtrip(spark, sf_dir):
+    canon = canonical_postings(spark, sf_dir)
+    job_rows = normalize.to_job_rows(canon, AS_OF).join(
+        canon.select("payload_id", "position", "fetched_at", "description"), ["payload_id", "position"]
+    )
+    companies = loading.get_or_create_companies(_t(spark, sf_dir, "payloads"), _t(spark, sf_dir, "companies"), AS_OF)
+    new = loading.insert_new_jobs(job_rows, companies, _t(spark, sf_dir, "jobs"))
+    path = new_run_dir(spark, "description_store") + "/descriptions"
+    sinks.append_descriptions(new.select("platform", "company_id", "platform_job_id", "description"), path)
+    return sinks.read_description_store(spark, path, _t(spark, sf_dir, "descriptions"))
+
+
+def keywords_json_roundtrip(spark, sf_dir):
+    path = new_run_dir(spark, "staged_keywords") + "/keywords"
+    sinks.stage_keywords(kw.extract_keywords(job_documents(spark, sf_dir, unscored_only=True)), path, "r1")
+    return sinks.read_staged_keywords(spark, path)
+
+
+# ---------------------------------------------------------------- jobs
+def _inputs_store(spark, sf_dir, job: str) -> TableStore:
+    return _store(spark, job, sf_dir, ["companies", "jobs", "descriptions"])
+
+
+def apply_scores(spark, sf_dir):
+    """Jobs after writing the keyword score of every job with a readable description."""
+    scores = kw.keyword_score(kw.extract_keywords(job_documents(spark, sf_dir, unscored_only=True)))
+    return loading.apply_scores(_t(spark, sf_dir, "jobs"), scores)
+
+
+def collection_run(spark, sf_dir):
+    store = _inputs_store(spark, sf_dir, "collection_run")
+    out = _run_collection(
+        spark, store, _t(spark, sf_dir, "payloads"), _rules(spark, sf_dir), _t(spark, sf_dir, "posting_pages"), "collection"
+    )
+    return out["jobs"]
+
+
+def scoring_run(spark, sf_dir):
+    store = _inputs_store(spark, sf_dir, "scoring_run")
+    return _run_scoring(spark, store, "scoring")["jobs"]
+
+
+def full_run(spark, sf_dir):
+    store = _inputs_store(spark, sf_dir, "full_run")
+    out = _run_full(
+        spark,
+        store,
+        _t(spark, sf_dir, "search_pages"),
+        _t(spark, sf_dir, "payloads"),
+        _rules(spark, sf_dir),
+        _t(spark, sf_dir, "posting_pages"),
+        "full",
+    )
+    return out["jobs"]
+
+
+# ---------------------------------------------------------------- streams
+from .streaming.collect import start_collect_stream  # noqa: E402
+from .streaming.monitor import final_hourly_counts, start_hourly_stream  # noqa: E402
+
+
+def _payload_stream(spark, sf_dir) -> DataFrame:
+    schema = _t(spark, sf_dir, "payloads").schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", "payloads.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(sf_dir)
+    )
+
+
+def stream_collect_postings(spark, sf_dir):
+    store = _inputs_store(spark, sf_dir, "stream_collect")
+    ckpt = store.path("_checkpoint")
+    q = start_collect_stream(
+        spark, _payload_stream(spark, sf_dir), store, _rules(spark, sf_dir), _t(spark, sf_dir, "posting_pages"), ckpt
+    )
+    q.awaitTermination()
+    given = _t(spark, sf_dir, "jobs").select("id")
+    return store.read("jobs").join(given, "id", "left_anti").select(*loading.NEW_JOB_COLUMNS)
+
+
+def stream_postings_hourly(spark, sf_dir):
+    root = new_run_dir(spark, "stream_hourly")
+    q = start_hourly_stream(_payload_stream(spark, sf_dir), root + "/out", root + "/_checkpoint")
+    q.awaitTermination()
+    return final_hourly_counts(spark, root + "/out", _t(spark, sf_dir, "payloads"))
