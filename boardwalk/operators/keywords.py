@@ -79,195 +79,236 @@ def tokenize(sentence_rows: DataFrame, id_col: str = "job_id") -> DataFrame:
 
 
 # ---------------------------------------------------------------- YAKE
-def _token_table(docs: DataFrame, id_col: str, text_col: str, partitions: int | None) -> DataFrame:
-    docs = docs.select(id_col, text_col)
-    docs = docs.repartition(partitions, id_col) if partitions else docs.repartition(id_col)
+def _partitioned(docs: DataFrame, id_col: str, text_col: str, partitions: int | None) -> DataFrame:
+    """Documents hash-partitioned by id with an explicit partition count.
+
+    The count is explicit so that adaptive execution does not merge the
+    (small) text shuffle into a few tasks: the token work after it is far
+    larger than the text itself.
+    """
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.select(id_col, text_col).repartition(n, id_col)
+
+
+def _token_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per token of already-partitioned documents."""
     sent = split_sentences(docs, id_col, text_col)
     sent = sent.withColumn("n_sentences", F.count(F.lit(1)).over(Window.partitionBy(id_col)))
     tok = sent.select(
         id_col, "sentence_no", "n_sentences", F.posexplode(tokens(F.col("sentence"))).alias("token_no", "token")
     )
+    tok = tok.withColumn("_low", F.lower("token"))
     word = is_word(F.col("token"))
     stop = english_stop_words()
+    acronym = word & (F.col("token") == F.upper("token")) & (F.length("token") > 1) & (F.col("token") != F.col("_low"))
+    capital = word & F.substring("token", 1, 1).rlike(r"^\p{Lu}") & ~acronym & (F.col("token_no") > 0)
     return tok.select(
         id_col,
         "sentence_no",
         F.col("token_no").cast("int").alias("token_no"),
         "n_sentences",
-        "token",
         word.alias("is_word"),
-        F.when(word, F.lower("token")).alias("term"),
-        (word & F.lower("token").isin(*stop)).alias("is_stop"),
+        F.when(word, F.col("_low")).alias("term"),
+        (word & F.col("_low").isin(*stop)).alias("is_stop"),
+        acronym.cast("int").alias("is_acronym"),
+        capital.cast("int").alias("is_capital"),
     )
 
 
-def yake_term_scores(
-    docs: DataFrame,
-    id_col: str = "job_id",
-    text_col: str = "text",
-    window: int = config.KEYWORD_WINDOW,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Token rows annotated with their term's features and weight ``S``.
+def _term_table(t: DataFrame, id_col: str, window: int) -> DataFrame:
+    """Per (document, term): the five YAKE features and the weight ``S``.
 
-    One row per token (words and punctuation), so that candidate phrases can
-    be read off adjacent rows; term-level columns repeat on each occurrence.
+    Occurrence, sentence and context statistics come from one grouped
+    aggregation over a union of per-sentence and per-neighbour rows, all
+    keyed by the document id, so no shuffle follows the initial partitioning.
     """
-    t = _token_table(docs, id_col, text_col, partitions)
-    w_term = Window.partitionBy(id_col, "term")
-    w_term_ord = w_term.orderBy("sentence_no", "token_no")
-    w_doc = Window.partitionBy(id_col)
     w_sent = Window.partitionBy(id_col, "sentence_no").orderBy("token_no")
-    word_term = F.when(F.col("is_word"), F.col("term"))
-
-    acronym = F.col("is_word") & (F.col("token") == F.upper("token")) & (F.length("token") > 1) & (
-        F.col("token") != F.lower("token")
+    words = t.where(F.col("is_word"))
+    per_sentence = words.groupBy(id_col, "term", "sentence_no").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_acronym").alias("acr"),
+        F.sum("is_capital").alias("cap"),
+        F.max("n_sentences").alias("n_sentences"),
+        F.max("is_stop").alias("is_stop"),
+    ).withColumn("kind", F.lit("S"))
+    # Context: each ordered pair (a, b) of words at most ``window`` tokens
+    # apart in a sentence is counted once; it is a right neighbour of a and
+    # a left neighbour of b.
+    ahead = {f"_b{k}": F.lead("term", k).over(w_sent) for k in range(1, window + 1)}
+    pairs = (
+        t.withColumns(ahead)
+        .where(F.col("is_word"))
+        .select(id_col, F.col("term").alias("a"), F.explode(F.array(*[F.col(c) for c in ahead])).alias("b"))
+        .where(F.col("b").isNotNull())
+        .groupBy(id_col, "a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    capital = (
-        F.col("is_word")
-        & F.substring("token", 1, 1).rlike(r"^\p{Lu}")
-        & ~acronym
-        & (F.col("token_no") > 0)
+    sides = F.array(
+        F.struct(F.col("b").alias("term"), F.lit("L").alias("kind")),
+        F.struct(F.col("a").alias("term"), F.lit("R").alias("kind")),
     )
-    t = t.withColumns(
-        {
-            "_acr": acronym.cast("int"),
-            "_cap": capital.cast("int"),
-            "_left": F.collect_list(word_term).over(w_sent.rowsBetween(-window, -1)),
-            "_right": F.collect_list(word_term).over(w_sent.rowsBetween(1, window)),
-        }
+    per_neighbour = pairs.select(id_col, "n", F.explode(sides).alias("s")).select(
+        id_col,
+        F.col("s.term").alias("term"),
+        F.lit(None).cast("int").alias("sentence_no"),
+        "n",
+        F.lit(None).cast("bigint").alias("acr"),
+        F.lit(None).cast("bigint").alias("cap"),
+        F.lit(None).cast("bigint").alias("n_sentences"),
+        F.lit(None).cast("boolean").alias("is_stop"),
+        F.col("s.kind").alias("kind"),
     )
-    sent_set = F.array_sort(F.collect_set("sentence_no").over(w_term))
-    t = t.withColumns(
-        {
-            "tf": F.count(F.lit(1)).over(w_term),
-            "n_acronym": F.sum("_acr").over(w_term),
-            "n_capital": F.sum("_cap").over(w_term),
-            "_sents": sent_set,
-            "_left_all": F.flatten(F.collect_list("_left").over(w_term)),
-            "_right_all": F.flatten(F.collect_list("_right").over(w_term)),
-            "_first": F.row_number().over(w_term_ord) == 1,
-        }
+    rows = per_sentence.unionByName(per_neighbour)
+    is_s = F.col("kind") == "S"
+    stats = rows.groupBy(id_col, "term").agg(
+        F.sum(F.when(is_s, F.col("n"))).alias("tf"),
+        F.sum(F.when(is_s, F.col("acr"))).alias("n_acronym"),
+        F.sum(F.when(is_s, F.col("cap"))).alias("n_capital"),
+        F.count_if(is_s).alias("n_term_sentences"),
+        F.median(F.when(is_s, F.col("sentence_no"))).alias("median_sentence"),
+        F.max("n_sentences").alias("n_sentences"),
+        F.max("is_stop").alias("is_stop"),
+        F.count_if(F.col("kind") == "L").alias("left_distinct"),
+        F.sum(F.when(F.col("kind") == "L", F.col("n"))).alias("left_total"),
+        F.count_if(F.col("kind") == "R").alias("right_distinct"),
+        F.sum(F.when(F.col("kind") == "R", F.col("n"))).alias("right_total"),
     )
-    n_s = F.size("_sents")
-    median = (F.get("_sents", F.floor((n_s - 1) / 2).cast("int")) + F.get("_sents", F.floor(n_s / 2).cast("int"))) / 2.0
-    counted = F.col("is_word") & ~F.col("is_stop")
-    t = t.withColumns(
+    w_doc = Window.partitionBy(id_col)
+    counted = ~F.col("is_stop")
+    stats = stats.withColumns(
         {
-            "_n_terms": F.sum(F.when(counted & F.col("_first"), 1).otherwise(0)).over(w_doc),
-            "_sum_tf": F.sum(F.when(counted, 1).otherwise(0)).over(w_doc),
-            "_sum_tf2": F.sum(F.when(counted, F.col("tf")).otherwise(0)).over(w_doc),
-            "max_tf": F.max(F.when(F.col("is_word"), F.col("tf"))).over(w_doc),
+            "_n_terms": F.sum(F.when(counted, 1).otherwise(0)).over(w_doc),
+            "_sum_tf": F.sum(F.when(counted, F.col("tf")).otherwise(0)).over(w_doc),
+            "_sum_tf2": F.sum(F.when(counted, F.col("tf") * F.col("tf")).otherwise(0)).over(w_doc),
+            "max_tf": F.max("tf").over(w_doc),
         }
     )
-    mean_tf = F.col("_sum_tf") / F.col("_n_terms")
-    std_tf = F.sqrt(F.greatest(F.col("_sum_tf2") / F.col("_n_terms") - mean_tf * mean_tf, F.lit(0.0)))
-    dl = F.when(F.size("_left_all") > 0, F.size(F.array_distinct("_left_all")) / F.size("_left_all")).otherwise(0.0)
-    dr = F.when(F.size("_right_all") > 0, F.size(F.array_distinct("_right_all")) / F.size("_right_all")).otherwise(0.0)
-    t = t.withColumns(
+    # A document of stop words only has no counted terms: its mean is 0.
+    mean_tf = F.coalesce(F.try_divide(F.col("_sum_tf"), F.col("_n_terms")), F.lit(0.0))
+    mean_sq = F.coalesce(F.try_divide(F.col("_sum_tf2"), F.col("_n_terms")), F.lit(0.0))
+    std_tf = F.sqrt(F.greatest(mean_sq - mean_tf * mean_tf, F.lit(0.0)))
+    dl = F.coalesce(F.try_divide(F.col("left_distinct"), F.col("left_total")), F.lit(0.0))
+    dr = F.coalesce(F.try_divide(F.col("right_distinct"), F.col("right_total")), F.lit(0.0))
+    stats = stats.withColumns(
         {
             "f_case": F.greatest("n_acronym", "n_capital") / (1.0 + F.log(F.col("tf"))),
-            "f_position": F.log(F.log(3.0 + median)),
+            "f_position": F.log(F.log(3.0 + F.col("median_sentence"))),
             "f_frequency": F.col("tf") / F.when(mean_tf + std_tf > 0, mean_tf + std_tf).otherwise(F.lit(1.0)),
             "f_relatedness": 1.0 + (dl + dr) * F.col("tf") / F.col("max_tf"),
-            "f_spread": n_s / F.col("n_sentences"),
+            "f_spread": F.col("n_term_sentences") / F.col("n_sentences"),
         }
     )
     rel = F.col("f_relatedness")
-    weight = rel * F.col("f_position") / (
-        F.col("f_case") + F.col("f_frequency") / rel + F.col("f_spread") / rel
-    )
-    t = t.withColumn("weight", F.when(F.col("is_word"), weight))
-    return t.select(
+    weight = rel * F.col("f_position") / (F.col("f_case") + F.col("f_frequency") / rel + F.col("f_spread") / rel)
+    return stats.select(
         id_col,
-        "sentence_no",
-        "token_no",
-        "token",
-        "is_word",
-        "is_stop",
         "term",
-        "tf",
+        "is_stop",
+        F.col("tf").cast("bigint").alias("tf"),
         "f_case",
         "f_position",
         "f_frequency",
         "f_relatedness",
         "f_spread",
-        "weight",
+        weight.alias("weight"),
     )
 
 
-def term_scores(token_scores: DataFrame, id_col: str = "job_id") -> DataFrame:
-    """One row per (document, term) of the token-level output."""
-    return (
-        token_scores.where(F.col("is_word"))
-        .groupBy(id_col, "term")
-        .agg(
-            F.first("is_stop").alias("is_stop"),
-            F.first("tf").alias("tf"),
-            F.first("f_case").alias("f_case"),
-            F.first("f_position").alias("f_position"),
-            F.first("f_frequency").alias("f_frequency"),
-            F.first("f_relatedness").alias("f_relatedness"),
-            F.first("f_spread").alias("f_spread"),
-            F.first("weight").alias("weight"),
-        )
-    )
-
+def yake_term_scores(
+    docs: DataFrame,
+    id_col: str = "job_id",
+    text_col: str = "text",
+    window: int = config.KEYWORD_WINDOW,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per (document, term): casing, position, frequency, relatedness, spread and weight."""
+    t = _token_table(_partitioned(docs, id_col, text_col, partitions), id_col, text_col)
+    return _term_table(t, id_col, window)
 
-def yake_candidates(token_scores: DataFrame, id_col: str = "job_id", max_ngram: int = config.KEYWORD_MAX_NGRAM) -> DataFrame:
-    """(id, keyword, score, occurrences, sentence) for phrases of 1..max_ngram words.
 
-    A phrase is a run of adjacent word tokens in one sentence that neither
-    starts nor ends with a stop word.
-    """
+def _candidates_from_tokens(t: DataFrame, terms: DataFrame, id_col: str, max_ngram: int) -> DataFrame:
     w = Window.partitionBy(id_col, "sentence_no").orderBy("token_no")
     cols = {}
     for k in range(1, max_ngram):
         cols[f"_t{k}"] = F.lead("term", k).over(w)
         cols[f"_w{k}"] = F.coalesce(F.lead("is_word", k).over(w), F.lit(False))
-        cols[f"_s{k}"] = F.lead("is_stop", k).over(w)
-        cols[f"_x{k}"] = F.lead("weight", k).over(w)
-    t = token_scores.where(F.col("term").isNotNull() | ~F.col("is_word")).withColumns(cols)
-    t = t.where(F.col("is_word") & ~F.col("is_stop"))
+        cols[f"_s{k}"] = F.coalesce(F.lead("is_stop", k).over(w), F.lit(False))
+    g = t.withColumns(cols).where(F.col("is_word") & ~F.col("is_stop"))
     grams = []
     for n in range(1, max_ngram + 1):
-        terms = [F.col("term")] + [F.col(f"_t{k}") for k in range(1, n)]
         ok = F.lit(True)
         for k in range(1, n):
             ok = ok & F.col(f"_w{k}")
         if n > 1:
             ok = ok & ~F.col(f"_s{n - 1}")
-        weights = [F.col("weight")] + [
-            F.when(~F.col(f"_s{k}"), F.col(f"_x{k}")) for k in range(1, n)
-        ]
-        prod = weights[0]
-        total = weights[0]
-        for x in weights[1:]:
-            prod = prod * F.coalesce(x, F.lit(1.0))
-            total = total + F.coalesce(x, F.lit(0.0))
-        grams.append(
-            F.when(
-                ok,
-                F.struct(F.concat_ws(" ", *terms).alias("keyword"), prod.alias("prod"), total.alias("total")),
+        comps = [F.struct(F.lit(0).alias("pos"), F.col("term").alias("term"), F.lit(False).alias("skip"))]
+        for k in range(1, n):
+            interior = k < n - 1
+            comps.append(
+                F.struct(
+                    F.lit(k).alias("pos"),
+                    F.col(f"_t{k}").alias("term"),
+                    (F.col(f"_s{k}") if interior else F.lit(False)).alias("skip"),
+                )
             )
-        )
-    exploded = t.select(id_col, "sentence_no", F.explode(F.filter(F.array(*grams), lambda g: g.isNotNull())).alias("g"))
-    agg = exploded.groupBy(id_col, F.col("g.keyword").alias("keyword")).agg(
+        words = [F.col("term")] + [F.col(f"_t{k}") for k in range(1, n)]
+        grams.append(F.when(ok, F.struct(F.concat_ws(" ", *words).alias("keyword"), F.array(*comps).alias("comps"))))
+    occ = g.select(id_col, "sentence_no", F.explode(F.filter(F.array(*grams), lambda x: x.isNotNull())).alias("g"))
+    phrases = occ.groupBy(id_col, F.col("g.keyword").alias("keyword")).agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.first("g.prod").alias("_prod"),
-        F.first("g.total").alias("_total"),
         F.min("sentence_no").alias("sentence"),
+        F.first("g.comps").alias("comps"),
+    )
+    # Give each phrase component its term's weight: a window over (id, term)
+    # across the union of term rows and component rows, which shares the
+    # documents' partitioning and so needs no join or shuffle.
+    comp_rows = phrases.select(id_col, "keyword", "occurrences", "sentence", F.explode("comps").alias("c")).where(
+        ~F.col("c.skip")
+    ).select(id_col, F.col("c.term").alias("term"), "keyword", "occurrences", "sentence", F.lit(None).cast("double").alias("weight"))
+    term_rows = terms.select(
+        id_col,
+        "term",
+        F.lit(None).cast("string").alias("keyword"),
+        F.lit(None).cast("bigint").alias("occurrences"),
+        F.lit(None).cast("int").alias("sentence"),
+        "weight",
+    )
+    both = comp_rows.unionByName(term_rows).withColumn(
+        "w", F.max("weight").over(Window.partitionBy(id_col, "term"))
+    )
+    scored = both.where(F.col("keyword").isNotNull()).groupBy(id_col, "keyword").agg(
+        F.product("w").alias("_prod"),
+        F.sum("w").alias("_total"),
+        F.first("occurrences").alias("occurrences"),
+        F.first("sentence").alias("sentence"),
     )
-    return agg.select(
+    return scored.select(
         id_col,
         "keyword",
         (F.col("_prod") / (F.col("occurrences") * (1.0 + F.col("_total")))).alias("score"),
-        "occurrences",
-        "sentence",
+        F.col("occurrences").cast("bigint").alias("occurrences"),
+        F.col("sentence").cast("int").alias("sentence"),
     )
 
 
-def yake_top_keywords(
+def yake_candidates(
+    docs: DataFrame,
+    id_col: str = "job_id",
+    text_col: str = "text",
+    max_ngram: int = config.KEYWORD_MAX_NGRAM,
+    window: int = config.KEYWORD_WINDOW,
+    partitions: int | None = None,
+) -> DataFrame:
+    """(id, keyword, score, occurrences, sentence) for phrases of 1..max_ngram words.
+
+    A phrase is a run of adjacent word tokens in one sentence that neither
+    starts nor ends with a stop word.
+    """
+    t = _token_table(_partitioned(docs, id_col, text_col, partitions), id_col, text_col)
+    return _candidates_from_tokens(t, _term_table(t, id_col, window), id_col, max_ngram)
+
+
+def top_keywords(
     candidates: DataFrame,
     id_col: str = "job_id",
     top_n: int = config.KEYWORD_TOP_N,
@@ -283,6 +324,10 @@ def yake_top_keywords(
     )
 
 
+def yake_top_keywords(docs: DataFrame, id_col: str = "job_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
+    return top_keywords(yake_candidates(docs, id_col, text_col, partitions=partitions), id_col)
+
+
 def extract_keywords(
     docs: DataFrame,
     id_col: str = "job_id",
@@ -294,12 +339,14 @@ def extract_keywords(
     A document whose text yields no keyword (for instance an empty text)
     gets an empty list and is kept.
     """
-    scored = yake_term_scores(docs, id_col, text_col, partitions=partitions)
-    top = yake_top_keywords(yake_candidates(scored, id_col), id_col)
+    parted = _partitioned(docs, id_col, text_col, partitions)
+    t = _token_table(parted, id_col, text_col)
+    cands = _candidates_from_tokens(t, _term_table(t, id_col, config.KEYWORD_WINDOW), id_col, config.KEYWORD_MAX_NGRAM)
+    top = top_keywords(cands, id_col)
     lists = top.groupBy(id_col).agg(
         F.array_sort(F.collect_list(F.struct("rank", "keyword", "score", "sentence"))).alias("_kw")
     )
-    ids = docs.select(id_col).distinct()
+    ids = parted.select(id_col).dropDuplicates([id_col])
     out = ids.join(lists, id_col, "left")
     return out.select(
         id_col,

@@ -219,15 +219,15 @@ def tokenize(spark, sf_dir):
 
 
 def yake_term_scores(spark, sf_dir):
-    return kw.term_scores(kw.yake_term_scores(job_documents(spark, sf_dir)))
+    return kw.yake_term_scores(job_documents(spark, sf_dir))
 
 
 def yake_candidates(spark, sf_dir):
-    return kw.yake_candidates(kw.yake_term_scores(job_documents(spark, sf_dir)))
+    return kw.yake_candidates(job_documents(spark, sf_dir))
 
 
 def yake_top_keywords(spark, sf_dir):
-    return kw.yake_top_keywords(kw.yake_candidates(kw.yake_term_scores(job_documents(spark, sf_dir))))
+    return kw.yake_top_keywords(job_documents(spark, sf_dir))
 
 
 def extract_keywords(spark, sf_dir):
