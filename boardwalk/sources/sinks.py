@@ -127,9 +127,10 @@ def read_description_store(spark: SparkSession, store_path: str, base: DataFrame
 def write_company_catalog(companies: DataFrame, path: str) -> None:
     """Companies as a catalogue CSV with header Company,URL,Platform.
 
-    Values are always quoted and white space is kept, so commas, quotes,
-    accents and padding survive; a null is written as an empty unquoted
-    field and reads back as null.
+    White space is kept and values holding commas, quotes or line breaks
+    are quoted (quotes doubled), so they survive byte for byte. A null is
+    an empty unquoted field and an empty string is ``""``, so the two stay
+    apart when read back.
     """
     catalog = companies.select(
         F.col("name").alias("Company"),
@@ -139,7 +140,6 @@ def write_company_catalog(companies: DataFrame, path: str) -> None:
     (
         catalog.write.mode("overwrite")
         .option("header", "true")
-        .option("quoteAll", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -148,10 +148,16 @@ def write_company_catalog(companies: DataFrame, path: str) -> None:
     )
 
 
+# Read-side null marker: the parser reports an unquoted empty field as this
+# value, which Spark then turns into null, while a quoted "" stays ''.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_company_catalog(spark: SparkSession, path: str, platform: str | None = None) -> DataFrame:
     df = (
         spark.read.schema(CATALOG_SCHEMA)
         .option("header", "true")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("escape", '"')
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
