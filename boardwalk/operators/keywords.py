@@ -365,10 +365,14 @@ def keyword_score(keywords: DataFrame, id_col: str = "job_id", top_n: int = conf
 
 # ---------------------------------------------------------------- matching
 def keyword_sets(keywords: DataFrame, id_col: str) -> DataFrame:
-    """Distinct lower-cased keywords per document."""
-    return keywords.select(id_col, F.explode("keywords.keyword").alias("kw")).select(
-        id_col, F.lower("kw").alias("kw")
-    ).distinct()
+    """(id, kw, n_keywords): each distinct lower-cased keyword of a document and how many it has.
+
+    Computed row by row from the keyword list, with no aggregation.
+    """
+    kws = F.array_distinct(F.transform(F.col("keywords.keyword"), lambda k: F.lower(k)))
+    return keywords.select(id_col, kws.alias("_k")).select(
+        id_col, F.size("_k").alias("n_keywords"), F.explode("_k").alias("kw")
+    )
 
 
 def resume_match(job_keywords: DataFrame, resume_keywords: DataFrame) -> DataFrame:
@@ -382,12 +386,11 @@ def resume_match(job_keywords: DataFrame, resume_keywords: DataFrame) -> DataFra
     which adaptive execution splits.
     """
     jk = keyword_sets(job_keywords, "job_id")
-    rk = keyword_sets(resume_keywords, "resume_id")
-    sizes = jk.groupBy("job_id").agg(F.count(F.lit(1)).alias("job_keywords"))
-    shared = jk.join(rk, "kw").groupBy("resume_id", "job_id").agg(F.count(F.lit(1)).alias("shared"))
-    return shared.join(sizes, "job_id").select(
-        "resume_id", "job_id", (F.col("shared") / F.col("job_keywords")).alias("match")
+    rk = keyword_sets(resume_keywords, "resume_id").select("resume_id", "kw")
+    shared = jk.join(rk, "kw").groupBy("resume_id", "job_id").agg(
+        F.count(F.lit(1)).alias("shared"), F.first("n_keywords").alias("n_keywords")
     )
+    return shared.select("resume_id", "job_id", (F.col("shared") / F.col("n_keywords")).alias("match"))
 
 
 def resume_top_matches(matches: DataFrame, resumes: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
