@@ -8,6 +8,7 @@ operators of ``boardwalk.operators`` / ``boardwalk.sources`` / ``boardwalk.plans
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from . import config
@@ -16,6 +17,22 @@ from .operators import fields, filters, loading, normalize
 from .operators.locations import LocationRules, classify_location as _classify_location
 from .sources import payloads as payload_src
 from .sources.tables import read_table
+from .functions.text import clean_html as _clean_html
+from .operators import keywords as kw
+from .operators import discovery as disc
+from .operators import maintenance as maint
+from .operators import reports as rep
+from .operators import locations as loc
+from .plans.collection import run_collection as _run_collection
+from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery
+from .plans.full import run_full as _run_full
+from .plans.scoring import run_scoring as _run_scoring
+from .plans.store import TableStore
+from .session import new_run_dir
+from .sources import sinks
+from .sources import tables as tbl
+from .streaming.collect import start_collect_stream
+from .streaming.monitor import final_hourly_counts, start_hourly_stream
 
 AS_OF = config.DEFAULT_AS_OF
 COUNTRY = config.DEFAULT_COUNTRY
@@ -188,8 +205,6 @@ def insert_new_jobs(spark, sf_dir):
 
 
 # ---------------------------------------------------------------- text and keywords
-from .functions.text import clean_html as _clean_html  # noqa: E402
-from .operators import keywords as kw  # noqa: E402
 
 
 def attach_descriptions(spark, sf_dir):
@@ -253,18 +268,6 @@ def resume_top_matches(spark, sf_dir):
 
 
 # ---------------------------------------------------------------- discovery
-from .operators import discovery as disc  # noqa: E402
-from .operators import maintenance as maint  # noqa: E402
-from .operators import reports as rep  # noqa: E402
-from .operators import locations as loc  # noqa: E402
-from .plans.collection import run_collection as _run_collection  # noqa: E402
-from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery  # noqa: E402
-from .plans.full import run_full as _run_full  # noqa: E402
-from .plans.scoring import run_scoring as _run_scoring  # noqa: E402
-from .plans.store import TableStore  # noqa: E402
-from .session import new_run_dir  # noqa: E402
-from .sources import sinks  # noqa: E402
-from .sources import tables as tbl  # noqa: E402
 
 
 def scan_search_results(spark, sf_dir):
@@ -388,15 +391,13 @@ def constraint_violations(spark, sf_dir):
 
 
 def table_status(spark, sf_dir):
-    import os
-
+    """Row count and status of each required table; a table that cannot be read is 'Missing'."""
     present = {}
     for name in tbl.REQUIRED_TABLES:
         try:
             present[name] = _t(spark, sf_dir, name)
-        except Exception:  # a missing table is reported, not raised
+        except AnalysisException:
             present[name] = None
-    del os
     return tbl.table_status(spark, present)
 
 
@@ -548,8 +549,6 @@ def full_run(spark, sf_dir):
 
 
 # ---------------------------------------------------------------- streams
-from .streaming.collect import start_collect_stream  # noqa: E402
-from .streaming.monitor import final_hourly_counts, start_hourly_stream  # noqa: E402
 
 
 def _payload_stream(spark, sf_dir) -> DataFrame:

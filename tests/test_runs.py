@@ -95,6 +95,7 @@ def test_hourly_stream_matches_batch(spark, data_dir):
 
 
 def test_company_catalog_roundtrip_is_exact(spark):
+    # Made-up company names with commas, quotes, padding, accents and line breaks.
     rows = [
         (1, 'a,b "quoted"', None, None, "Ashby", dt.datetime(2026, 1, 1)),
         (2, "  padded  ", None, None, "Ashby", dt.datetime(2026, 1, 1)),

@@ -1,4 +1,7 @@
-"""HTML cleaning, sentences, tokens, keyword score and résumé matching."""
+"""HTML cleaning, sentences, tokens, keyword score and résumé matching.
+
+Descriptions, keywords and résumés below are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
