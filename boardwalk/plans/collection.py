@@ -19,7 +19,8 @@ def canonical_postings(payloads: DataFrame, rules: LocationRules, posting_pages:
     """Filtered and validated postings of a batch of payloads, in canonical form."""
     postings = payload_src.parsed_postings(payloads)
     kept = filters.filter_postings_full(postings, rules)
-    return normalize.with_canonical(normalize.accepted_postings(kept), posting_pages)
+    canon = normalize.with_canonical(normalize.accepted_postings(kept), posting_pages)
+    return payload_src.once_per_posting(canon.drop("p"))
 
 
 def run_collection(
@@ -47,7 +48,7 @@ def run_collection(
     jobs = store.read("jobs")
 
     postings = payload_src.parsed_postings(payloads)
-    store.append("quarantine", normalize.rejected_postings(postings), run_id)
+    store.append("quarantine", payload_src.once_per_posting(normalize.rejected_postings(postings)), run_id)
 
     staged_path = store.path("staging", "postings")
     canon = canonical_postings(payloads, rules, posting_pages).select(*STAGED_COLUMNS)
@@ -62,7 +63,7 @@ def run_collection(
     )
     order = ["fetched_at", "payload_id", "position"]
     if first_by_landing:
-        landed = payload_src.distinct_payloads(payloads).select("payload_id", "landed_at")
+        landed = payloads.select("payload_id", "landed_at").distinct()
         job_rows = job_rows.join(landed, "payload_id")
         order = ["landed_at", "payload_id", "position"]
     new = loading.insert_new_jobs(job_rows, resolved, jobs, order)

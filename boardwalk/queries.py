@@ -47,8 +47,11 @@ def _rules(spark: SparkSession, sf_dir: str, code: str = COUNTRY) -> LocationRul
     return LocationRules(_t(spark, sf_dir, "location_verdicts"), _t(spark, sf_dir, "gazetteer"), code)
 
 
-def _postings(spark: SparkSession, sf_dir: str, dedupe: bool = True) -> DataFrame:
-    return payload_src.parsed_postings(_t(spark, sf_dir, "payloads"), dedupe=dedupe)
+def _postings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return payload_src.parsed_postings(_t(spark, sf_dir, "payloads"))
+
+
+_once = payload_src.once_per_posting
 
 
 # ---------------------------------------------------------------- scans
@@ -62,19 +65,19 @@ def payload_fetch_health(spark, sf_dir):
 
 # ---------------------------------------------------------------- filters
 def filter_titles(spark, sf_dir):
-    return filters.filter_titles(_postings(spark, sf_dir))
+    return _once(filters.filter_titles(_postings(spark, sf_dir)))
 
 
 def filter_employment_exact(spark, sf_dir):
-    return filters.filter_employment_exact(_postings(spark, sf_dir))
+    return _once(filters.filter_employment_exact(_postings(spark, sf_dir)))
 
 
 def filter_employment_commitment(spark, sf_dir):
-    return filters.filter_employment_commitment(_postings(spark, sf_dir))
+    return _once(filters.filter_employment_commitment(_postings(spark, sf_dir)))
 
 
 def filter_employment_title(spark, sf_dir):
-    return filters.filter_employment_title(_postings(spark, sf_dir))
+    return _once(filters.filter_employment_title(_postings(spark, sf_dir)))
 
 
 def classify_location(spark, sf_dir):
@@ -83,27 +86,27 @@ def classify_location(spark, sf_dir):
 
 
 def filter_location_ashby(spark, sf_dir):
-    return filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Ashby")
+    return _once(filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Ashby"))
 
 
 def filter_location_greenhouse(spark, sf_dir):
-    return filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Greenhouse")
+    return _once(filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Greenhouse"))
 
 
 def filter_location_lever(spark, sf_dir):
-    return filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Lever")
+    return _once(filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Lever"))
 
 
 def filter_location_workable(spark, sf_dir):
-    return filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Workable")
+    return _once(filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Workable"))
 
 
 def filter_location_rippling(spark, sf_dir):
-    return filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Rippling")
+    return _once(filters.filter_location(_postings(spark, sf_dir), _rules(spark, sf_dir), "Rippling"))
 
 
 def filter_postings(spark, sf_dir):
-    return filters.filter_postings(_postings(spark, sf_dir), _rules(spark, sf_dir))
+    return _once(filters.filter_postings(_postings(spark, sf_dir), _rules(spark, sf_dir)))
 
 
 def us_engineering_postings_per_company(spark, sf_dir):
@@ -113,7 +116,7 @@ def us_engineering_postings_per_company(spark, sf_dir):
     so the payloads need no separate de-duplication.
     """
     rules = _rules(spark, sf_dir)
-    ashby = _postings(spark, sf_dir, dedupe=False).where(F.col("platform") == "Ashby")
+    ashby = _postings(spark, sf_dir).where(F.col("platform") == "Ashby")
     kept = ashby.where(filters.title_wanted() & filters.employment_exact_ok())
     kept = filters.with_location_matches(kept, rules).where(filters.location_ok(rules.code))
     return kept.groupBy("company_code").agg(
@@ -131,40 +134,43 @@ def select_unscored(spark, sf_dir):
 
 # ---------------------------------------------------------------- normalisation
 def normalize_ashby(spark, sf_dir):
-    return normalize.normalize_platform(_postings(spark, sf_dir), "Ashby")
+    return _once(normalize.normalize_platform(_postings(spark, sf_dir), "Ashby"))
 
 
 def normalize_greenhouse(spark, sf_dir):
-    return normalize.normalize_platform(_postings(spark, sf_dir), "Greenhouse")
+    return _once(normalize.normalize_platform(_postings(spark, sf_dir), "Greenhouse"))
 
 
 def normalize_lever(spark, sf_dir):
-    return normalize.normalize_platform(_postings(spark, sf_dir), "Lever")
+    return _once(normalize.normalize_platform(_postings(spark, sf_dir), "Lever"))
 
 
 def normalize_workable(spark, sf_dir):
-    return normalize.normalize_platform(_postings(spark, sf_dir), "Workable")
+    return _once(normalize.normalize_platform(_postings(spark, sf_dir), "Workable"))
 
 
 def normalize_rippling(spark, sf_dir):
-    return normalize.normalize_platform(_postings(spark, sf_dir), "Rippling", _t(spark, sf_dir, "posting_pages"))
+    return _once(normalize.normalize_platform(_postings(spark, sf_dir), "Rippling", _t(spark, sf_dir, "posting_pages")))
 
 
 def attach_page_text(spark, sf_dir):
     rippling = _postings(spark, sf_dir).where(F.col("platform") == "Rippling")
-    return normalize.attach_page_text(rippling, _t(spark, sf_dir, "posting_pages")).select(
-        "payload_id", "position", "url", "page_text"
+    return _once(
+        normalize.attach_page_text(rippling, _t(spark, sf_dir, "posting_pages")).select(
+            "payload_id", "position", "url", "page_text"
+        )
     )
 
 
 def validate_postings(spark, sf_dir):
-    return normalize.validate_postings(_postings(spark, sf_dir))
+    return _once(normalize.validate_postings(_postings(spark, sf_dir)))
 
 
 def canonical_postings(spark, sf_dir, code=COUNTRY) -> DataFrame:
     """Filtered, valid postings of all platforms in canonical form (raw ``p`` kept)."""
     kept = filters.filter_postings_full(_postings(spark, sf_dir), _rules(spark, sf_dir, code))
-    return normalize.with_canonical(normalize.accepted_postings(kept), _t(spark, sf_dir, "posting_pages"))
+    canon = normalize.with_canonical(normalize.accepted_postings(kept), _t(spark, sf_dir, "posting_pages"))
+    return _once(canon.drop("p"))
 
 
 CANONICAL_OUT = ["payload_id", "position", "platform", "company_code", *normalize.CANONICAL]
@@ -443,7 +449,7 @@ def posting_sightings(spark, sf_dir):
 
 
 def approx_distinct_postings(spark, sf_dir):
-    return rep.approx_distinct_postings(_postings(spark, sf_dir, dedupe=False))
+    return rep.approx_distinct_postings(_postings(spark, sf_dir))
 
 
 def approx_description_length_quantiles(spark, sf_dir):
@@ -476,8 +482,10 @@ def run_counts(spark, sf_dir):
 # ---------------------------------------------------------------- staged outputs
 def raw_json_sink(spark, sf_dir):
     rules = _rules(spark, sf_dir)
-    kept = filters.filter_postings_full(_postings(spark, sf_dir), rules).select(
-        "payload_id", "position", "platform", "company_code", F.to_json("p").alias("posting")
+    kept = _once(
+        filters.filter_postings_full(_postings(spark, sf_dir), rules).select(
+            "payload_id", "position", "platform", "company_code", F.to_json("p").alias("posting")
+        )
     )
     path = new_run_dir(spark, "raw_postings") + "/raw"
     sinks.write_raw_postings(kept, path)

@@ -8,18 +8,6 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import json as J
 
-DEDUPE_KEY = ["payload_id", "platform", "company_code", "status", "fetched_at", "landed_at"]
-
-
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id: a response that landed twice is read once.
-
-    Copies are identical, so any one of them stands for the fetch. The
-    key lists every small column of the payload, so that filters on them
-    (platform, status, times) are still pushed below the de-duplication.
-    """
-    return payloads.dropDuplicates(DEDUPE_KEY)
-
 
 def posting_array(platform, body_variant):
     """The array of postings in a response body, by platform envelope."""
@@ -47,27 +35,51 @@ def explode_postings(payloads: DataFrame, keep=("payload_id", "platform", "compa
     )
 
 
-def parsed_postings(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Postings of landed payloads as VARIANT ``p``, keyed by (payload_id, position)."""
-    src = distinct_payloads(payloads) if dedupe else payloads
-    return explode_postings(src)
+def parsed_postings(payloads: DataFrame) -> DataFrame:
+    """Postings of landed payloads as VARIANT ``p``, keyed by (payload_id, position).
+
+    A payload that landed twice appears twice here. Its copies are
+    identical, so callers de-duplicate their (narrow) results with
+    ``once_per_posting`` instead of shuffling raw response bodies; results
+    that are insensitive to repeats (distinct counts, first/last values)
+    need no de-duplication at all.
+    """
+    return explode_postings(payloads)
+
+
+def once_per_posting(rows: DataFrame) -> DataFrame:
+    """Keep one row per (payload_id, position): drops the copies of a payload landed twice."""
+    return rows.dropDuplicates(["payload_id", "position"])
 
 
 def scan_board_payloads(payloads: DataFrame) -> DataFrame:
     """Explode each successful response into one row per raw posting (JSON text)."""
-    return parsed_postings(payloads).select(
+    rows = parsed_postings(payloads).select(
         "payload_id", "platform", "company_code", "fetched_at", "position", F.to_json("p").alias("posting")
     )
+    return once_per_posting(rows)
 
 
 def fetch_health(payloads: DataFrame, late_after_hours: int = config.LATE_AFTER_HOURS) -> DataFrame:
-    """Per (platform, status): fetches, unreadable bodies, postings yielded and late landings."""
-    arr = with_posting_array(distinct_payloads(payloads))
+    """Per (platform, status): fetches, unreadable bodies, postings yielded and late landings.
+
+    Each landed row is reduced to a few numbers where it is read; copies of
+    a payload are then dropped on those narrow rows, so bodies never move.
+    """
+    arr = with_posting_array(payloads)
     n_objects = F.size(F.filter(F.col("postings"), lambda p: J.is_object(p)))
     late = F.col("landed_at") > F.col("fetched_at") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
-    return arr.groupBy("platform", "status").agg(
+    per_fetch = arr.select(
+        "payload_id",
+        "platform",
+        "status",
+        ((F.col("status") == 200) & F.col("postings").isNull()).alias("_unreadable"),
+        F.coalesce(F.when(F.col("postings").isNotNull(), n_objects), F.lit(0)).alias("_n"),
+        late.alias("_late"),
+    ).dropDuplicates(["payload_id"])
+    return per_fetch.groupBy("platform", "status").agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.count_if((F.col("status") == 200) & F.col("postings").isNull()).alias("unreadable"),
-        F.coalesce(F.sum(F.when(F.col("postings").isNotNull(), n_objects)), F.lit(0)).cast("bigint").alias("postings"),
-        F.count_if(late).alias("late"),
+        F.count_if("_unreadable").alias("unreadable"),
+        F.sum("_n").cast("bigint").alias("postings"),
+        F.count_if("_late").alias("late"),
     )

@@ -10,10 +10,6 @@ from ..operators.locations import LocationRules
 from ..plans.collection import run_collection
 from ..plans.store import TableStore
 
-# Copies of a payload land together; state for de-duplication is kept this long.
-DEDUPE_DELAY = "3 days"
-
-
 def start_collect_stream(
     spark: SparkSession,
     payload_stream: DataFrame,
@@ -26,19 +22,20 @@ def start_collect_stream(
 ) -> StreamingQuery:
     """Append each unseen accepted posting to the store's jobs table, once.
 
-    A payload_id landing again is dropped by watermarked de-duplication
-    (bounded state). Each micro-batch runs the collection job against the
-    jobs stored so far, with "first" meaning first landed, and appends under
-    the batch id: a batch replayed after a restart finds its append already
-    committed and writes nothing twice. Progress lives in ``checkpoint``.
+    Each micro-batch runs the collection job against the jobs stored so
+    far, with "first" meaning first landed, and appends under the batch id:
+    a batch replayed after a restart finds its append already committed and
+    writes nothing twice. A payload landing again, in the same or a later
+    batch, holds only postings that are already stored or identical to
+    ones in its batch, so the load ignores it without any streaming state
+    or shuffle of response bodies. Progress lives in ``checkpoint``.
     """
-    deduped = payload_stream.withWatermark("landed_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["payload_id"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_collection(
             spark, store, batch, rules, posting_pages, f"stream-{batch_id:010d}", as_of, first_by_landing=True
         )
 
-    writer = deduped.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = payload_stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

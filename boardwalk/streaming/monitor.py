@@ -16,13 +16,20 @@ def on_time(payloads: DataFrame, late_after_hours: int = config.LATE_AFTER_HOURS
     return payloads.where(F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS"))
 
 
-def hourly_counts(payloads: DataFrame) -> DataFrame:
-    """Fetches, failures and postings per platform and UTC hour of fetch (batch or stream)."""
+def fetch_facts(payloads: DataFrame) -> DataFrame:
+    """Each landed row reduced where it is read to its keys, times, status and posting count."""
     arr = with_posting_array(payloads)
     n = F.coalesce(F.size(F.filter(F.col("postings"), lambda p: J.is_object(p))), F.lit(0))
+    return arr.select(
+        "payload_id", "platform", "status", "fetched_at", "landed_at",
+        F.when(F.col("postings").isNotNull(), n).otherwise(0).alias("_n"),
+    )
+
+
+def hourly_counts(facts: DataFrame) -> DataFrame:
+    """Fetches, failures and postings per platform and UTC hour of fetch (batch or stream)."""
     return (
-        arr.withColumn("_n", F.when(F.col("postings").isNotNull(), n).otherwise(0))
-        .groupBy("platform", F.window("fetched_at", "1 hour").alias("w"))
+        facts.groupBy("platform", F.window("fetched_at", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("fetches"),
             F.count_if(F.col("status") != 200).alias("failed"),
@@ -37,12 +44,15 @@ def start_hourly_stream(
 ) -> StreamingQuery:
     """Emit each (platform, hour) once the watermark shows it can no longer change.
 
-    Late payloads are dropped by rule before aggregation. The watermark on
+    Late payloads are dropped by rule before aggregation, and each payload
+    is reduced to a few numbers before copies are dropped, so the state and
+    the shuffle hold no response bodies. The watermark on
     fetch time trails by the lateness bound: a payload arriving in landing
     order is never behind it, and a window is final once it passes.
     """
     delay = f"{config.LATE_AFTER_HOURS} hours"
-    stream = on_time(payload_stream).withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["payload_id"])
+    facts = fetch_facts(on_time(payload_stream))
+    stream = facts.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["payload_id"])
     writer = (
         hourly_counts(stream)
         .writeStream.outputMode("append")
@@ -63,6 +73,6 @@ def final_hourly_counts(spark: SparkSession, emitted_path: str, all_payloads: Da
     """
     schema = "platform string, window_start timestamp, fetches bigint, failed bigint, postings bigint"
     emitted = spark.read.schema(schema).parquet(emitted_path)
-    batch = hourly_counts(on_time(all_payloads.dropDuplicates(["payload_id"])))
+    batch = hourly_counts(fetch_facts(on_time(all_payloads)).dropDuplicates(["payload_id"]))
     rest = batch.join(emitted.select("platform", "window_start"), ["platform", "window_start"], "left_anti")
     return emitted.unionByName(rest)

@@ -13,7 +13,7 @@ from boardwalk.plans.store import TableStore
 from boardwalk.sources import sinks
 from boardwalk.sources.tables import read_table
 from boardwalk.streaming.collect import start_collect_stream
-from boardwalk.streaming.monitor import final_hourly_counts, hourly_counts, on_time, start_hourly_stream
+from boardwalk.streaming.monitor import fetch_facts, final_hourly_counts, hourly_counts, on_time, start_hourly_stream
 
 from .helpers import rows_key
 
@@ -90,7 +90,7 @@ def test_hourly_stream_matches_batch(spark, data_dir):
     start_hourly_stream(Q._payload_stream(spark, folder), root + "/out", root + "/ckpt").awaitTermination()
     payloads = read_table(spark, folder, "payloads")
     got = final_hourly_counts(spark, root + "/out", payloads)
-    want = hourly_counts(on_time(payloads.dropDuplicates(["payload_id"])))
+    want = hourly_counts(fetch_facts(on_time(payloads.dropDuplicates(["payload_id"]))))
     assert rows_key(got.collect()) == rows_key(want.collect())
 
 
