@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -127,3 +127,26 @@ def stale_job_titles(landed: DataFrame, jobs: DataFrame) -> DataFrame:
         .select("id", "stored_title", F.col("_l.title").alias("landed_title"), F.col("_l.fetched_at").alias("last_seen"))
         .where(~F.col("stored_title").eqNullSafe(F.col("landed_title")))
     )
+
+
+def keyword_trends(keywords: DataFrame, jobs: DataFrame, companies: DataFrame, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` keywords per platform and ISO week of publication, by how many jobs carry them.
+
+    ``keywords`` holds (job_id, keywords) as ``extract_keywords`` returns it;
+    keywords are compared lower-cased and counted once per job. Counting is
+    a partial-then-final aggregation on (platform, week, keyword), so a hot
+    keyword or week is combined map-side before the shuffle.
+    """
+    per_job = keywords.select(
+        "job_id", F.explode(F.array_distinct(F.transform("keywords.keyword", lambda k: F.lower(k)))).alias("keyword")
+    )
+    j = jobs.select(F.col("id").alias("job_id"), "company_id", "published_date")
+    c = companies.select(F.col("id").alias("company_id"), "platform")
+    dated = per_job.join(j, "job_id").join(c, "company_id", "left").withColumn(
+        "week_start", F.date_trunc("week", F.col("published_date")).cast("date")
+    )
+    counts = dated.groupBy("platform", "week_start", "keyword").agg(F.count(F.lit(1)).alias("jobs"))
+    w = Window.partitionBy("platform", "week_start").orderBy(F.col("jobs").desc(), F.col("keyword"))
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n).select(
+        "platform", "week_start", "rank", "keyword", "jobs"
+    )

@@ -456,6 +456,12 @@ def approx_description_length_quantiles(spark, sf_dir):
     return rep.approx_description_length_quantiles(_t(spark, sf_dir, "descriptions"))
 
 
+def keyword_trends(spark, sf_dir):
+    """Most frequent extracted keywords per platform and week of publication."""
+    keywords = kw.extract_keywords(job_documents(spark, sf_dir))
+    return rep.keyword_trends(keywords, _t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "companies"))
+
+
 def application_status_counts(spark, sf_dir):
     return rep.application_status_counts(_t(spark, sf_dir, "applications"), _t(spark, sf_dir, "jobs"), _t(spark, sf_dir, "companies"))
 

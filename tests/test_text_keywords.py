@@ -99,3 +99,18 @@ def test_keywords_ignore_partitioning(spark):
     a = sorted((r.job_id, [(k.keyword, round(k.score, 9)) for k in r.keywords]) for r in kw.extract_keywords(docs, partitions=1).collect())
     b = sorted((r.job_id, [(k.keyword, round(k.score, 9)) for k in r.keywords]) for r in kw.extract_keywords(docs, partitions=7).collect())
     assert a == b
+
+
+def test_keyword_trends_counts_jobs_per_week(spark):
+    import datetime as dt
+
+    from boardwalk.operators.reports import keyword_trends
+
+    kws = _kw_rows(spark, [(1, [("Spark", 0.1, 0), ("spark", 0.2, 0), ("Kafka", 0.3, 0)]), (2, [("SPARK", 0.1, 0)]), (3, [("Rust", 0.1, 0)])])
+    jobs = spark.createDataFrame(
+        [(1, 5, dt.datetime(2026, 3, 2, 9)), (2, 5, dt.datetime(2026, 3, 8, 23)), (3, 5, dt.datetime(2026, 3, 9, 1))],
+        "id long, company_id long, published_date timestamp",
+    )
+    companies = spark.createDataFrame([(5, "Lever")], "id long, platform string")
+    got = [(str(r.week_start), r.rank, r.keyword, r.jobs) for r in keyword_trends(kws, jobs, companies).orderBy("week_start", "rank").collect()]
+    assert got == [("2026-03-02", 1, "spark", 2), ("2026-03-02", 2, "kafka", 1), ("2026-03-09", 1, "rust", 1)]
