@@ -45,6 +45,16 @@ def gazetteer_candidates(text: Column) -> Column:
     return F.concat(F.array(F.trim(low)), F.reverse(parts))
 
 
+def _literal_map(rows) -> Column:
+    """A map literal of (key, value) rows; a repeated key keeps its first value."""
+    first: dict[str, str] = {}
+    for key, value in rows:
+        first.setdefault(key, value)
+    return F.map_from_arrays(
+        F.lit(list(first.keys())).cast("array<string>"), F.lit(list(first.values())).cast("array<string>")
+    )
+
+
 @dataclass
 class LocationRules:
     """The stored verdicts, the gazetteer and the wanted country code."""
@@ -65,17 +75,13 @@ class LocationRules:
             self._checked = True
             v = self.verdicts.select("location", "country_code").where(F.col("location").isNotNull())
             g = self.gazetteer.select("place", "country_code").where(F.col("place").isNotNull())
-            if v.count() <= self.max_inline_rows and g.count() <= self.max_inline_rows:
-                vrows = v.collect()
-                grows = g.collect()
-                vmap = F.map_from_arrays(
-                    F.lit([r[0] for r in vrows]).cast("array<string>"),
-                    F.lit([r[1] for r in vrows]).cast("array<string>"),
-                )
-                gmap = F.map_from_arrays(
-                    F.lit([r[0] for r in grows]).cast("array<string>"),
-                    F.lit([r[1] for r in grows]).cast("array<string>"),
-                )
+            # At most max_inline_rows + 1 rows reach the driver: enough to
+            # tell whether a table is within the bound.
+            vrows = v.limit(self.max_inline_rows + 1).collect()
+            grows = g.limit(self.max_inline_rows + 1).collect()
+            if len(vrows) <= self.max_inline_rows and len(grows) <= self.max_inline_rows:
+                vmap = _literal_map(vrows)
+                gmap = _literal_map(grows)
                 self._maps = (vmap, gmap)
         return self._maps
 

@@ -177,3 +177,18 @@ def test_filters_need_no_python_evaluation(spark, rules):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
     assert df.select(F.count("*")).collect()[0][0] == 1
+
+
+def test_join_plan_matches_inline_plan(spark):
+    gh = [{"id": 1, "title": "x"}, {"id": 3, "title": "x", "location": {"name": "Berlin"}},
+          {"id": 4, "title": "x", "location": {"name": "New York, NY"}}]
+    ab = [ashby(id="1", location="Remote - US"), ashby(id="2", location="Berlin", address={"postalAddress": {"addressCountry": "US"}}),
+          ashby(id="3", location="Atlantis")]
+    df = P.parsed_postings(payloads_df(spark, [payload(1, "Greenhouse", "g", {"jobs": gh}), payload(2, "Ashby", "a", {"jobs": ab})]))
+    inline = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US")
+    joined = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US", max_inline_rows=0)
+    assert not joined.inline_available()
+    for platform in ("Greenhouse", "Ashby"):
+        a = sorted(tuple(r) for r in filters.filter_location(df, inline, platform).collect())
+        b = sorted(tuple(r) for r in filters.filter_location(df, joined, platform).collect())
+        assert a == b and a
