@@ -164,3 +164,116 @@ def canonical(platform, p):
         loc = text(get(p, "workLocation", "label"))
     date = parse_date(get(p, DATE[platform])) if platform in DATE else None
     return (pid, text(get(p, TITLE[platform])), loc, emp, desc, date, comp, comp_text, text(get(p, URL[platform])))
+
+
+# ---------------------------------------------------------------- filters and loading
+import sys
+import unicodedata
+
+_SPACE_CHARS = "".join(
+    chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp")
+)
+WS = re.compile("[\t-\r\x1c-\x1f\x85" + re.escape(_SPACE_CHARS) + "]+")
+TAG = re.compile(r"<[^>\n]*>")
+SCRIPT_STYLE = re.compile(r"<script[^>]*>.*?</script>|<style[^>]*>.*?</style>", re.I | re.S)
+ROLES = ("software engineer", "ai engineer", "machine learning engineer", "backend engineer", "data scientist", "data engineer")
+
+
+def clean_html(s):
+    if s is None or s == "":
+        return ""
+    return WS.sub(" ", TAG.sub(" ", s)).strip(" ")
+
+
+def page_text(html):
+    return clean_html(None if html is None else SCRIPT_STYLE.sub("", html))
+
+
+def load(table_dir, name):
+    return pq.read_table(f"{table_dir}/{name}.parquet").to_pylist()
+
+
+def classifier(table_dir, code="US"):
+    verdicts = {r["location"]: r["country_code"] for r in load(table_dir, "location_verdicts")}
+    places = {r["place"]: r["country_code"] for r in load(table_dir, "gazetteer")}
+
+    def ok(x):
+        if x is None:
+            return False
+        if x in verdicts:
+            return verdicts[x] == code
+        if "remote" in x.lower() and ("United States" in x or code in x):
+            return True
+        low = x.lower()
+        for cand in [low.strip(" ")] + [p.strip(" ") for p in reversed(low.split(","))]:
+            if cand in places:
+                return places[cand] == code
+        return False
+
+    return ok
+
+
+def passes_filters(platform, p, ok):
+    title = text(get(p, TITLE[platform]))
+    if title is None or not any(r in title.lower() for r in ROLES):
+        return False
+    if platform in ("Ashby", "Workable"):
+        e = text(get(p, "employmentType" if platform == "Ashby" else "employment_type"))
+        if not (e is None or e == "" or e == ("FullTime" if platform == "Ashby" else "Full-time")):
+            return False
+    elif platform == "Lever":
+        c = text(get(p, "categories", "commitment"))
+        if not (c is None or "Full-time" in c):
+            return False
+    elif any(w in title.lower() for w in ("intern", "contract", "temporary")):
+        return False
+    if platform == "Ashby":
+        return ok(text(get(p, "location"))) or ok(text(get(p, "address", "postalAddress", "addressCountry")))
+    if platform == "Greenhouse":
+        lo = get(p, "location")
+        if isinstance(lo, dict) and isinstance(lo.get("name"), str):
+            return ok(lo["name"])
+        return True
+    if platform == "Lever":
+        return text(get(p, "country")) == "US"
+    if platform == "Workable":
+        return text(get(p, "locations", 0, "countryCode")) == "US" or ok(text(get(p, "country")))
+    return ok(text(get(p, "workLocation", "label")))
+
+
+def normalized(table_dir):
+    """(payload_id, position, platform, company_code, fetched_at, canonical fields) of kept, valid postings."""
+    ok = classifier(table_dir)
+    pages = {}
+    for r in load(table_dir, "posting_pages"):
+        if r["url"] is None:
+            continue
+        prev = pages.get(r["url"])
+        if prev is None or r["fetched_at"] > prev[0]:
+            pages[r["url"]] = (r["fetched_at"], r["html"])
+    out = {}
+    for pid, plat, code, fetched, pos, p in postings(table_dir):
+        if plat not in TITLE or not passes_filters(plat, p, ok) or reason(plat, p) is not None:
+            continue
+        c = list(canonical(plat, p))
+        if plat == "Rippling":
+            url = text(get(p, "url"))
+            c[4] = page_text(pages[url][1]) if url in pages else ""
+        out[(pid, pos)] = (pid, pos, plat, code, fetched, *c)
+    return list(out.values())
+
+
+def new_jobs(table_dir, as_of=dt.datetime(2026, 3, 30)):
+    companies = {(r["name"], r["platform"]): r["id"] for r in load(table_dir, "companies")}
+    stored = {(r["company_id"], r["platform_job_id"]) for r in load(table_dir, "jobs")}
+    best = {}
+    for pid, pos, plat, code, fetched, pjid, title, loc, emp, _desc, date, comp, comp_text, url in normalized(table_dir):
+        cid = companies.get((code, plat), ("new", code, plat))
+        key = (cid, pjid)
+        if key in stored:
+            continue
+        order = (fetched, pid, pos)
+        row = (cid, pjid, title, "IDK" if emp is None else emp, loc, as_of if date is None else date, comp, comp_text, url, -1.0)
+        if key not in best or order < best[key][0]:
+            best[key] = (order, row)
+    return [row for _o, row in best.values()]

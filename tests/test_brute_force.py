@@ -44,3 +44,27 @@ def test_posting_sightings(spark, data_dir, folder):
         seen.sort(key=lambda s: (s[0], s[1], s[2]))
         want.append((plat, code, posting_id, seen[0][0], max(s[0] for s in seen), len({s[1] for s in seen}), seen[-1][3]))
     assert rows_key(Q.posting_sightings(spark, table_dir).collect()) == rows_key(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalize_postings(spark, data_dir, folder):
+    table_dir = f"{data_dir}/{folder}"
+    want = [(pid, pos, plat, code, *rest) for pid, pos, plat, code, _f, *rest in B.normalized(table_dir)]
+    got = Q.normalize_postings(spark, table_dir).collect()
+    assert rows_key(got) == rows_key(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_insert_new_jobs(spark, data_dir, folder):
+    table_dir = f"{data_dir}/{folder}"
+    want = B.new_jobs(table_dir)
+    got = Q.insert_new_jobs(spark, table_dir).collect()
+    # New companies get ids of their own; compare them by (name, platform).
+    resolved = {r.id: (r.name, r.platform) for r in Q.get_or_create_companies(spark, table_dir).collect()}
+    stored = {r["id"] for r in B.load(table_dir, "companies")}
+
+    def company(cid):
+        return cid if cid in stored else ("new", *resolved[cid])
+
+    got = [(company(r[0]), *r[1:]) for r in got]
+    assert rows_key(got) == rows_key(want)
