@@ -277,3 +277,33 @@ def new_jobs(table_dir, as_of=dt.datetime(2026, 3, 30)):
         if key not in best or order < best[key][0]:
             best[key] = (order, row)
     return [row for _o, row in best.values()]
+
+
+def location_texts(platform, p):
+    fields = {
+        "Ashby": [("location",), ("address", "postalAddress", "addressCountry")],
+        "Greenhouse": [("location", "name")],
+        "Workable": [("country",)],
+        "Rippling": [("workLocation", "label")],
+    }.get(platform, [])
+    found = [text(get(p, *f)) for f in fields]
+    return [t for t in found if t is not None and t != ""]
+
+
+def decide(table_dir, code="US"):
+    """text -> (source, country) by the verdict, remote and gazetteer rules."""
+    verdicts = {r["location"]: r["country_code"] for r in load(table_dir, "location_verdicts")}
+    places = {r["place"]: r["country_code"] for r in load(table_dir, "gazetteer")}
+
+    def rule(x):
+        if x in verdicts:
+            return "verdict", verdicts[x]
+        if "remote" in x.lower() and ("United States" in x or code in x):
+            return "remote", code
+        low = x.lower()
+        for cand in [low.strip(" ")] + [q.strip(" ") for q in reversed(low.split(","))]:
+            if cand in places:
+                return "gazetteer", places[cand]
+        return "none", None
+
+    return rule

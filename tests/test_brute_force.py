@@ -68,3 +68,39 @@ def test_insert_new_jobs(spark, data_dir, folder):
 
     got = [(company(r[0]), *r[1:]) for r in got]
     assert rows_key(got) == rows_key(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_location_refresh_and_unresolved(spark, data_dir, folder):
+    table_dir = f"{data_dir}/{folder}"
+    rule = B.decide(table_dir)
+    carriers = {}
+    for pid, plat, _c, _f, pos, p in B.postings(table_dir):
+        for t in set(B.location_texts(plat, p)):
+            carriers.setdefault(t, set()).add((pid, pos))
+    unresolved = [(t, len(rows)) for t, rows in carriers.items() if rule(t)[0] == "none"]
+    assert rows_key(Q.unresolved_locations(spark, table_dir).collect()) == rows_key(unresolved)
+    stored = [(r["location"], r["country_code"], r["decided_at"]) for r in B.load(table_dir, "location_verdicts")]
+    added = [(t, rule(t)[1], B.dt.datetime(2026, 3, 30)) for t in carriers if rule(t)[0] in ("remote", "gazetteer")]
+    assert rows_key(Q.refresh_location_verdicts(spark, table_dir).collect()) == rows_key(stored + added)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stale_job_titles(spark, data_dir, folder):
+    table_dir = f"{data_dir}/{folder}"
+    companies = {(r["name"], r["platform"]): r["id"] for r in B.load(table_dir, "companies")}
+    latest = {}
+    for pid, plat, code, fetched, pos, p in B.postings(table_dir):
+        if plat not in B.TITLE or B.reason(plat, p) is not None or (code, plat) not in companies:
+            continue
+        pjid = B.canonical(plat, p)[0]
+        key = (companies[(code, plat)], pjid)
+        order = (fetched, pid, pos)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, B.text(B.get(p, B.TITLE[plat])))
+    want = []
+    for j in B.load(table_dir, "jobs"):
+        hit = latest.get((j["company_id"], j["platform_job_id"]))
+        if hit and hit[1] != j["title"]:
+            want.append((j["id"], j["title"], hit[1], hit[0][0]))
+    assert rows_key(Q.stale_job_titles(spark, table_dir).collect()) == rows_key(want)
