@@ -307,3 +307,10 @@ def decide(table_dir, code="US"):
         return "none", None
 
     return rule
+
+
+def norm_ts(v):
+    """A timestamp as naive UTC."""
+    if v is not None and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
