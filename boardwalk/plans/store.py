@@ -2,17 +2,22 @@
 
 Layout under ``root``::
 
-    <table>/v=<n>/full/                 a complete snapshot (absent for v=0)
-    <table>/v=<n>/append/<run_id>/      rows appended after that snapshot
-
-A table reads as its latest snapshot -- or the base DataFrame it started
-from -- plus the appends made since. Appends are new folders per run, so a
-rerun after a stop never rewrites committed rows, and a new snapshot is
-always written to a new folder, never over a path being read.
+    <table>/v=<n>/full.<id>/             a complete snapshot (absent for v=0)
+    <table>/v=<n>/append/<run>.<id>/     rows appended after that snapshot
+
+Every write goes to a new folder with a fresh ``<id>`` and is never written
+over; a folder counts once Spark has committed it (``_SUCCESS``), so a
+write cut short by a failure is simply ignored. A table reads as its latest
+committed snapshot -- or the base DataFrame it started from -- plus the
+committed appends since. A run whose append is already committed is not
+written again, so a rerun after a stop (or a replayed stream batch) never
+adds its rows twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,16 +39,30 @@ class TableStore:
         p = self._Path(path)
         if not self._fs.exists(p):
             return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
     def _committed(self, path: str) -> bool:
         return self._fs.exists(self._Path(path + "/_SUCCESS"))
 
+    def _full(self, table: str, v: int) -> str | None:
+        folder = self.path(table, f"v={v}")
+        done = [c for c in self._children(folder) if c.startswith("full.") and self._committed(f"{folder}/{c}")]
+        return f"{folder}/{done[0]}" if done else None
+
     def _version(self, table: str) -> int:
         versions = [int(c[2:]) for c in self._children(self.path(table)) if c.startswith("v=")]
-        full = [v for v in versions if self._committed(self.path(table, f"v={v}", "full"))]
+        full = [v for v in versions if self._full(table, v)]
         return max(full) if full else 0
 
+    def _appends(self, table: str, v: int) -> list[tuple[str, str]]:
+        """(run, path) of committed appends of version ``v``."""
+        folder = self.path(table, f"v={v}", "append")
+        out = []
+        for child in self._children(folder):
+            if self._committed(f"{folder}/{child}"):
+                out.append((child.rsplit(".", 1)[0], f"{folder}/{child}"))
+        return out
+
     def exists(self, table: str) -> bool:
         return table in self.base or bool(self._children(self.path(table)))
 
@@ -51,16 +70,12 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         v = self._version(table)
         if v > 0:
-            df = self.spark.read.parquet(self.path(table, f"v={v}", "full"))
+            df = self.spark.read.parquet(self._full(table, v))
         elif table in self.base:
             df = self.base[table]
         else:
             df = None
-        append_root = self.path(table, f"v={v}", "append")
-        for run in sorted(self._children(append_root)):
-            part_path = f"{append_root}/{run}"
-            if not self._committed(part_path):
-                continue
+        for _run, part_path in self._appends(table, v):
             part = self.spark.read.parquet(part_path)
             df = part if df is None else df.unionByName(part.select(*df.columns))
         if df is None:
@@ -68,19 +83,18 @@ class TableStore:
         return df
 
     # -- writes ------------------------------------------------------------
-    def append(self, table: str, rows: DataFrame, run_id: str) -> str:
-        """Append ``rows`` as a new folder of the current version.
-
-        A run whose append is already committed is not written again, so a
-        replayed run (a restarted stream batch) cannot replace its rows.
-        """
-        target = self.path(table, f"v={self._version(table)}", "append", run_id)
-        if not self._committed(target):
-            rows.write.mode("overwrite").parquet(target)
+    def append(self, table: str, rows: DataFrame, run_id: str) -> str | None:
+        """Append ``rows`` under ``run_id``, unless that run's append is already committed."""
+        v = self._version(table)
+        for run, path in self._appends(table, v):
+            if run == run_id:
+                return path
+        target = self.path(table, f"v={v}", "append", f"{run_id}.{uuid.uuid4().hex}")
+        rows.write.mode("errorifexists").parquet(target)
         return target
 
     def snapshot(self, table: str, rows: DataFrame) -> str:
-        """Write a complete new version of ``table``."""
-        target = self.path(table, f"v={self._version(table) + 1}", "full")
-        rows.write.mode("overwrite").parquet(target)
+        """Write a complete new version of ``table`` to a new folder."""
+        target = self.path(table, f"v={self._version(table) + 1}", f"full.{uuid.uuid4().hex}")
+        rows.write.mode("errorifexists").parquet(target)
         return target

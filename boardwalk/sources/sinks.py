@@ -138,7 +138,7 @@ def write_company_catalog(companies: DataFrame, path: str) -> None:
         F.col("platform").alias("Platform"),
     )
     (
-        catalog.write.mode("overwrite")
+        catalog.write.mode("errorifexists")
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
