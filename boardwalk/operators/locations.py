@@ -179,3 +179,12 @@ def unresolved_locations(text_rows: DataFrame, rules: LocationRules) -> DataFram
     none = rules.classify(t).where(F.col("source") == "none").select("location")
     per_row = t.select("row_key", "location").distinct()
     return per_row.join(none, "location").groupBy("location").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def location_lookup(texts: DataFrame, verdicts: DataFrame, code: str) -> DataFrame:
+    """What the stored verdicts say of each distinct text: true, false, or NULL when unknown."""
+    t = texts.select("location").where(F.col("location").isNotNull()).distinct()
+    v = verdicts.select("location", "country_code")
+    return t.join(v, "location", "left").select(
+        "location", F.when(F.col("country_code").isNotNull(), F.col("country_code") == F.lit(code)).alias("is_match")
+    )

@@ -324,6 +324,13 @@ def board_requests(spark, sf_dir):
     return disc.board_requests(_t(spark, sf_dir, "companies"))
 
 
+def scan_company_catalog(spark, sf_dir):
+    """The first ten Ashby company slugs of a catalogue exported from the stored companies."""
+    path = new_run_dir(spark, "company_catalog") + "/catalog"
+    sinks.write_company_catalog(_t(spark, sf_dir, "companies"), path)
+    return sinks.scan_company_catalog(spark, path, "Ashby", limit=10)
+
+
 def companies_csv_roundtrip(spark, sf_dir):
     path = new_run_dir(spark, "companies_csv") + "/catalog"
     sinks.write_company_catalog(_t(spark, sf_dir, "companies"), path)
@@ -424,6 +431,12 @@ def refresh_location_verdicts(spark, sf_dir):
     return store.read("location_verdicts")
 
 
+def location_lookup(spark, sf_dir):
+    """Stored verdict (true, false or unknown) for every location text the landed postings carry."""
+    texts = rep.location_text_rows(_postings(spark, sf_dir)).select("location")
+    return loc.location_lookup(texts, _t(spark, sf_dir, "location_verdicts"), COUNTRY)
+
+
 def unresolved_locations(spark, sf_dir):
     return loc.unresolved_locations(rep.location_text_rows(_postings(spark, sf_dir)), _rules(spark, sf_dir))
 

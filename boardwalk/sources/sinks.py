@@ -165,3 +165,9 @@ def read_company_catalog(spark: SparkSession, path: str, platform: str | None =
         .csv(path)
     )
     return df if platform is None else df.where(F.col("Platform") == platform)
+
+
+def scan_company_catalog(spark: SparkSession, path: str, platform: str, limit: int | None = None) -> DataFrame:
+    """Company slugs of one platform from a catalogue CSV; optionally the first ``limit`` by name."""
+    df = read_company_catalog(spark, path, platform).select("Company")
+    return df.orderBy("Company").limit(limit) if limit else df

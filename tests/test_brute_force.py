@@ -104,3 +104,12 @@ def test_stale_job_titles(spark, data_dir, folder):
         if hit and hit[1] != j["title"]:
             want.append((j["id"], j["title"], hit[1], hit[0][0]))
     assert rows_key(Q.stale_job_titles(spark, table_dir).collect()) == rows_key(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_location_lookup(spark, data_dir, folder):
+    table_dir = f"{data_dir}/{folder}"
+    verdicts = {r["location"]: r["country_code"] for r in B.load(table_dir, "location_verdicts")}
+    texts = {t for _pid, plat, _c, _f, _pos, p in B.postings(table_dir) for t in B.location_texts(plat, p)}
+    want = [(t, (verdicts[t] == "US") if t in verdicts else None) for t in texts]
+    assert rows_key(Q.location_lookup(spark, table_dir).collect()) == rows_key(want)

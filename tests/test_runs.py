@@ -131,3 +131,10 @@ def test_raw_sink_roundtrip(spark, data_dir):
     got = Q.raw_json_sink(spark, folder).select("payload_id", "position").collect()
     want = Q.filter_postings(spark, folder).select("payload_id", "position").collect()
     assert rows_key(got) == rows_key(want)
+
+
+def test_scan_company_catalog_keeps_one_platform(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = [r.Company for r in Q.scan_company_catalog(spark, folder).collect()]
+    names = sorted(r.name for r in read_table(spark, folder, "companies").where("platform = 'Ashby'").collect())
+    assert got == names[:10]
