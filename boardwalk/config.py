@@ -32,7 +32,7 @@ LEVER_FULL_TIME = "Full-time"
 DEFAULT_COUNTRY = "US"
 DEFAULT_JOB_TYPE = "FT"
 DEFAULT_MAX_COMPANIES = 100
-DEFAULT_AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0)
+DEFAULT_AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 # Public board hosts: results on https://<platform lower-case>.jobs.example/<slug>.
 BOARD_HOST_TEMPLATE = "https://{platform}.jobs.example"
