@@ -31,10 +31,6 @@ def path_text(paths: dict[str, str]) -> Column:
     return by_platform({k: J.get(P(), v) for k, v in paths.items()})
 
 
-def path_present(paths: dict[str, str]) -> Column:
-    return by_platform({k: J.present(P(), v) for k, v in paths.items()}, F.lit(False))
-
-
 def title() -> Column:
     """The posting's title: ``text`` on Lever, ``name`` on Rippling, ``title`` elsewhere."""
     return path_text(config.TITLE_PATH)

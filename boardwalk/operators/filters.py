@@ -24,14 +24,16 @@ def title_wanted(roles=config.WANTED_ROLES) -> Column:
 
 def employment_exact_ok() -> Column:
     """Ashby/Workable: type absent, null, '' or exactly the platform's full-time value."""
-    value = by_type = fields.by_platform(
-        {"Ashby": J.get(P(), "$.employmentType"), "Workable": J.get(P(), "$.employment_type")}
-    )
+    value = employment_value()
     full = fields.by_platform({k: F.lit(v) for k, v in config.FULL_TIME_VALUES.items()})
-    del by_type
     return value.isNull() | (value == "") | (value == full)
 
 
+def employment_value() -> Column:
+    """The employment-type field of Ashby (employmentType) and Workable (employment_type)."""
+    return fields.by_platform({"Ashby": J.get(P(), "$.employmentType"), "Workable": J.get(P(), "$.employment_type")})
+
+
 def lever_commitment() -> Column:
     return J.get(P(), "$.categories.commitment")
 
@@ -91,8 +93,7 @@ def filter_titles(postings: DataFrame, roles=config.WANTED_ROLES) -> DataFrame:
 
 def filter_employment_exact(postings: DataFrame) -> DataFrame:
     df = postings.where(PLATFORM().isin("Ashby", "Workable"))
-    value = fields.by_platform({"Ashby": J.get(P(), "$.employmentType"), "Workable": J.get(P(), "$.employment_type")})
-    return df.where(employment_exact_ok()).select(*KEYS, value.alias("employment"))
+    return df.where(employment_exact_ok()).select(*KEYS, employment_value().alias("employment"))
 
 
 def filter_employment_commitment(postings: DataFrame) -> DataFrame:
