@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def tokenizer(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder below the shared checkpoint folder and read it back.
 
@@ -37,13 +44,22 @@ def ordered_id(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
 
 
+def text_tag(text: Column) -> Column:
+    """A 31-bit hash of the text; null counts as empty."""
+    return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(2**31)).cast("int")
+
+
 def keyed_text(docs: DataFrame) -> DataFrame:
     """``id``, ``tag`` and ``text`` of every row; (id, tag) names rows that are equal in both.
 
     Ids may repeat with other texts, hence the tag, a hash of the text.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(ordered_id().alias("id"), F.pmod(F.xxhash64(text), F.lit(2**31)).cast("int").alias("tag"), text.alias("text"))
+    return docs.select(ordered_id().alias("id"), text_tag(F.col("text")).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``id`` and ``tag`` as in ``keyed_text``, and ``doc``, a struct of all columns whatever their names."""
+    return docs.select(ordered_id().alias("id"), text_tag(F.col("text")).alias("tag"), F.struct("*").alias("doc"))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
