@@ -8,10 +8,11 @@ is the stretch of windows that share one anchor occurrence.
 
 1. Spans are counted by anchor. An anchor that occurs once has no repeated
    window, and its span is finished.
-2. Where all spans of an anchor have equal contents, all their windows repeat.
-3. Other spans meet in one task per anchor, which compares window by window.
-   An anchor with more than ``group_limit`` spans is instead counted window
-   by window in an aggregate, so no group has to fit into one task.
+2. Spans with equal contents repeat as a whole. One of them goes on, to be
+   compared with spans that share the anchor but not all of the contents.
+3. These meet in one task per anchor, which compares window by window. An
+   anchor with more than ``group_limit`` spans is instead counted window by
+   window in an aggregate, so no group has to fit into one task.
 
 Equality is decided on the 64-bit anchor hash together with a 64-bit hash of
 the span or window.
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwalk.llm.common import NO_ID, keyed_text, small_batches, text_bytes
+from boardwalk.llm.common import NO_ID, keyed_text, small_batches, stored, text_bytes
 
 BLOCK = 1 << 18
 SPACE = np.zeros(256, bool)
@@ -176,13 +177,17 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
         )
         .where(again)
     )
-    shared = found.join(counted, "gram")
+    shared = stored(found.join(counted, "gram"), "shared_spans")  # read several times below
     same = F.col("least") == F.col("most")
-    whole = shared.where(same & (F.col("id") > F.col("first_id")) if earlier else same).select(
-        "id", "tag", "lo", (F.col("lo") + F.col("n") - 1 + window).cast("int").alias("hi")
-    )
-    unlike = (
-        shared.where(~same)
+    unlike = shared.where(~same)
+    place = F.xxhash64("id", "tag", "lo")
+    contents = unlike.groupBy("gram", "span").agg(F.count(F.lit(1)).alias("equal"), F.min("id").alias("first_of"), F.min(place).alias("pick"))
+    unlike = unlike.join(contents, ["gram", "span"])
+    whole = shared.where(same & (F.col("id") > F.col("first_id")) if earlier else same).select("id", "tag", "lo", "n")
+    whole = whole.unionByName(unlike.where("id > first_of" if earlier else "equal > 1").select("id", "tag", "lo", "n"))
+    whole = whole.select("id", "tag", "lo", (F.col("lo") + F.col("n") - 1 + window).cast("int").alias("hi"))
+    parts = (
+        unlike.where(F.col("id") == F.col("first_of") if earlier else place == F.col("pick"))
         .groupBy("id", "tag")
         .agg(F.collect_set(F.struct("lo", "n", "gram", (F.col("spans") > group_limit).alias("wide"))).alias("parts"))
     )
@@ -207,7 +212,7 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
                 names=["id", "tag", "lo", "gram", "wide", "piece"],
             )
 
-    slices = texts.join(unlike, ["id", "tag"]).mapInArrow(to_slices, SLICES)
+    slices = texts.join(parts, ["id", "tag"]).mapInArrow(to_slices, SLICES)
 
     def windows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, offset and hash of every window of a batch of slices."""
