@@ -31,7 +31,7 @@ class TreeEncoder:
     must drop white space, and its model be BPE with a word-end suffix or none.
     """
 
-    def __init__(self, definition: str, leaf: int = 4096, limit: int = 1_000_000):
+    def __init__(self, definition: str, leaf: int = 4096, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         parts = json.loads(definition)

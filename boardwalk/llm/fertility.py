@@ -34,7 +34,7 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Pieces:
     """Token ids of words, each word encoded once and then remembered, up to ``limit`` words."""
 
-    def __init__(self, model: bytes, limit: int = 1_000_000):
+    def __init__(self, model: bytes, limit: int = 300_000):
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
