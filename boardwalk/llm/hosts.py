@@ -90,10 +90,12 @@ def host_reputation(outcomes: DataFrame, certainty: float = 1.645) -> DataFrame:
     mean = total["b"] / total["n"] if total["n"] else 0.0
     chain = hosts.join(domains, ["domain", "suffix"]).join(suffixes, "suffix")
     expected = F.lit(mean)
-    for level, groups in (("suffix", suffixes), ("domain", domains), ("host", hosts)):
+    for level, below, groups in (("suffix", "domain", suffixes), ("domain", "host", domains), ("host", None, hosts)):
         pull = _pull(groups, f"n_{level}", f"b_{level}", mean)
-        weight = F.col(f"n_{level}") + pull
-        chain = chain.withColumn(f"p_{level}", (F.col(f"b_{level}") + pull * expected) / weight)
+        # A prior leaves out the pages that the next level counts itself.
+        pages, bad = (F.col(f"{x}_{level}") - (F.col(f"{x}_{below}") if below else 0) for x in "nb")
+        weight = pages + pull
+        chain = chain.withColumn(f"p_{level}", (bad + pull * expected) / weight)
         expected = F.col(f"p_{level}")
     deviation = F.sqrt(expected * (1 - expected) / (weight + 1))
     return chain.select("host", F.col("n_host").alias("pages"), expected.alias("bad_share"), F.greatest(expected - certainty * deviation, F.lit(0.0)).alias("at_least"))
