@@ -9,10 +9,10 @@ from . import json as J
 
 # yyyy-MM-dd, optionally 'T' or space and HH:mm, optional :ss and fraction,
 # optional 'Z' or ±HH:mm.
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
-DIGITS_PATTERN = r"^[0-9]+$"
-# Epoch milliseconds are accepted up to the end of year 9999.
-MAX_EPOCH_MS = 253402300799999
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+# The largest epoch milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _from_epoch_ms(ms: Column) -> Column:
@@ -47,7 +47,7 @@ def parse_posting_date(v: Column) -> Column:
     )
     is_text = kind == "STRING"
     number_ms = F.try_variant_get(v, "$", "bigint")
-    digits_ms = F.when(text.rlike(DIGITS_PATTERN) & (F.length(text) <= 18), text.try_cast("bigint"))
+    digits_ms = F.when(text.rlike(DIGITS_PATTERN), text.try_cast("bigint"))
     return (
         F.when(is_number, _from_epoch_ms(number_ms))
         .when(is_text & text.rlike(DIGITS_PATTERN), _from_epoch_ms(digits_ms))

@@ -13,7 +13,7 @@ from ..sources.tables import COMPANIES_SCHEMA, conform
 ARTICLE_PATTERN = r"(?is)<article\b[^>]*>.*?</article>"
 ARTICLE_OPEN_PATTERN = r"(?is)^<article\b[^>]*>"
 # data-testid="result" (or single-quoted), exactly.
-RESULT_ATTR_PATTERN = r"""(?is)\sdata-testid\s*=\s*(?:"result"|'result')"""
+RESULT_ATTR_PATTERN = r"""(?s)\s(?i:data-testid)\s*=\s*(?:"result"|'result')"""
 # The first <a …> tag and its href attribute.
 FIRST_LINK_PATTERN = r"(?is)<a(?:\s[^>]*)?>"
 HREF_PATTERN = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""

@@ -66,9 +66,7 @@ def employment_ok() -> Column:
 def with_location_matches(postings: DataFrame, rules: LocationRules) -> DataFrame:
     """Add ``_loc_a`` / ``_loc_b``: do the platform's location texts resolve to the country."""
     df = postings.withColumn("_text_a", fields.location_text_a()).withColumn("_text_b", fields.location_text_b())
-    df = rules.with_match(df, "_text_a", "_loc_a")
-    df = rules.with_match(df, "_text_b", "_loc_b")
-    return df
+    return rules.with_matches(df, {"_text_a": "_loc_a", "_text_b": "_loc_b"})
 
 
 def location_ok(code: str) -> Column:

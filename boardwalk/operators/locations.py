@@ -5,12 +5,8 @@ Rules, in order: a stored verdict for the exact text; the remote rule
 substring); the gazetteer, matching the whole trimmed lower-case text and
 then its comma-separated parts from the right; otherwise no match.
 
-Two equivalent plans are offered. When the verdict table and gazetteer are
-small (their row counts are checked), they are shipped to every task as
-literal lookup maps and a location is decided inside the generated code of
-the stage that reads it: no join, no shuffle. Beyond the size bound, the
-distinct texts are decided by joins and the result is joined back, which
-adaptive execution broadcasts only once it has measured it.
+Each distinct text is decided once, by joins with the verdict table and the
+gazetteer, and the texts that match are joined back to the rows that carry them.
 """
 
 from __future__ import annotations
@@ -22,9 +18,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 
-# Largest reference table shipped to tasks as a literal map.
-MAX_INLINE_ROWS = 50_000
-
 
 def country_names(code: str) -> tuple[str, ...]:
     """Country names the remote rule accepts besides the code itself."""
@@ -45,16 +38,6 @@ def gazetteer_candidates(text: Column) -> Column:
     return F.concat(F.array(F.trim(low)), F.reverse(parts))
 
 
-def _literal_map(rows) -> Column:
-    """A map literal of (key, value) rows; a repeated key keeps its first value."""
-    first: dict[str, str] = {}
-    for key, value in rows:
-        first.setdefault(key, value)
-    return F.map_from_arrays(
-        F.lit(list(first.keys())).cast("array<string>"), F.lit(list(first.values())).cast("array<string>")
-    )
-
-
 @dataclass
 class LocationRules:
     """The stored verdicts, the gazetteer and the wanted country code."""
@@ -62,55 +45,9 @@ class LocationRules:
     verdicts: DataFrame  # location, country_code
     gazetteer: DataFrame  # place, country_code
     code: str = config.DEFAULT_COUNTRY
-    max_inline_rows: int = MAX_INLINE_ROWS
-
-    def __post_init__(self):
-        self._maps = None
-        self._checked = False
-
-    # -- inline plan -------------------------------------------------------
-    def _lookup_maps(self):
-        """Literal maps of both reference tables, or None beyond the size bound."""
-        if not self._checked:
-            self._checked = True
-            v = self.verdicts.select("location", "country_code").where(F.col("location").isNotNull())
-            g = self.gazetteer.select("place", "country_code").where(F.col("place").isNotNull())
-            # At most max_inline_rows + 1 rows reach the driver: enough to
-            # tell whether a table is within the bound.
-            vrows = v.limit(self.max_inline_rows + 1).collect()
-            grows = g.limit(self.max_inline_rows + 1).collect()
-            if len(vrows) <= self.max_inline_rows and len(grows) <= self.max_inline_rows:
-                vmap = _literal_map(vrows)
-                gmap = _literal_map(grows)
-                self._maps = (vmap, gmap)
-        return self._maps
-
-    def inline_available(self) -> bool:
-        return self._lookup_maps() is not None
-
-    def decide(self, text: Column) -> tuple[Column, Column, Column]:
-        """(is_match, source, country) for a text column, using the inline maps."""
-        vmap, gmap = self._lookup_maps()
-        verdict = F.try_element_at(vmap, text)
-        found = F.filter(F.transform(gazetteer_candidates(text), lambda c: F.try_element_at(gmap, c)), lambda x: x.isNotNull())
-        gaz = F.get(found, 0)
-        remote = remote_rule(text, self.code)
-        source = (
-            F.when(text.isNull(), F.lit(None))
-            .when(verdict.isNotNull(), "verdict")
-            .when(remote, "remote")
-            .when(gaz.isNotNull(), "gazetteer")
-            .otherwise("none")
-        )
-        country = (
-            F.when(verdict.isNotNull(), verdict).when(remote, F.lit(self.code)).when(gaz.isNotNull(), gaz)
-        )
-        is_match = F.when(text.isNull(), F.lit(False)).otherwise(F.coalesce(country == F.lit(self.code), F.lit(False)))
-        return is_match, source, country
 
-    # -- join plan ---------------------------------------------------------
-    def classify_texts(self, texts: DataFrame) -> DataFrame:
-        """Decide distinct texts by joins: location, is_match, source, country_code."""
+    def classify(self, texts: DataFrame) -> DataFrame:
+        """location, is_match, source, country_code for the distinct non-null texts of ``texts.location``."""
         t = texts.select("location").where(F.col("location").isNotNull()).distinct()
         v = self.verdicts.select("location", F.col("country_code").alias("_v"))
         cands = t.select("location", F.posexplode(gazetteer_candidates(F.col("location"))).alias("_prio", "_cand"))
@@ -131,22 +68,20 @@ class LocationRules:
             country.alias("country_code"),
         )
 
-    def classify(self, texts: DataFrame) -> DataFrame:
-        """location, is_match, source, country_code for the distinct texts of ``texts.location``."""
-        if self.inline_available():
-            t = texts.select("location").where(F.col("location").isNotNull()).distinct()
-            is_match, source, country = self.decide(F.col("location"))
-            return t.select("location", is_match.alias("is_match"), source.alias("source"), country.alias("country_code"))
-        return self.classify_texts(texts)
-
-    def with_match(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-        """Add boolean ``out_col``: does ``text_col`` resolve to the wanted country (NULL text: false)."""
-        if self.inline_available():
-            return df.withColumn(out_col, self.decide(F.col(text_col))[0])
-        decided = self.classify_texts(df.select(F.col(text_col).alias("location"))).select(
-            F.col("location").alias(text_col), F.col("is_match").alias(out_col)
-        )
-        return df.join(decided, text_col, "left").withColumn(out_col, F.coalesce(F.col(out_col), F.lit(False)))
+    def with_matches(self, df: DataFrame, columns: dict[str, str]) -> DataFrame:
+        """Add a boolean column for each text column: does it resolve to the wanted country (NULL: false).
+
+        ``columns`` maps text columns to the columns to add. Rows without a
+        text get a key of their own that matches nothing, so that they spread
+        over the partitions instead of meeting in one.
+        """
+        texts = df.select(F.explode(F.array_distinct(F.array(*columns))).alias("location"))
+        matching = self.classify(texts).where("is_match").select("location")
+        for text, out in columns.items():
+            key = F.coalesce(F.col(text), F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
+            known = matching.select(F.col("location").alias("_key"), F.lit(True).alias(out))
+            df = df.withColumn("_key", key).join(known, "_key", "left").drop("_key").withColumn(out, F.coalesce(out, F.lit(False)))
+        return df
 
 
 def classify_location(locations: DataFrame, rules: LocationRules) -> DataFrame:

@@ -181,8 +181,8 @@ def rejected_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def to_job_rows(canonical: DataFrame, as_of) -> DataFrame:
-    """Canonical postings shaped as job rows with the stored table's defaults."""
+def to_job_rows(canonical: DataFrame, as_of, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical postings shaped as job rows with the stored table's defaults; ``carry`` names further columns to keep."""
     return canonical.select(
         "payload_id",
         "position",
@@ -197,6 +197,7 @@ def to_job_rows(canonical: DataFrame, as_of) -> DataFrame:
         "compensation_text",
         "url",
         F.lit(-1.0).cast("double").alias("score"),
+        *carry,
     )
 
 

@@ -10,14 +10,13 @@ from ..functions.text import clean_html
 from . import fields
 
 
-def collection_summary(accepted: DataFrame, staging_root: str) -> DataFrame:
-    """Accepted postings per fetched company, with where the run staged them."""
-    return accepted.groupBy("platform", "company_code").agg(F.count(F.lit(1)).alias("job_count")).select(
-        "platform",
-        "company_code",
-        "job_count",
-        F.concat(F.lit(staging_root.rstrip("/") + "/platform="), F.col("platform"), F.lit("/company_code="), F.col("company_code")).alias("file_path"),
-    )
+def collection_summary(staged: DataFrame) -> DataFrame:
+    """Accepted postings per fetched company, and the folder that holds them.
+
+    ``staged`` has ``platform``, ``company_code`` and ``file``, the file each posting was read from.
+    """
+    folder = F.min(F.regexp_replace("file", "/[^/]*$", ""))
+    return staged.groupBy("platform", "company_code").agg(F.count(F.lit(1)).alias("job_count"), folder.alias("file_path"))
 
 
 def company_posting_stats(jobs: DataFrame) -> DataFrame:

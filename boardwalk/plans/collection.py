@@ -37,14 +37,14 @@ def run_collection(
 
     Steps: quarantine rejected postings; stage the accepted canonical
     postings (the JSON files are read back, so the payloads are parsed once);
-    create companies met for the first time and touch every fetched one;
-    write each new job's description, then append the job rows. A rerun over
-    the same payloads finds its jobs already stored and adds nothing.
+    store companies met for the first time and read their ids back; write
+    each new job's description, append the job rows and touch every fetched
+    company. A rerun over the same payloads, also after a stop between two
+    writes, finds what is stored already and adds nothing twice.
 
     Among new postings sharing a key the first wins, by (fetched_at,
     payload_id, position), or by landing time when ``first_by_landing``.
     """
-    companies = store.read("companies")
     jobs = store.read("jobs")
 
     postings = payload_src.parsed_postings(payloads)
@@ -55,24 +55,22 @@ def run_collection(
     sinks.stage_postings(canon, staged_path, run_id)
     staged = sinks.read_staged_postings(spark, staged_path).where(F.col("run_id") == run_id)
 
-    resolved = loading.get_or_create_companies(payloads, companies, as_of)
-    touched = loading.touch_companies(payloads, resolved, as_of)
+    created = loading.created_companies(loading.fetched_companies(payloads), store.read("companies"), as_of)
+    store.append("companies", created, run_id)
+    companies = store.read("companies")  # from here on, only ids that are stored
 
-    job_rows = normalize.to_job_rows(staged, as_of).join(
-        staged.select("payload_id", "position", "fetched_at", "description"), ["payload_id", "position"]
-    )
+    job_rows = normalize.to_job_rows(staged, as_of, carry=("fetched_at", "description"))
     order = ["fetched_at", "payload_id", "position"]
     if first_by_landing:
         landed = payloads.select("payload_id", "landed_at").distinct()
         job_rows = job_rows.join(landed, "payload_id")
         order = ["landed_at", "payload_id", "position"]
-    new = loading.insert_new_jobs(job_rows, resolved, jobs, order)
+    new = loading.insert_new_jobs(job_rows, companies, jobs, order)
     descriptions_path = store.path("descriptions")
     new_descriptions = new.select("platform", "company_id", "platform_job_id", "description")
     store.append("descriptions", new_descriptions, run_id)
-    new_rows = loading.new_job_table_rows(new, jobs, descriptions_path)
-    store.append("jobs", new_rows, run_id)
-    store.snapshot("companies", touched)
+    store.append("jobs", loading.new_job_table_rows(new, jobs, descriptions_path), run_id)
+    store.snapshot("companies", loading.touch_companies(payloads, companies, as_of))
     return {
         "jobs": store.read("jobs"),
         "companies": store.read("companies"),

@@ -75,9 +75,9 @@ class TableStore:
             df = self.base[table]
         else:
             df = None
-        for _run, part_path in self._appends(table, v):
-            part = self.spark.read.parquet(part_path)
-            df = part if df is None else df.unionByName(part.select(*df.columns))
+        if paths := [path for _run, path in self._appends(table, v)]:
+            parts = self.spark.read.parquet(*paths)  # one scan, however many appends there are
+            df = parts if df is None else df.unionByName(parts.select(*df.columns))
         if df is None:
             raise FileNotFoundError(f"table {table!r} has no rows stored under {self.root}")
         return df

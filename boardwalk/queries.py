@@ -121,7 +121,7 @@ def us_engineering_postings_per_company(spark, sf_dir):
     kept = filters.with_location_matches(kept, rules).where(filters.location_ok(rules.code))
     return kept.groupBy("company_code").agg(
         F.count_distinct(J.get(fields.P(), "$.id")).alias("job_count")
-    ).where(F.col("job_count") > 0)
+    )
 
 
 def select_companies(spark, sf_dir):
@@ -190,18 +190,22 @@ def stamp_search_criteria(spark, sf_dir):
 
 # ---------------------------------------------------------------- loading
 def get_or_create_companies(spark, sf_dir):
-    return loading.get_or_create_companies(_t(spark, sf_dir, "payloads"), _t(spark, sf_dir, "companies"), AS_OF)
+    """The stored companies after appending those that payloads were fetched for and none stood for."""
+    store = _store(spark, "create_companies", sf_dir, ["companies"])
+    fetched = loading.fetched_companies(_t(spark, sf_dir, "payloads"))
+    store.append("companies", loading.created_companies(fetched, store.read("companies"), AS_OF), "create")
+    return store.read("companies")
 
 
 def touch_companies(spark, sf_dir):
-    return loading.touch_companies(_t(spark, sf_dir, "payloads"), _t(spark, sf_dir, "companies"), AS_OF)
+    """The companies table as stored after touching every fetched company."""
+    store = _store(spark, "touch_companies", sf_dir, ["companies"])
+    store.snapshot("companies", loading.touch_companies(_t(spark, sf_dir, "payloads"), store.read("companies"), AS_OF))
+    return store.read("companies")
 
 
 def _new_jobs(spark, sf_dir) -> DataFrame:
-    canon = canonical_postings(spark, sf_dir)
-    job_rows = normalize.to_job_rows(canon, AS_OF).join(
-        canon.select("payload_id", "position", "fetched_at"), ["payload_id", "position"]
-    )
+    job_rows = normalize.to_job_rows(canonical_postings(spark, sf_dir), AS_OF, carry=("fetched_at", "description"))
     companies = loading.get_or_create_companies(_t(spark, sf_dir, "payloads"), _t(spark, sf_dir, "companies"), AS_OF)
     return loading.insert_new_jobs(job_rows, companies, _t(spark, sf_dir, "jobs"))
 
@@ -363,8 +367,7 @@ def append_rows(spark, sf_dir):
     )
     new = maint.append_rows(apps, wanted, {"applied_date": F.lit(AS_OF).cast("timestamp")}, ["job_id"])
     store = _store(spark, "append_rows", sf_dir, ["applications"])
-    store.append("applications", new, "append")
-    return new
+    return spark.read.parquet(store.append("applications", new, "append"))
 
 
 def _application_patches(apps: DataFrame, spark) -> DataFrame:
@@ -443,8 +446,11 @@ def unresolved_locations(spark, sf_dir):
 
 # ---------------------------------------------------------------- reports
 def collection_summary(spark, sf_dir):
-    accepted = canonical_postings(spark, sf_dir)
-    return rep.collection_summary(accepted, new_run_dir(spark, "collection_staging"))
+    """Stage the accepted postings by platform and company, and count them where they lie."""
+    path = new_run_dir(spark, "collection_staging") + "/postings"
+    accepted = canonical_postings(spark, sf_dir).select("payload_id", "position", "platform", "company_code", F.to_json(F.struct(*normalize.CANONICAL)).alias("posting"))
+    sinks.write_raw_postings(accepted, path)
+    return rep.collection_summary(sinks.read_raw_postings(spark, path).select("platform", "company_code", F.col("_metadata.file_path").alias("file")))
 
 
 def company_posting_stats(spark, sf_dir):
@@ -520,15 +526,11 @@ def postings_json_roundtrip(spark, sf_dir):
 
 
 def descriptions_roundtrip(spark, sf_dir):
-    canon = canonical_postings(spark, sf_dir)
-    job_rows = normalize.to_job_rows(canon, AS_OF).join(
-        canon.select("payload_id", "position", "fetched_at", "description"), ["payload_id", "position"]
-    )
-    companies = loading.get_or_create_companies(_t(spark, sf_dir, "payloads"), _t(spark, sf_dir, "companies"), AS_OF)
-    new = loading.insert_new_jobs(job_rows, companies, _t(spark, sf_dir, "jobs"))
+    """The description store, filled with the stored descriptions and then with those of new jobs."""
     path = new_run_dir(spark, "description_store") + "/descriptions"
-    sinks.append_descriptions(new.select("platform", "company_id", "platform_job_id", "description"), path)
-    return sinks.read_description_store(spark, path, _t(spark, sf_dir, "descriptions"))
+    sinks.append_descriptions(_t(spark, sf_dir, "descriptions"), path)
+    sinks.append_descriptions(_new_jobs(spark, sf_dir), path)
+    return sinks.read_description_store(spark, path)
 
 
 def keywords_json_roundtrip(spark, sf_dir):
@@ -579,13 +581,14 @@ def full_run(spark, sf_dir):
 
 
 def _payload_stream(spark, sf_dir) -> DataFrame:
+    """The landed payloads as a stream, whether the table is one file or a folder of part files.
+
+    All files present at the start form the first micro-batch, so their rows are
+    loaded in the order they landed, not in the order of the files.
+    """
     schema = _t(spark, sf_dir, "payloads").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "payloads.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(sf_dir)
-    )
+    # Given as a pattern, since Spark takes a plain path for a folder.
+    return spark.readStream.schema(schema).parquet(tbl.table_path(sf_dir, "payload[s]"))
 
 
 def stream_collect_postings(spark, sf_dir):

@@ -18,7 +18,13 @@ def posting_array(platform, body_variant):
 
 
 def with_posting_array(payloads: DataFrame) -> DataFrame:
-    """Add ``postings`` (array<variant>) to readable status-200 payloads; NULL otherwise."""
+    """Add ``postings`` (array<variant>) to readable status-200 payloads; NULL otherwise.
+
+    A key that a body repeats takes its last value, as JSON readers commonly
+    do. Spark rejects such bodies unless the session allows them, so this
+    sets that option.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.try_parse_json(F.col("body"))
     return payloads.withColumn(
         "postings", F.when(F.col("status") == 200, posting_array(F.col("platform"), body))

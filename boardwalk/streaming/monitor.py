@@ -67,12 +67,15 @@ def start_hourly_stream(
 def final_hourly_counts(spark: SparkSession, emitted_path: str, all_payloads: DataFrame) -> DataFrame:
     """Windows emitted by the stream plus, once the input has ended, those still open.
 
-    At the end of input no further payload can arrive, so the windows the
-    watermark had not yet closed are final too; they are computed from the
-    same input with the same aggregation.
+    At the end of input no further payload can arrive, so the windows that the
+    watermark has not passed are final too. Only payloads fetched since then
+    are counted for them.
     """
     schema = "platform string, window_start timestamp, fetches bigint, failed bigint, postings bigint"
     emitted = spark.read.schema(schema).parquet(emitted_path)
-    batch = hourly_counts(fetch_facts(on_time(all_payloads)).dropDuplicates(["payload_id"]))
-    rest = batch.join(emitted.select("platform", "window_start"), ["platform", "window_start"], "left_anti")
-    return emitted.unionByName(rest)
+    payloads = on_time(all_payloads)
+    watermark = F.max("fetched_at") - F.expr(f"INTERVAL {int(config.LATE_AFTER_HOURS)} HOURS")
+    open_since = payloads.agg(F.date_trunc("hour", watermark).alias("open_since"))
+    recent = payloads.crossJoin(F.broadcast(open_since)).where(F.col("fetched_at") >= F.col("open_since")).drop("open_since")
+    last = hourly_counts(fetch_facts(recent).dropDuplicates(["payload_id"]))
+    return emitted.unionByName(last.join(emitted.select("platform", "window_start"), ["platform", "window_start"], "left_anti"))

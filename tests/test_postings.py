@@ -88,9 +88,7 @@ def test_title_exclusion(spark):
 )
 def test_location_rule(spark, rules, text, expected):
     df = spark.createDataFrame([(text,)], "location string")
-    inline = rules.classify(df).collect()[0].is_match
-    joined = rules.classify_texts(df).collect()[0].is_match
-    assert inline == joined == expected
+    assert rules.classify(df).collect()[0].is_match == expected
 
 
 def test_stored_verdict_wins(spark):
@@ -179,16 +177,12 @@ def test_filters_need_no_python_evaluation(spark, rules):
     assert df.select(F.count("*")).collect()[0][0] == 1
 
 
-def test_join_plan_matches_inline_plan(spark):
+def test_location_filter_decides_each_text(spark):
     gh = [{"id": 1, "title": "x"}, {"id": 3, "title": "x", "location": {"name": "Berlin"}},
           {"id": 4, "title": "x", "location": {"name": "New York, NY"}}]
     ab = [ashby(id="1", location="Remote - US"), ashby(id="2", location="Berlin", address={"postalAddress": {"addressCountry": "US"}}),
           ashby(id="3", location="Atlantis")]
     df = P.parsed_postings(payloads_df(spark, [payload(1, "Greenhouse", "g", {"jobs": gh}), payload(2, "Ashby", "a", {"jobs": ab})]))
-    inline = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US")
-    joined = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US", max_inline_rows=0)
-    assert not joined.inline_available()
-    for platform in ("Greenhouse", "Ashby"):
-        a = sorted(tuple(r) for r in filters.filter_location(df, inline, platform).collect())
-        b = sorted(tuple(r) for r in filters.filter_location(df, joined, platform).collect())
-        assert a == b and a
+    rules = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US")
+    positions = {p: sorted(r.position for r in filters.filter_location(df, rules, p).collect()) for p in ("Greenhouse", "Ashby")}
+    assert positions == {"Greenhouse": [0, 2], "Ashby": [0]}

@@ -3,15 +3,17 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from boardwalk import config
 from boardwalk import queries as Q
 from boardwalk.operators.locations import LocationRules
 from boardwalk.plans.collection import run_collection
 from boardwalk.plans.scoring import run_scoring
 from boardwalk.plans.store import TableStore
 from boardwalk.sources import sinks
-from boardwalk.sources.tables import read_table
+from boardwalk.sources.tables import COMPANIES_SCHEMA, JOBS_SCHEMA, read_table
 from boardwalk.streaming.collect import start_collect_stream
 from boardwalk.streaming.monitor import fetch_facts, final_hourly_counts, hourly_counts, on_time, start_hourly_stream
 
@@ -84,14 +86,56 @@ def test_stream_collect_resumes_without_duplicates(spark, data_dir):
     )
 
 
-def test_hourly_stream_matches_batch(spark, data_dir):
+def _as_folder(spark, folder, parts):
+    """The stream's tables in a new folder, with payloads as ``parts`` part files, the latest landed first."""
+    new = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    payloads = read_table(spark, folder, "payloads")
+    payloads.repartitionByRange(parts, F.col("landed_at").desc()).write.parquet(f"{new}/payloads.parquet")
+    return new
+
+
+@pytest.mark.parametrize("parts", [None, 5])
+def test_hourly_stream_emits_the_closed_windows(spark, data_dir, parts):
     folder = f"{data_dir}/odd"
+    source = folder if parts is None else _as_folder(spark, folder, parts)
     root = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
-    start_hourly_stream(Q._payload_stream(spark, folder), root + "/out", root + "/ckpt").awaitTermination()
+    start_hourly_stream(Q._payload_stream(spark, source), root + "/out", root + "/ckpt").awaitTermination()
     payloads = read_table(spark, folder, "payloads")
-    got = final_hourly_counts(spark, root + "/out", payloads)
     want = hourly_counts(fetch_facts(on_time(payloads.dropDuplicates(["payload_id"]))))
-    assert rows_key(got.collect()) == rows_key(want.collect())
+    watermark = on_time(payloads).agg(F.max("fetched_at") - F.expr(f"INTERVAL {config.LATE_AFTER_HOURS} HOURS")).first()[0]
+    closed = want.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
+    emitted = spark.read.parquet(root + "/out").select(*want.columns)
+    assert rows_key(emitted.collect()) == rows_key(closed.collect()) and closed.count() > 0
+    assert rows_key(final_hourly_counts(spark, root + "/out", payloads).collect()) == rows_key(want.collect())
+
+
+def test_stream_collects_the_same_from_part_files(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    store = _store(spark, folder)
+    stream = Q._payload_stream(spark, _as_folder(spark, folder, 5))
+    start_collect_stream(spark, stream, store, _rules(spark, folder), read_table(spark, folder, "posting_pages"), store.path("_checkpoint")).awaitTermination()
+    new = store.read("jobs").join(read_table(spark, folder, "jobs").select("id"), "id", "left_anti")
+    key = ["company_id", "platform_job_id"]
+    assert rows_key(new.select(*key).collect()) == rows_key(Q.insert_new_jobs(spark, folder).select(*key).collect())
+
+
+def test_new_jobs_belong_to_their_own_company(spark):
+    """Enough made-up companies for several partitions; each posting names its company in its id."""
+    n = 30_000
+    payloads = spark.range(n, numPartitions=7).select(
+        F.col("id").alias("payload_id"), F.lit("Ashby").alias("platform"), F.concat(F.lit("co-"), "id").alias("company_code"), F.lit(200).alias("status"),
+        F.lit(dt.datetime(2026, 3, 2)).alias("fetched_at"), F.lit(dt.datetime(2026, 3, 2)).alias("landed_at"),
+        F.concat(F.lit('{"jobs":[{"id":"co-'), "id", F.lit('","title":"Software Engineer","title":"Backend Engineer","location":"Remote - US","jobUrl":"u"}]}')).alias("body"),
+    )
+    companies = spark.createDataFrame([], COMPANIES_SCHEMA)
+    jobs = spark.createDataFrame([], JOBS_SCHEMA)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), {"companies": companies, "jobs": jobs})
+    places = spark.createDataFrame([("us", "US")], "place string, country_code string")
+    verdicts = spark.createDataFrame([], "location string, country_code string, decided_at timestamp")
+    run_collection(spark, store, payloads, LocationRules(verdicts, places, "US"), None, "r1")
+    found = store.read("jobs").join(store.read("companies").select(F.col("id").alias("company_id"), "name"), "company_id")
+    assert found.where("platform_job_id = name and title = 'Backend Engineer'").count() == n == store.read("jobs").count()
+    assert store.read("jobs").select("id").distinct().count() == n
 
 
 def test_company_catalog_roundtrip_is_exact(spark):
