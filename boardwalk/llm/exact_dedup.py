@@ -68,6 +68,7 @@ def exact_duplicates(docs: DataFrame, carry: list[str] | None = None, bits_per_r
         .groupBy("block")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
     )
+    repeated = stored(repeated, "repeated_bits")  # the rows are tested twice below
     tested = rows.withColumn("block", block).join(F.broadcast(repeated), "block", "left")
     maybe = F.coalesce(_is_set(F.col("bits"), one) & _is_set(F.col("bits"), two), F.lit(False))
 
