@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardwalk.llm.common import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Suffixes of two labels under which names are registered.
@@ -83,6 +85,7 @@ def host_reputation(outcomes: DataFrame, certainty: float = 1.645) -> DataFrame:
     """
     host = host_of(F.col("url"))
     hosts = outcomes.where("bad is not null").groupBy(host.alias("host")).agg(F.count("bad").alias("n_host"), F.sum("bad").alias("b_host"))
+    hosts = stored(hosts, "host_outcomes")  # one row per host, read at every level
     hosts = hosts.withColumn("suffix", suffix_of(F.col("host"))).withColumn("domain", domain_of(F.col("host"), F.col("suffix")))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n_host").alias("n_domain"), F.sum("b_host").alias("b_domain"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n_domain").alias("n_suffix"), F.sum("b_domain").alias("b_suffix"))
