@@ -23,6 +23,7 @@ from .operators import discovery as disc
 from .operators import maintenance as maint
 from .operators import reports as rep
 from .operators import locations as loc
+from .operators import staged
 from .plans.collection import run_collection as _run_collection
 from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery
 from .plans.full import run_full as _run_full
@@ -504,6 +505,16 @@ def run_counts(spark, sf_dir):
     return added.crossJoin(keyword_jobs).crossJoin(updated)
 
 
+def duplicate_postings_across_boards(spark, sf_dir):
+    """Postings that other companies or platforms carry too, a sign of agencies and re-posts."""
+    return staged.duplicate_postings_across_boards(_t(spark, sf_dir, "staged_postings"))
+
+
+def extract_pay_ranges(spark, sf_dir):
+    """The yearly pay range that each staged posting's description states."""
+    return staged.extract_pay_ranges(_t(spark, sf_dir, "staged_postings"))
+
+
 # ---------------------------------------------------------------- staged outputs
 def raw_json_sink(spark, sf_dir):
     rules = _rules(spark, sf_dir)
