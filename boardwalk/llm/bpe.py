@@ -48,14 +48,13 @@ class TreeEncoder:
 
     def words(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each word."""
-        new = list({w for w in words if w not in self.known})
+        new = list({w for w in words if len(w) <= self.leaf and w not in self.known})
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(set(words))
-        short = [w for w in new if len(w) <= self.leaf]
-        found = self.whole.encode_batch([w.decode() for w in short], add_special_tokens=False)
-        self.known.update(zip(short, (e.ids for e in found), strict=True))
-        self.known.update((w, self.long(w.decode())) for w in new if len(w) > self.leaf)
-        return [self.known[w] for w in words]
+            self.known, new = {}, list({w for w in words if len(w) <= self.leaf})
+        found = self.whole.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        self.known.update(zip(new, (e.ids for e in found), strict=True))
+        long = {w: self.long(w.decode()) for w in set(words) if len(w) > self.leaf}  # not remembered: these have no size limit
+        return [long[w] if w in long else self.known[w] for w in words]
 
     def long(self, text: str) -> list[int]:
         """The ids of a text of any length without white space."""
