@@ -39,6 +39,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def splittable(groups: DataFrame) -> DataFrame:
+    """The same rows, for a join of aggregated ``groups`` back to the rows they came from.
+
+    Spark splits a hot key only where both sides of a join are shuffled for
+    it. An aggregate on the join key needs no further shuffle, so a hot key
+    would stay in one task. ``coalesce`` to the usual number of partitions moves
+    nothing, but makes Spark forget how the groups are partitioned.
+    """
+    return groups.coalesce(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ordered_id(doc_id: str = "doc_id") -> Column:
     """doc_id as a long, with null last."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))

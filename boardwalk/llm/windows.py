@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwalk.llm.common import NO_ID, keyed_text, small_batches, stored, text_bytes
+from boardwalk.llm.common import NO_ID, keyed_text, small_batches, splittable, stored, text_bytes
 
 BLOCK = 1 << 18
 SPACE = np.zeros(256, bool)
@@ -177,12 +177,12 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
         )
         .where(again)
     )
-    shared = stored(found.join(counted, "gram"), "shared_spans")  # read several times below
+    shared = stored(found.join(splittable(counted), "gram"), "shared_spans")  # read several times below
     same = F.col("least") == F.col("most")
     unlike = shared.where(~same)
     place = F.xxhash64("id", "tag", "lo")
     contents = unlike.groupBy("gram", "span").agg(F.count(F.lit(1)).alias("equal"), F.min("id").alias("first_of"), F.min(place).alias("pick"))
-    unlike = unlike.join(contents, ["gram", "span"])
+    unlike = unlike.join(splittable(contents), ["gram", "span"])
     whole = shared.where(same & (F.col("id") > F.col("first_id")) if earlier else same).select("id", "tag", "lo", "n")
     whole = whole.unionByName(unlike.where("id > first_of" if earlier else "equal > 1").select("id", "tag", "lo", "n"))
     whole = whole.select("id", "tag", "lo", (F.col("lo") + F.col("n") - 1 + window).cast("int").alias("hi"))
@@ -259,9 +259,9 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
 
     near = slices.where(~F.col("wide")).repartition("gram").sortWithinPartitions("gram").mapInArrow(within_groups, COVERED)
     single = slices.where("wide").mapInArrow(to_windows, WINDOWS)
-    twice = single.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("starts"), F.min("id").alias("first_id"))
+    twice = single.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("starts"), F.min("id").alias("first_id")).where("starts > 1")
     far = (
-        single.join(twice, ["gram", "window"])
+        single.join(splittable(twice), ["gram", "window"])
         .where(F.col("id") > F.col("first_id") if earlier else F.col("starts") > 1)
         .select("id", "tag", "lo", (F.col("lo") + window).cast("int").alias("hi"))
     )
