@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwalk.llm.common import keyed_rows, keyed_text, small_batches, stored, text_bytes
+from boardwalk.llm.common import keyed_rows, keyed_text, small_batches, splittable, stored, text_bytes
 
 FAN_OUT = 16
 PAIRS = 4096  # of nodes opened at a time
@@ -191,7 +191,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     def pointed(pairs: DataFrame, larger: bool) -> DataFrame:
         least = pairs.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        near = pairs.join(least, "a")
+        near = pairs.join(splittable(least), "a")
         if larger:
             return near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         return near.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
