@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwalk.llm.common import ordered_id, stored
+from boardwalk.llm.common import ordered_id, splittable, stored
 
 # Bits in one of Spark's bitmaps; each is a block of the filter.
 BLOCK_BITS = 32_768
@@ -76,7 +76,7 @@ def exact_duplicates(docs: DataFrame, carry: list[str] | None = None, bits_per_r
     possible = stored(tested.where(maybe).drop("block", "bits").withColumn("row", F.monotonically_increasing_id()), "exact_dedup")
     first = F.min(F.struct((-F.col("chars")).alias("order"), "id", "row", "doc_id"))
     groups = possible.groupBy("text_sha256").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-    grouped = possible.join(groups, "text_sha256").select(
+    grouped = possible.join(splittable(groups), "text_sha256").select(
         "doc",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
