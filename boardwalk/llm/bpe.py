@@ -31,7 +31,7 @@ class TreeEncoder:
     must drop white space, and its model be BPE with a word-end suffix or none.
     """
 
-    def __init__(self, definition: str, leaf: int = 4096, limit: int = 300_000):
+    def __init__(self, definition: str, leaf: int = 4096, limit: int = 60_000):
         from tokenizers import Tokenizer
 
         parts = json.loads(definition)
@@ -51,8 +51,10 @@ class TreeEncoder:
         new = list({w for w in words if len(w) <= self.leaf and w not in self.known})
         if len(self.known) + len(new) > self.limit:
             self.known, new = {}, list({w for w in words if len(w) <= self.leaf})
-        found = self.whole.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in found), strict=True))
+        for i in range(0, len(new), 5_000):  # the library's results are far larger than the ids
+            part = new[i : i + 5_000]
+            found = self.whole.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update(zip(part, (e.ids for e in found), strict=True))
         long = {w: self.long(w.decode()) for w in set(words) if len(w) > self.leaf}  # not remembered: these have no size limit
         return [long[w] if w in long else self.known[w] for w in words]
 
@@ -107,7 +109,7 @@ def encoded(docs: DataFrame, tokenizer_path: str, leaf: int = 4096) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(definition, leaf)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1_000_000):
             data, at = text_bytes(batch.column("text"))
             raw, at = data.tobytes(), at.tolist()
             words = [raw[i:j].split() for i, j in zip(at[:-1], at[1:], strict=True)]
