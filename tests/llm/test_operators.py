@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from boardwalk.llm.bpe import TreeEncoder, decoded, encoded
+from boardwalk.llm.bpe import TreeEncoder, decoded, encoded, packed
 from boardwalk.llm.common import NO_ID
 from boardwalk.llm.exact_dedup import exact_duplicates
 from boardwalk.llm.fertility import judged, kept_by_rules, quality_rules, text_figures
@@ -261,7 +261,7 @@ def test_tree_equals_whole_encoding(vocabulary):
     for _ in range(600):
         letters = draw.choice(["abcdefgh", "theinratoing", "é日本語a1'", "a", "ß#$%'sT", "<|endoftext|>x"])
         text = "".join(draw.choice(letters) for _ in range(draw.randint(7, 150))) + draw.choice(["", "<|endoftext|>z"])
-        assert encoder.words([text.encode()])[0] == encoder.whole.encode(text, add_special_tokens=False).ids
+        assert encoder.rows([[text.encode()]])[0] == packed(encoder.whole.encode(text, add_special_tokens=False).ids)
 
 
 def test_url_rules_and_reputation(spark):
@@ -288,3 +288,11 @@ def test_license_notices(spark, none):
     found = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line, r.family) for r in found} == {(0, 1, "apache"), (1, 0, "unknown"), (2, 0, "mit")}
     assert license_notices(none).count() == 0
+
+
+def test_words_with_unusual_spaces_equal_whole_encoding(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = TreeEncoder(file.read(), limit=3)
+    texts = ["a b c　   d", " ", "", "x\u0085y\u001cz 's", "Été ́a Iİ ΣΣ", "a<|endoftext|>b <|startoftext|>", "a b c d a b"]
+    for _ in range(2):  # the second time some words are remembered
+        assert encoder.rows([t.encode().split() for t in texts]) == [packed(encoder.whole.encode(t, add_special_tokens=False).ids) for t in texts]
