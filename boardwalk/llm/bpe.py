@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import islice
 from typing import TYPE_CHECKING
@@ -30,8 +30,11 @@ from boardwalk.llm.common import small_batches, text_bytes
 if TYPE_CHECKING:
     from tokenizers import models
 
+# Words of more characters are not remembered, so that memory stays bounded.
+LONG = 100
 
-def packed(ids: Iterable[int]) -> bytes:
+
+def packed(ids: list[int]) -> bytes:
     """Token ids as 32-bit numbers. Bytes take far less memory than lists and join fast."""
     return array("i", ids).tobytes()
 
@@ -41,7 +44,7 @@ class TreeEncoder:
 
     ``definition`` is the text of the tokenizer's JSON file. Its normalizer must
     keep single spaces, its pre-tokenizer drop them, and its model be BPE with a
-    word-end suffix or none. The first ``limit`` words are remembered.
+    word-end suffix or none. Up to ``limit`` words are remembered.
     """
 
     def __init__(self, definition: str, leaf: int = 4096, limit: int = 300_000):
@@ -55,6 +58,7 @@ class TreeEncoder:
         self.odd = re.compile("|".join([r"\s", *map(re.escape, self.special)]))
         self.leaf, self.limit = leaf, limit
         self.known: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}  # what the pre-tokenizer makes of words
 
     @cached_property
     def inner(self) -> models.Model:
@@ -72,27 +76,30 @@ class TreeEncoder:
             plain = []
             for w in new[i : i + 500]:
                 text = w.decode()
-                if len(text) > self.leaf or self.odd.search(text):
+                if len(text) > min(self.leaf, LONG) or self.odd.search(text):
                     found[w] = packed(self.long(text))
                 else:
                     plain.append((w, text))
             found.update(zip((w for w, _ in plain), self.short([text for _, text in plain]), strict=True))
         out = [b"".join([self.known[w] if w in self.known else found[w] for w in row]) for row in rows]
         room = self.limit - len(self.known)
-        self.known.update(islice(((w, ids) for w, ids in found.items() if len(w) < 100), room))
+        self.known.update(islice(((w, ids) for w, ids in found.items() if len(w) <= LONG), room))
         return out
 
     def short(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word. The library splits them in one text, as a call to it costs more than a word."""
         text = self.normal(" ".join(words))
         runs = self.whole.pre_tokenizer.pre_tokenize_str(text)
-        ids = {run: packed(t.id for t in self.model.tokenize(run)) for run in {run for run, _ in runs}}
+        new = {run for run, _ in runs if run not in self.runs}
+        if len(self.runs) + len(new) > self.limit:
+            self.runs, new = {}, {run for run, _ in runs}
+        self.runs.update((run, packed([t.id for t in self.model.tokenize(run)])) for run in new)
         out, at, end = [], 0, 0
         for word in text.split(" ") if words else []:
             first, end = at, end + len(word) + 1
             while at < len(runs) and runs[at][1][0] < end:
                 at += 1
-            out.append(b"".join([ids[run] for run, _ in runs[first:at]]))
+            out.append(b"".join([self.runs[run] for run, _ in runs[first:at]]))
         return out
 
     def normal(self, text: str) -> str:
