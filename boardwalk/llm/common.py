@@ -56,9 +56,8 @@ def ordered_id(doc_id: str = "doc_id") -> Column:
 
 
 def text_tag(text: Column) -> Column:
-    """A 31-bit hash of the text; null counts as empty."""
-    tag = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(2**31)).cast("int")
-    return F.coalesce(tag, F.lit(0))  # never null, so that no join adds a filter and scans can be shared
+    """A 64-bit hash of the text; null counts as empty. It is never null, so no join adds a filter and scans can be shared."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def keyed_text(docs: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def text_figures(docs: DataFrame, model: bytes) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     own = docs.select(ordered_id().alias("id"), text_tag(F.col("text")).alias("tag"), F.col("lang").cast("string").alias("lang"), text.alias("text"))
-    return own.mapInArrow(read, "id long, tag int, lang string, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in FIGURES]))
+    return own.mapInArrow(read, "id long, tag long, lang string, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in FIGURES]))
 
 
 def base_failed(min_words: int = 50, most_repeated: int = 50) -> Column:

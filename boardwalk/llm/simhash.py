@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             found = np.array([fingerprint(raw[i:j], shingle) for i, j in zip(at[:-1], at[1:], strict=True)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tag"), pa.array(found.view(np.int64))], names=["id", "tag", "fingerprint"])
 
-    return keyed_text(docs).mapInArrow(read, "id long, tag int, fingerprint long")
+    return keyed_text(docs).mapInArrow(read, "id long, tag long, fingerprint long")
 
 
 def blocks(bits: int, distance: int, depth: int = 1) -> list[int]:

@@ -34,10 +34,10 @@ BLOCK = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-SPANS = "id long, tag int, lo int, n int, gram long, span long"
-SLICES = "id long, tag int, lo int, gram long, wide boolean, piece binary"
-COVERED = "id long, tag int, lo int, hi int"
-WINDOWS = "id long, tag int, lo int, gram long, window long"
+SPANS = "id long, tag long, lo int, n int, gram long, span long"
+SLICES = "id long, tag long, lo int, gram long, wide boolean, piece binary"
+COVERED = "id long, tag long, lo int, hi int"
+WINDOWS = "id long, tag long, lo int, gram long, window long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

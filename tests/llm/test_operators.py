@@ -110,6 +110,16 @@ def test_repeated_passages(docs, none, rows, group_limit):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_rows_without_id_keep_their_own_cuts(spark):
+    passage, clean = (" ".join(f"{word}{i}" for i in range(n)) for word, n in (("shared", 70), ("clean", 90)))
+    texts = [(1, passage), (None, f"{passage} 83770"), (None, f"{clean} 19929")]  # the numbers make the last 31 bits of both hashes equal
+    assert len({xxhash.xxh64_intdigest(t.encode(), 42) % 2**31 for _, t in texts[1:]}) == 1
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for found in (remove_repeated_strings(docs), remove_repeated_passages(docs)):
+        kept = [bytes(r.kept).decode() for r in found.where("doc_id is null").collect()]
+        assert texts[2][1] in kept and texts[1][1] not in kept
+
+
 def _simhash(text):
     lower = "".join(c.lower() if c.isascii() else c for c in text or "")
     words = re.findall(f"[^{SPACE}]+", lower)
