@@ -1,6 +1,7 @@
 """Find licence notices in texts and name their family.
 
-Only paragraphs that hold a licence word are looked at. A logistic regression on
+Only lines that hold a licence word are looked at, each alone and together with the
+lines around it, as notices are often wrapped. A logistic regression on
 single words and word pairs, trained on known notices and on ordinary sentences
 about licences and rights, names the family or "unknown". The limit for naming
 one is set so that ordinary sentences stay unknown. The prediction then has to
@@ -83,6 +84,13 @@ ORDINARY = (
 )
 LICENCE_WORD = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc[ -]by\b|\bl?gpl\b"
 
+EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+# How far the lines around a line are looked at: twice the longest notice, in characters, and as many lines as that has when wrapped very narrowly.
+REACH = 2 * max(len(notice) for notices in NOTICES.values() for notice in notices)
+NEAR = 20
+# A line belongs to a notice around it if the overlap is larger by this much with the line than without.
+LEAST_PART = 0.05
+
 
 def terms(text: Column) -> Column:
     """The distinct words and word pairs of a text, in lower case."""
@@ -126,27 +134,63 @@ def _predicted(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return found.select(*rows.columns, family.alias("family"), best.alias("probability"))
 
 
+def _licence_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``notice`` of every line with a licence word, and the text ``before`` and ``after`` it.
+
+    These reach to the next line without letters and digits, but no further than ``REACH`` characters or ``NEAR`` lines.
+    """
+
+    def around(i: Column) -> Column:
+        first = F.greatest(i - NEAR, F.lit(0))
+        before = F.array_join(F.slice("lines", first + 1, i - first), "\n")
+        after = F.array_join(F.slice("lines", i + 2, F.lit(NEAR)), "\n")
+        return F.struct(
+            i.alias("line"),
+            F.get("lines", i).alias("notice"),
+            F.regexp_replace(F.concat(F.lit("\n"), F.right(before, F.lit(REACH)), F.lit("\n")), rf"(?s)^.*{EMPTY_LINE}", "").alias("before"),
+            F.regexp_replace(F.concat(F.lit("\n"), F.left(after, F.lit(REACH)), F.lit("\n")), rf"(?s){EMPTY_LINE}.*$", "").alias("after"),
+        )
+
+    lines = docs.where(F.col("text").rlike(LICENCE_WORD)).select("doc_id", F.split("text", "\n").alias("lines"))
+    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(LICENCE_WORD))
+    return lines.select("doc_id", F.inline(F.transform(places, around)))
+
+
 def license_notices(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
-    """The licence notices in ``docs``, one row for each line that is one.
+    """The licence notices in ``docs``, one row for each line with a licence word that is one or part of one.
 
     Returns ``doc_id``, ``line`` (from 0), ``family``, ``probability``,
-    ``overlap`` and ``notice``. ``overlap`` is the largest share of a known
-    notice's terms that the line holds. Lines with a licence word that fit
-    no family, or whose overlap is below ``least_overlap``, have family
-    "unknown". Null and empty texts give no rows.
+    ``overlap`` and ``notice`` (the line). ``overlap`` is the largest share of
+    a known notice's terms that the line holds, alone or with the lines
+    around it. The latter count if they fit a notice better and the line
+    adds to that. Lines with a licence word that fit no family, or whose
+    overlap is below ``least_overlap``, have family "unknown". Null and
+    empty texts give no rows.
     """
     spark = docs.sparkSession
     model = train(spark)
     ordinary = _known(spark).where("family = 'unknown'").select(terms(F.col("notice")).alias("terms"))
     limit = max(0.5, _predicted(ordinary, model).agg(F.max("probability")).first()[0])
-    lines = (
-        docs.where(F.col("text").rlike(LICENCE_WORD))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-        .where(F.col("notice").rlike(LICENCE_WORD))
-        .withColumn("terms", terms(F.col("notice")))
-    )
     notices = _known(spark).groupBy("family").agg(F.collect_list(terms(F.col("notice"))).alias("known"))
-    overlap = F.array_max(F.transform("known", lambda k: F.size(F.array_intersect(k, "terms")) / F.size(k)))
-    found = _predicted(lines, model).join(F.broadcast(notices), "family").withColumn("overlap", overlap)
-    sure = (F.col("probability") > limit) & (F.col("overlap") >= least_overlap)
-    return found.select("doc_id", "line", F.when(sure, F.col("family")).otherwise("unknown").alias("family"), "probability", "overlap", "notice")
+
+    def overlap(held: str) -> Column:
+        return F.array_max(F.transform("known", lambda k: F.size(F.array_intersect(k, F.col(held))) / F.size(k)))
+
+    def joined(text: Column) -> Column:
+        """The terms of several lines; a word can be wrapped at its hyphen."""
+        return terms(F.regexp_replace(text, r"(?<=\p{L}-)\n[^\p{L}\p{N}\n]*", ""))
+
+    def judged(rows: DataFrame, name: str) -> DataFrame:
+        """Replace ``terms`` by a struct ``name``; ``others`` is the overlap that the lines around have without the line."""
+        found = _predicted(rows, model).join(F.broadcast(notices), "family").withColumn("overlap", overlap("terms"))
+        sure = (F.col("probability") > limit) & (F.col("overlap") >= least_overlap)
+        family = F.when(sure, F.col("family")).otherwise("unknown").alias("family")
+        own = F.struct(family, "probability", "overlap", overlap("around").alias("others")).alias(name)
+        return found.select(*(c for c in rows.columns if c != "terms"), own)
+
+    lines = _licence_lines(docs).withColumn("around", F.array_union(joined(F.col("before")), joined(F.col("after"))))
+    found = judged(lines.withColumn("terms", terms(F.col("notice"))), "alone")
+    found = judged(found.withColumn("terms", joined(F.concat("before", "notice", "after"))), "joint")
+    part = (F.col("joint.family") != "unknown") & (F.col("joint.overlap") > F.col("alone.overlap")) & (F.col("joint.overlap") >= F.col("joint.others") + LEAST_PART)
+    best = F.when(part, F.col("joint")).otherwise(F.col("alone")).alias("best")
+    return found.select("doc_id", "line", "notice", best).select("doc_id", "line", "best.family", "best.probability", "best.overlap", "notice")

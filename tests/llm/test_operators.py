@@ -300,6 +300,31 @@ def test_license_notices(spark, none):
     assert license_notices(none).count() == 0
 
 
+WRAPPED = {
+    "mit": """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "bsd": """
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:""",
+    "gpl": """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or""",
+    "cc-by-nc": """
+This work is licensed under a Creative Commons Attribution-
+NonCommercial 4.0 International License.""",
+}
+
+
+def test_wrapped_license_notices(spark):
+    texts = [(family, f"He lost his fishing license in the river.{notice}\n\nThe end") for family, notice in WRAPPED.items()]
+    found = license_notices(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found if r.line == 0} == {(family, "unknown") for family in WRAPPED}
+    assert {(r.doc_id, r.family) for r in found if r.family != "unknown"} == {(family, family) for family in WRAPPED}
+
+
 def test_words_with_unusual_spaces_equal_whole_encoding(vocabulary):
     with open(vocabulary, encoding="utf-8") as file:
         encoder = TreeEncoder(file.read(), limit=3)
