@@ -209,6 +209,16 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, group_limit: int = 20_000) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``root``, a fingerprint that names the component even where ids repeat."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    root = components(links(distinct, distance, group_limit))
+    of = distinct.join(root, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = of.groupBy("root").agg(F.min("least").alias("component"))
+    return prints.join(of.join(smallest, "root").select("fingerprint", "component", "root"), "fingerprint").select("id", "tag", "fingerprint", "component", "root")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, group_limit: int = 20_000) -> DataFrame:
     """The component of every row under links of ``distance`` differing fingerprint bits or fewer.
 
@@ -216,16 +226,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, group_
     smallest id in the component). Texts without words have fingerprint 0 and
     are linked like any other; rows without doc_id come last.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    root = components(links(distinct, distance, group_limit))
-    of = distinct.join(root, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = of.groupBy("root").agg(F.min("least").alias("component"))
-    return prints.join(of.join(smallest, "root").select("fingerprint", "component"), "fingerprint").select("id", "tag", "fingerprint", "component")
+    return _grouped(docs, shingle, distance, group_limit).drop("root")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of each component: the one with the smallest doc_id, all columns unchanged."""
-    found = near_duplicates(docs, shingle, distance)
-    stays = found.groupBy("component").agg(F.min(F.struct("id", "tag")).alias("own")).select("own.*")
-    return keyed_rows(docs).join(stays, ["id", "tag"], "left_semi").select("doc.*")
+    """One row of each component: the one with the smallest doc_id, all columns unchanged.
+
+    Of rows that are equal in doc_id and text, any one stays.
+    """
+    rows = _grouped(docs, shingle, distance).groupBy("root", "id", "tag").agg(F.count(F.lit(1)).alias("rows"))
+    stays = stored(rows.groupBy("root").agg(F.min(F.struct("id", "tag", "rows")).alias("own")).select("own.*"), "kept_rows")
+    single = keyed_rows(docs).join(stays.where("rows = 1"), ["id", "tag"], "left_semi").select("doc")
+    repeated = splittable(keyed_rows(docs).join(stays.where("rows > 1"), ["id", "tag"], "left_semi"))  # so that each task first reduces its own
+    return single.unionByName(repeated.groupBy("id", "tag").agg(F.first("doc").alias("doc")).select("doc")).select("doc.*")

@@ -148,6 +148,13 @@ def test_near_duplicates_keep_whole_rows(docs):
     assert kept.exceptAll(docs).count() == 0
 
 
+def test_near_duplicates_keep_one_row_of_each_component(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("river", "mill", "stone")]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, texts[0]), (None, texts[1]), (None, texts[2])])
+
+
 def test_gray_index_finds_every_link():
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**64, 60, np.uint64)
