@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.llm.bpe import decoded, encoded
+from boardwalk.llm.collocations import collocations
 from boardwalk.llm.common import NO_ID, documents, tokenizer
 from boardwalk.llm.exact_dedup import exact_duplicates
 from boardwalk.llm.fertility import quality_rules
 from boardwalk.llm.hosts import judged_urls, page_outcomes
+from boardwalk.llm.language import identified_languages
 from boardwalk.llm.licenses import license_notices
 from boardwalk.llm.mixing import mixed
 from boardwalk.llm.quality_model import quality_scores
@@ -96,3 +98,13 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices of all documents, with their family."""
     return license_notices(documents(spark, sf_dir))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most notably."""
+    return collocations(documents(spark, sf_dir), least=100, most=2000)
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document by its text alone."""
+    return identified_languages(documents(spark, sf_dir))
