@@ -6,11 +6,11 @@ padded with '' where its piece of text ends. Only these longest windows are
 counted. Each shorter phrase is a prefix of them, so one ROLLUP over the words of
 the window sums the counts of all phrases.
 
-A phrase is only as frequent as its rarest pair of neighbours. A first pass
-therefore counts word pairs in a table of fixed size, by hash. A pair whose place
-in the table stays below the wanted frequency is rare for certain, and windows are
-padded from there on. With more pairs than the table can tell apart,
-fewer windows are shortened; the counts of frequent phrases are exact in any case.
+A phrase is only as frequent as its rarest word and its rarest pair of neighbours.
+A first pass therefore counts words and pairs in a table of fixed size, by hash.
+What stays below the wanted frequency there is rare for certain, and windows are
+padded from there on. With more words than the table can tell apart, fewer
+windows are shortened; the counts of frequent phrases are exact in any case.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ class Words:
         return cls(text, codes, row, rolling(codes, 2) if len(codes) > 1 else codes[:0], joined)
 
 
-def frequent_pairs(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
-    """For each of ``2**bits`` hash values, whether word pairs of ``least`` occurrences in all may have it.
+def frequent_hashes(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
+    """For each of ``2**bits`` hash values, whether the words and word pairs that have it occur ``least`` times in all.
 
     Each task counts up to ``least`` in a table of its own. The tables are summed by parts.
     """
@@ -77,7 +77,7 @@ def frequent_pairs(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
         table = np.zeros(1 << bits, kind)
         for batch in small_batches(batches, "text"):
             words = Words.of(batch.column("text"))
-            value, times = np.unique(words.pair[words.joined] >> np.uint64(64 - bits), return_counts=True)
+            value, times = np.unique(np.concatenate([words.codes, words.pair[words.joined]]) >> np.uint64(64 - bits), return_counts=True)
             table[value] = np.minimum(table[value] + times, least)
         for part, own in enumerate(table.reshape(-1, size)):
             if own.any():
@@ -102,21 +102,25 @@ def frequent_pairs(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
 def longest_windows(texts: DataFrame, flags: np.ndarray, bits: int = 24) -> DataFrame:
     """``lang``, ``WORDS`` and ``n``: how often each padded window begins at a word; rows can repeat."""
 
+    def frequent(codes: np.ndarray) -> np.ndarray:
+        value = codes >> np.uint64(64 - bits)
+        return (flags[value >> np.uint64(3)] >> (np.uint64(7) - (value & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = Words.of(batch.column("text"))
             if not len(words.codes):
                 continue
             langs = batch.column("lang").dictionary_encode()
-            value = words.pair >> np.uint64(64 - bits)
-            follows = np.append(words.joined & (flags[value >> np.uint64(3)] >> (np.uint64(7) - (value & np.uint64(7))).astype(np.uint8) & 1).astype(bool), False)
             at, none = np.arange(len(words.codes)), len(words.codes)
-            places, alive = [at], np.ones(none, bool)
-            key = words.codes + langs.indices.to_numpy()[words.row].astype(np.uint64)
-            for k in range(1, LONGEST):
-                alive = alive & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
+            alive, follows = frequent(words.codes), np.append(words.joined & frequent(words.pair), False)
+            codes, places = np.append(words.codes, np.uint64(0)), []
+            key = langs.indices.to_numpy()[words.row].astype(np.uint64)
+            for k in range(LONGEST):
+                if k:
+                    alive = alive & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
                 places.append(np.where(alive, at + k, none))
-                key = key * np.uint64(0x9E3779B97F4A7C15) + np.append(words.codes, np.uint64(0))[places[-1]]
+                key = key * np.uint64(0x9E3779B97F4A7C15) + codes[places[-1]]
                 key ^= key >> np.uint64(31)
             _, one, times = np.unique(key, return_index=True, return_counts=True)
             lang = batch.column("lang").take(pa.array(words.row[one]))
@@ -132,7 +136,7 @@ def phrase_counts(docs: DataFrame, least: int, bits: int = 24) -> DataFrame:
     empty, null languages as 'und'.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    windows = longest_windows(texts, frequent_pairs(texts, least, bits), bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    windows = longest_windows(texts, frequent_hashes(texts, least, bits), bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"))
     last = F.coalesce(*reversed(WORDS))
     whole = sums.where(F.col("lang").isNotNull() & ((F.col("f") >= least) & (last != "") | last.isNull()))
