@@ -6,11 +6,12 @@ padded with '' where its piece of text ends. Only these longest windows are
 counted. Each shorter phrase is a prefix of them, so one ROLLUP over the words of
 the window sums the counts of all phrases.
 
-A phrase is only as frequent as its rarest word and its rarest pair of neighbours.
-A first pass therefore counts words and pairs in a table of fixed size, by hash.
-What stays below the wanted frequency there is rare for certain, and windows are
-padded from there on. With more words than the table can tell apart, fewer
-windows are shortened; the counts of frequent phrases are exact in any case.
+A phrase is at most as frequent as every phrase inside it. Two passes therefore
+count phrases in a table of fixed size, by hash: first words and pairs, then longer
+phrases made of frequent pairs. What stays below the wanted frequency there is rare
+for certain, and windows are padded from there on, so few different ones are left. With
+more phrases than a table can tell apart, fewer windows are shortened; the
+counts of frequent phrases are exact in any case.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwalk.llm.common import small_batches, stored, text_bytes
-from boardwalk.llm.windows import SPACE, rolling, word_codes, words_of
+from boardwalk.llm.windows import SPACE, word_codes, words_of
 
 LONGEST = 5
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 CHUNK = 1 << 16
+# Which table counts the phrases of each length.
+TABLE = {1: 0, 2: 0, 3: 1, 4: 1, 5: 1}
 
 
 def _folded() -> np.ndarray:
@@ -49,7 +52,6 @@ class Words:
     text: pa.StringArray  # and '' as one more entry
     codes: np.ndarray
     row: np.ndarray
-    pair: np.ndarray  # a hash of each word and the next
     joined: np.ndarray  # whether the next word lies in the same piece
 
     @classmethod
@@ -57,27 +59,44 @@ class Words:
         data, starts = text_bytes(column)
         data = FOLDED[data]
         first, end, begin = words_of(data, starts)
-        codes = word_codes(data, first)
         row = np.repeat(np.arange(len(column)), np.diff(begin))
         piece = np.cumsum(data == 10)[first]
-        joined = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
+        joined = np.append((row[1:] == row[:-1]) & (piece[1:] == piece[:-1]), False)[: len(row)]
         at = np.concatenate([[0], np.cumsum(end - first), [np.sum(end - first)]]).astype(np.int32)
         text = pa.StringArray.from_buffers(len(first) + 1, pa.py_buffer(at), pa.py_buffer(data[~SPACE[data]]))
-        return cls(text, codes, row, rolling(codes, 2) if len(codes) > 1 else codes[:0], joined)
+        return cls(text, word_codes(data, first), row, joined)
 
+    def phrases(self, tables: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, two words and so on: the hash of the phrase at each word, and whether it may be frequent."""
 
-def frequent_hashes(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
-    """For each of ``2**bits`` hash values, whether the words and word pairs that have it occur ``least`` times in all.
+        def later(values: np.ndarray, steps: int) -> np.ndarray:
+            return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
 
-    Each task counts up to ``least`` in a table of its own. The tables are summed by parts.
+        hashes, alive = self.codes, np.ones(len(self.codes), bool)
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + later(self.codes, size - 1)
+                hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+                alive = alive & later(alive, 1) & self.joined
+            if TABLE[size] < len(tables):
+                value = hashes >> np.uint64(64 - bits)
+                alive = alive & (tables[TABLE[size]][value >> np.uint64(3)] >> (7 - (value & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            yield hashes, alive
+
+
+def frequent_hashes(texts: DataFrame, least: int, tables: list[np.ndarray], bits: int) -> np.ndarray:
+    """The next of ``tables``: a bit for each of ``2**bits`` hash values, set if the phrases that have it occur ``least`` times in all.
+
+    Each task counts up to ``least`` in a table of its own. These are summed by parts.
     """
     kind, size = np.min_scalar_type(least), min(CHUNK, 1 << bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << bits, kind)
         for batch in small_batches(batches, "text"):
-            words = Words.of(batch.column("text"))
-            value, times = np.unique(np.concatenate([words.codes, words.pair[words.joined]]) >> np.uint64(64 - bits), return_counts=True)
+            phrases = enumerate(Words.of(batch.column("text")).phrases(tables, bits), 1)
+            found = [hashes[alive] for length, (hashes, alive) in phrases if TABLE[length] == len(tables)]
+            value, times = np.unique(np.concatenate(found) >> np.uint64(64 - bits), return_counts=True)
             table[value] = np.minimum(table[value] + times, least)
         for part, own in enumerate(table.reshape(-1, size)):
             if own.any():
@@ -93,36 +112,27 @@ def frequent_hashes(texts: DataFrame, least: int, bits: int = 24) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int32()), pa.array([b for _, b in found], pa.binary())], names=["part", "flags"])
 
     flags = np.zeros((1 << bits) // 8, np.uint8).reshape(-1, size // 8)
-    tables = texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
-    for part, own in tables.mapInArrow(add, "part int, flags binary").collect():  # 2**bits bits in all
+    counted = texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
+    for part, own in counted.mapInArrow(add, "part int, flags binary").collect():  # 2**bits bits in all
         flags[part] = np.frombuffer(own, np.uint8)
     return flags.reshape(-1)
 
 
-def longest_windows(texts: DataFrame, flags: np.ndarray, bits: int = 24) -> DataFrame:
+def longest_windows(texts: DataFrame, tables: list[np.ndarray], bits: int) -> DataFrame:
     """``lang``, ``WORDS`` and ``n``: how often each padded window begins at a word; rows can repeat."""
 
-    def frequent(codes: np.ndarray) -> np.ndarray:
-        value = codes >> np.uint64(64 - bits)
-        return (flags[value >> np.uint64(3)] >> (np.uint64(7) - (value & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = Words.of(batch.column("text"))
-            if not len(words.codes):
+            none = len(words.codes)
+            if not none:
                 continue
-            langs = batch.column("lang").dictionary_encode()
-            at, none = np.arange(len(words.codes)), len(words.codes)
-            alive, follows = frequent(words.codes), np.append(words.joined & frequent(words.pair), False)
-            codes, places = np.append(words.codes, np.uint64(0)), []
-            key = langs.indices.to_numpy()[words.row].astype(np.uint64)
-            for k in range(LONGEST):
-                if k:
-                    alive = alive & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
-                places.append(np.where(alive, at + k, none))
-                key = key * np.uint64(0x9E3779B97F4A7C15) + codes[places[-1]]
-                key ^= key >> np.uint64(31)
-            _, one, times = np.unique(key, return_index=True, return_counts=True)
+            key, places = np.zeros(none, np.uint64), []
+            for k, (hashes, alive) in enumerate(words.phrases(tables, bits)):
+                key = np.where(alive, hashes, key)
+                places.append(np.where(alive, np.arange(none) + k, none))
+            langs = batch.column("lang").dictionary_encode().indices.to_numpy()[words.row]
+            _, one, times = np.unique(key + langs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
             lang = batch.column("lang").take(pa.array(words.row[one]))
             yield pa.RecordBatch.from_arrays([lang, *(words.text.take(pa.array(p[one])) for p in places), pa.array(times)], names=["lang", *WORDS, "n"])
 
@@ -136,7 +146,10 @@ def phrase_counts(docs: DataFrame, least: int, bits: int = 24) -> DataFrame:
     empty, null languages as 'und'.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    windows = longest_windows(texts, frequent_hashes(texts, least, bits), bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    tables: list[np.ndarray] = []
+    for _ in set(TABLE.values()):
+        tables.append(frequent_hashes(texts, least, list(tables), bits))
+    windows = longest_windows(texts, tables, bits).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"))
     last = F.coalesce(*reversed(WORDS))
     whole = sums.where(F.col("lang").isNotNull() & ((F.col("f") >= least) & (last != "") | last.isNull()))
