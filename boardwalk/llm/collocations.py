@@ -118,10 +118,32 @@ def frequent_hashes(texts: DataFrame, least: int, tables: list[np.ndarray], bits
     return flags.reshape(-1)
 
 
-def longest_windows(texts: DataFrame, tables: list[np.ndarray], bits: int) -> DataFrame:
-    """``lang``, ``WORDS`` and ``n``: how often each padded window begins at a word; rows can repeat."""
+def summed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The same windows, each once."""
+    names = batches[0].schema.names
+    sums = pa.Table.from_batches(batches).group_by(names[:-1], use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns(["n" if c == "n_sum" else c for c in sums.column_names]).select(names).combine_chunks().to_batches()
+
+
+def longest_windows(texts: DataFrame, tables: list[np.ndarray], bits: int, most: int = 1_000_000) -> DataFrame:
+    """``lang``, ``WORDS`` and ``n``: how often each padded window begins at a word.
+
+    Tasks sum up to ``most`` windows before they pass them on, so rows can repeat.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for found in windows(batches):
+            held.append(found)
+            if sum(b.num_rows for b in held) > most:
+                held = summed(held)
+                if sum(b.num_rows for b in held) > most // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from summed(held)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = Words.of(batch.column("text"))
             none = len(words.codes)
