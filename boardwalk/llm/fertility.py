@@ -32,24 +32,24 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """Token ids of words, each word encoded once and then remembered, up to ``limit`` words."""
+    """Token ids of words, each word encoded once and then remembered, up to ``limit`` words of ``longest`` bytes."""
 
-    def __init__(self, model: bytes, limit: int = 300_000):
+    def __init__(self, model: bytes, limit: int = 300_000, longest: int = 100):
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = self.processor.get_piece_size()
         self.is_byte = np.array([self.processor.is_byte(i) for i in range(self.size)])
         self.known: dict[int, list[int]] = {}
-        self.limit = limit
+        self.limit, self.longest = limit, longest
 
     def of(self, codes: list[int], words: list[bytes]) -> list[list[int]]:
         new = [i for i, code in enumerate(codes) if code not in self.known]
         if len(self.known) + len(new) > self.limit:
             self.known, new = {}, list(range(len(codes)))
-        found = self.processor.encode([words[i].decode() for i in new], num_threads=1)
-        self.known.update(zip((codes[i] for i in new), found, strict=True))
-        return [self.known[code] for code in codes]
+        found = dict(zip(new, self.processor.encode([words[i].decode() for i in new], num_threads=1), strict=True))
+        self.known.update((codes[i], ids) for i, ids in found.items() if len(words[i]) <= self.longest)
+        return [found[i] if i in found else self.known[code] for i, code in enumerate(codes)]
 
 
 def repeated_words(codes: np.ndarray, begin: np.ndarray, window: int = 3) -> np.ndarray:
