@@ -46,6 +46,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
         .withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn.cast("int")))
         .withColumn("cap", F.lit(most) * F.col("source_size"))
         .withColumn("reach", F.col("cap") / F.col("weight"))
+        .withColumn("place", F.row_number().over(by_cap))
     )
     before = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     after = by_cap.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -54,7 +55,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
     level = (total - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     sources = sources.withColumn("level", level)
     # Sources below the water level are cut to their cap; the level is that of the first source it does not reach.
-    water = F.min(F.when(F.col("reach") > F.col("level"), F.struct("reach", "source", "level"))).over(everything)["level"]
+    water = F.min(F.when(F.col("reach") > F.col("level"), F.struct("place", "level"))).over(everything)["level"]
     target = F.least("cap", F.coalesce(water * F.col("weight"), F.col("cap")))
     return sources.select("source", "source_size", target.alias("target"))
 
@@ -84,7 +85,7 @@ def flight(chance: list[float], sizes: list[int], seed: str) -> list[float]:
 def _fly(turn: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def fly(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(["id", "tag"], ignore_index=True)
-        found = flight(own["chance"].tolist(), (own["size"] * own["rows"]).tolist(), f"{turn} {key}")
+        found = flight(own["chance"].tolist(), own["size"].tolist(), f"{turn} {key}")
         return own.assign(chance=[float(round(x)) for x in found] if last else found)
 
     return fly
@@ -109,9 +110,9 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int
 
     Returns ``source``, ``id``, ``tag`` (the hash of the text), ``rows``
     (how many rows are equal in these), ``size`` (words of one row),
-    ``source_size``, ``target`` and ``copies`` (of each row, ``most`` at
-    most). Equal rows are taken alike. Null texts have size 0. The draw
-    depends on the rows alone, so reruns agree.
+    ``source_size``, ``target``, ``copies`` (of each row, ``most`` at
+    most) and ``more`` (how many of the rows come once more than that).
+    Null texts have size 0. The draw depends on the rows alone, so reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select("source", ordered_id().alias("id"), text_tag(F.col("text")).alias("tag"), size.alias("size"))
@@ -119,15 +120,27 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int
     targets = source_targets(rows.select("source", (F.col("size") * F.col("rows")).alias("size")), share, most, weights)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     units = rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select("r.*", "source_size", "target")
-    units = units.withColumn("whole", F.floor(rate + 1e-9)).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
+    units = units.withColumn("whole", F.floor(rate + 1e-9))
+    # Of equal rows, as many come once more as their chances add up to; only what is left over is drawn.
+    extra = F.col("rows") * F.greatest(rate - F.col("whole"), F.lit(0.0))
+    units = units.withColumn("sure", F.floor(extra + 1e-9)).withColumn("chance", F.greatest(extra - F.col("sure"), F.lit(0.0)))
     largest = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    copies = (F.col("whole") + F.col("chance")).cast("int").alias("copies")
-    return drawn(units, largest, group).select("source", "id", "tag", "rows", "size", "source_size", "target", copies)
+    more = (F.col("sure") + F.col("chance")).cast("long").alias("more")
+    return drawn(units, largest, group).select("source", "id", "tag", "rows", "size", "source_size", "target", F.col("whole").cast("int").alias("copies"), more)
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The rows of the mix, all columns unchanged: each document as often as ``mixed`` takes it."""
-    copies = mixed(docs, share, most, weights).where("copies > 0").select(F.col("source").alias("from"), "id", "tag", "copies")
+    found = stored(mixed(docs, share, most, weights), "mix").where("copies > 0 or more > 0")
+    copies = found.select(F.col("source").alias("from"), "id", "tag", "rows", "copies", "more")
     same = F.expr("k.id = c.id and k.tag = c.tag and k.doc.source <=> c.from")
-    taken = keyed_rows(docs).alias("k").join(copies.alias("c"), same)
-    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
+
+    def taken(chosen: DataFrame) -> DataFrame:
+        return keyed_rows(docs).alias("k").join(chosen.alias("c"), same).select("doc", "from", "k.id", "k.tag", "copies", "more")
+
+    rows = taken(copies.where("rows = 1 or more in (0, rows)")).withColumn("copies", F.col("copies") + (F.col("more") > 0).cast("int"))
+    split = copies.where("rows > 1 and more not in (0, rows)")
+    if not split.isEmpty():  # some of the rows that are equal in id, text and source come more often than others
+        place = F.row_number().over(Window.partitionBy("from", "id", "tag").orderBy(F.xxhash64("doc")))
+        rows = rows.unionByName(taken(split).withColumn("copies", F.col("copies") + (place <= F.col("more")).cast("int")))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")

@@ -49,9 +49,10 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and its source's target."""
     units = mixed(documents(spark, sf_dir))
-    rows = units.withColumn("_", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return rows.select(_doc_id().alias("doc_id"), "size", "source_size", "target", taken, "source", "copies")
+    copies = F.array(F.struct("copies", (F.col("rows") - F.col("more")).alias("times")), F.struct((F.col("copies") + 1).alias("copies"), F.col("more").alias("times")))
+    parts = units.withColumn("part", F.explode(copies)).withColumn("_", F.explode(F.array_repeat(F.lit(1), F.col("part.times").cast("int"))))
+    taken = (F.col("size") * F.col("part.copies")).alias("taken")
+    return parts.select(_doc_id().alias("doc_id"), "size", "source_size", "target", taken, "source", "part.copies")
 
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

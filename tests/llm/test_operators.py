@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boardwalk.llm.bpe import TreeEncoder, decoded, encoded, packed
 from boardwalk.llm.common import NO_ID
 from boardwalk.llm.exact_dedup import exact_duplicates
-from boardwalk.llm.fertility import judged, kept_by_rules, quality_rules, text_figures
+from boardwalk.llm.fertility import Pieces, judged, kept_by_rules, quality_rules, text_figures
 from boardwalk.llm.hosts import host_reputation, judged_urls
 from boardwalk.llm.licenses import license_notices
 from boardwalk.llm.mixing import flight, mixed, mixed_documents, source_targets
@@ -184,6 +184,20 @@ def test_source_targets(spark):
     assert found["b"] / found["c"] == pytest.approx(2 / 1) or found["c"] == 1000
 
 
+def test_a_tie_with_the_missing_source(spark):
+    sizes = spark.createDataFrame([("a", 50), (None, 20)], "source string, size long")
+    assert {r.source: r.target for r in source_targets(sizes).collect()} == {"a": pytest.approx(75), None: pytest.approx(30)}
+
+
+def test_repeated_rows_reach_the_target(spark):
+    same = [(1, " ".join(["word"] * 10), "a")] * 5000
+    docs = spark.createDataFrame([*same, *((i, "two words", "b") for i in range(5000))], "doc_id long, text string, source string")
+    for unit in mixed(docs).where("source = 'a'").collect():
+        assert abs(unit.size * (unit.copies * unit.rows + unit.more) - unit.target) <= 10
+    taken = mixed(docs).where("source = 'a'").selectExpr("sum(copies * rows + more)").first()[0]
+    assert mixed_documents(docs).where("source = 'a'").count() == taken
+
+
 def test_flight_keeps_both_totals():
     draw = random.Random(2)
     sizes = [draw.randint(0, 3000) for _ in range(2000)]
@@ -200,7 +214,7 @@ def test_mix(docs, none, rows):
     assert Counter(found) == Counter(mixed(docs.repartition(5), group=7).collect())
     taken = mixed_documents(docs)
     assert taken.columns == docs.columns
-    assert taken.count() == sum(r.copies * r.rows for r in mixed(docs).collect())
+    assert taken.count() == sum(r.copies * r.rows + r.more for r in mixed(docs).collect())
     assert mixed(none).count() == 0 and mixed_documents(none).count() == 0
 
 
@@ -243,6 +257,14 @@ def test_base_counts(docs, none, rows, pieces):
     assert kept_by_rules(docs, pieces).columns == docs.columns
 
 
+def test_long_words_are_not_remembered(pieces):
+    with open(pieces, "rb") as file:
+        known = Pieces(file.read())
+    words = [b"river", b"x" * 5000]
+    first = known.of([1, 2], words)
+    assert list(known.known) == [1] and known.of([2, 1], words[::-1]) == first[::-1]
+
+
 def test_noise_lies_outside_the_band(spark, pieces):
     sentence = "The river runs past the old mill and turns to the north below the bridge number {} where people meet in summer . "
     texts = ["".join(sentence.format(i * 7 + j + 100) for j in range(8)) for i in range(60)] + ["".join(chr(0x1F300 + (i * 37) % 600) + " " for i in range(300))]
