@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# The five supported applicant-tracking platforms, in report order.
-PLATFORMS = ("Ashby", "Greenhouse", "Lever", "Workable", "Rippling")
+from .boards import BOARDS
+
+# The supported applicant-tracking platforms, in report order.
+PLATFORMS = tuple(board.name for board in BOARDS)
 
 # Roles searched for during discovery, in report order.
 SEARCH_ROLES = ("Software Engineer", "AI Engineer", "Machine Learning Engineer", "Backend Engineer")
@@ -24,11 +26,6 @@ WANTED_ROLES = (
 # postings carry no employment-type field (Greenhouse, Rippling).
 NON_FULL_TIME_TITLE_WORDS = ("intern", "contract", "temporary")
 
-# Platform value meaning "full-time" for the platforms that send one.
-FULL_TIME_VALUES = {"Ashby": "FullTime", "Workable": "Full-time"}
-# Lever sends a free-text commitment that must contain this.
-LEVER_FULL_TIME = "Full-time"
-
 DEFAULT_COUNTRY = "US"
 DEFAULT_JOB_TYPE = "FT"
 DEFAULT_MAX_COMPANIES = 100
@@ -37,28 +34,6 @@ DEFAULT_AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Public board hosts: results on https://<platform lower-case>.jobs.example/<slug>.
 BOARD_HOST_TEMPLATE = "https://{platform}.jobs.example"
 
-# API request templates per platform; {c} is the company slug, verbatim.
-REQUEST_TEMPLATES = {
-    "Ashby": "https://api.ashby.example/posting-api/job-board/{c}?includeCompensation=true",
-    "Greenhouse": "https://api.greenhouse.example/v1/boards/{c}/jobs?content=true",
-    "Lever": "https://api.lever.example/v0/postings/{c}",
-    "Workable": "https://api.workable.example/api/accounts/{c}?details=true",
-    "Rippling": "https://api.rippling.example/platform/api/ats/v1/board/{c}/jobs",
-}
-
-# Where each platform keeps the list of postings in a response body:
-# under a top-level "jobs" key, or as the bare top-level array.
-ENVELOPE_JOBS_KEY = ("Ashby", "Greenhouse", "Workable")
-ENVELOPE_BARE_ARRAY = ("Lever", "Rippling")
-
-# JSON paths of the raw posting fields each platform sends.
-ID_PATH = {"Ashby": "$.id", "Greenhouse": "$.id", "Lever": "$.id", "Workable": "$.shortcode", "Rippling": "$.uuid"}
-TITLE_PATH = {"Ashby": "$.title", "Greenhouse": "$.title", "Lever": "$.text", "Workable": "$.title", "Rippling": "$.name"}
-URL_PATH = {"Ashby": "$.jobUrl", "Greenhouse": "$.absolute_url", "Lever": "$.hostedUrl", "Workable": "$.url", "Rippling": "$.url"}
-DATE_PATH = {"Ashby": "$.publishedAt", "Greenhouse": "$.updated_at", "Lever": "$.createdAt", "Workable": "$.published_on"}
-# Platforms whose posting id is required for a posting to be valid.
-ID_REQUIRED = ("Ashby", "Greenhouse", "Lever", "Rippling")
-
 # Keyword extraction settings (YAKE).
 KEYWORD_MAX_NGRAM = 3
 KEYWORD_TOP_N = 20

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..boards import BOARDS
 from ..functions.ids import assign_new_ids
 from ..sources.tables import COMPANIES_SCHEMA, conform
 
@@ -231,9 +232,9 @@ def discovery_digest(report: DataFrame, as_of_date) -> DataFrame:
 def board_requests(companies: DataFrame) -> DataFrame:
     """The fetch manifest: each stored company's API request URL."""
     template = None
-    for platform, url in config.REQUEST_TEMPLATES.items():
-        cond = F.col("platform") == platform
-        template = F.when(cond, F.lit(url)) if template is None else template.when(cond, F.lit(url))
+    for board in BOARDS:
+        cond = F.col("platform") == board.name
+        template = F.when(cond, F.lit(board.request)) if template is None else template.when(cond, F.lit(board.request))
     return companies.where(F.col("platform").isin(*config.PLATFORMS)).select(
         F.col("id").alias("company_id"),
         "platform",

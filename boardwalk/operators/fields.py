@@ -1,13 +1,21 @@
-"""Raw posting fields by platform, as Column expressions over a VARIANT ``p``."""
+"""Raw posting fields by platform, as Column expressions over a VARIANT ``p``.
+
+Each takes the boards to tell apart, by default all of ``boardwalk.boards``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .. import config
+from ..boards import BOARDS, Board
 from ..functions import json as J
 
+Boards = tuple[Board, ...]
+
+
 def P() -> Column:
     """The raw posting (VARIANT)."""
     return F.col("p")
@@ -17,61 +25,54 @@ def PLATFORM() -> Column:
     return F.col("platform")
 
 
-def by_platform(values: dict[str, Column], default: Column | None = None) -> Column:
-    """``CASE platform WHEN … THEN …`` over a mapping of platform to expression."""
+def of_board(boards: Boards, value: Callable[[Board], Column | None], default: Column | None = None) -> Column:
+    """``CASE platform WHEN … THEN …`` over the boards for which ``value`` gives an expression."""
     expr = None
-    for platform, value in values.items():
-        expr = F.when(PLATFORM() == platform, value) if expr is None else expr.when(PLATFORM() == platform, value)
-    if default is not None:
-        expr = expr.otherwise(default)
-    return expr
+    for board in boards:
+        own = value(board)
+        if own is not None:
+            ours = PLATFORM() == board.name
+            expr = F.when(ours, own) if expr is None else expr.when(ours, own)
+    if expr is None:
+        return F.lit(None) if default is None else default
+    return expr if default is None else expr.otherwise(default)
+
+
+def title(boards: Boards = BOARDS) -> Column:
+    return of_board(boards, lambda b: J.get(P(), b.title))
 
 
-def path_text(paths: dict[str, str]) -> Column:
-    return by_platform({k: J.get(P(), v) for k, v in paths.items()})
+def posting_id(boards: Boards = BOARDS) -> Column:
+    """Platform posting id as text; where the platform may leave it out, an absent one is ''."""
+    return of_board(boards, lambda b: J.get(P(), b.id) if b.id_required else J.text_or_default(P(), b.id, ""))
 
 
-def title() -> Column:
-    """The posting's title: ``text`` on Lever, ``name`` on Rippling, ``title`` elsewhere."""
-    return path_text(config.TITLE_PATH)
+def url(boards: Boards = BOARDS) -> Column:
+    return of_board(boards, lambda b: J.get(P(), b.url))
 
 
-def posting_id() -> Column:
-    """Platform posting id as text: Workable's absent shortcode is ''."""
-    return by_platform(
-        {
-            "Ashby": J.get(P(), "$.id"),
-            "Greenhouse": J.get(P(), "$.id"),
-            "Lever": J.get(P(), "$.id"),
-            "Workable": J.text_or_default(P(), "$.shortcode", ""),
-            "Rippling": J.get(P(), "$.uuid"),
-        }
-    )
+def location(boards: Boards = BOARDS) -> Column:
+    """The location a posting shows."""
 
+    def own(b: Board) -> Column:
+        text = J.text_or_default(P(), b.location, "") if b.location_required else J.get(P(), b.location)
+        return text if b.location_in is None else F.when(J.is_object(J.node(P(), b.location_in)), text).otherwise(F.lit(""))
 
-def url() -> Column:
-    return path_text(config.URL_PATH)
+    return of_board(boards, own)
 
 
-def greenhouse_location_name_is_text() -> Column:
-    """Greenhouse ``location`` is an object whose ``name`` is a JSON string."""
-    return F.coalesce(J.kind(J.node(P(), "$.location.name")) == "STRING", F.lit(False)) & J.is_object(
-        J.node(P(), "$.location")
-    )
+def is_text(path: str) -> Column:
+    """The value at ``path`` is a JSON string."""
+    return F.coalesce(J.kind(J.node(P(), path)) == "STRING", F.lit(False))
 
 
-def location_text_a() -> Column:
-    """First location text each platform's location filter resolves (NULL when none)."""
-    return by_platform(
-        {
-            "Ashby": J.get(P(), "$.location"),
-            "Greenhouse": F.when(greenhouse_location_name_is_text(), J.get(P(), "$.location.name")),
-            "Workable": J.get(P(), "$.country"),
-            "Rippling": J.get(P(), "$.workLocation.label"),
-        }
-    )
+def place(number: int, boards: Boards = BOARDS) -> Column:
+    """The first or second text that may name the wanted country (NULL when there is none)."""
 
+    def own(b: Board) -> Column | None:
+        if number >= len(b.places):
+            return None
+        text = J.get(P(), b.places[number])
+        return F.when(is_text(b.places[number]), text) if b.place_optional else text
 
-def location_text_b() -> Column:
-    """Second location text: Ashby's address country."""
-    return F.when(PLATFORM() == "Ashby", J.get(P(), "$.address.postalAddress.addressCountry"))
+    return of_board(boards, own).cast("string")

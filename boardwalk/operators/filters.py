@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..boards import BOARDS, Board
 from ..functions import json as J
 from ..functions.text import contains_any
 from . import fields
@@ -16,92 +17,85 @@ PLATFORM = fields.PLATFORM
 KEYS = ["payload_id", "position", "platform", "company_code"]
 
 
-def title_wanted(roles=config.WANTED_ROLES) -> Column:
+def title_wanted(roles=config.WANTED_ROLES, boards: fields.Boards = BOARDS) -> Column:
     """The lower-cased title contains a wanted role; null titles fail."""
-    t = fields.title()
+    t = fields.title(boards)
     return F.coalesce(contains_any(F.lower(t), roles), F.lit(False))
 
 
-def employment_exact_ok() -> Column:
-    """Ashby/Workable: type absent, null, '' or exactly the platform's full-time value."""
-    value = employment_value()
-    full = fields.by_platform({k: F.lit(v) for k, v in config.FULL_TIME_VALUES.items()})
-    return value.isNull() | (value == "") | (value == full)
+def says_exactly(board: Board) -> bool:
+    """The platform has an employment-type field with fixed values."""
+    return board.employment is not None and not board.employment_is_free_text
 
 
-def employment_value() -> Column:
-    """The employment-type field of Ashby (employmentType) and Workable (employment_type)."""
-    return fields.by_platform({"Ashby": J.get(P(), "$.employmentType"), "Workable": J.get(P(), "$.employment_type")})
+def employment_value(boards: fields.Boards = BOARDS) -> Column:
+    """The employment type as the platform states it."""
+    return fields.of_board(boards, lambda b: J.get(P(), b.employment) if b.employment else None)
 
 
-def lever_commitment() -> Column:
-    return J.get(P(), "$.categories.commitment")
+def full_time_by_title(title: Column, words=config.NON_FULL_TIME_TITLE_WORDS) -> Column:
+    """The title is present and free of intern/contract/temporary."""
+    return title.isNotNull() & ~F.coalesce(contains_any(F.lower(title), words), F.lit(False))
 
 
-def employment_commitment_ok() -> Column:
-    """Lever: commitment absent or null, or containing 'Full-time' (case-sensitive)."""
-    c = lever_commitment()
-    return c.isNull() | c.contains(config.LEVER_FULL_TIME)
+def employment_ok(boards: fields.Boards = BOARDS) -> Column:
+    """Full-time or unstated: by the employment field where the platform has one, else by the title."""
 
+    def own(b: Board) -> Column:
+        if b.employment is None:
+            return full_time_by_title(J.get(P(), b.title))
+        value = J.get(P(), b.employment)
+        if b.employment_is_free_text:
+            return value.isNull() | value.contains(b.full_time)
+        return value.isNull() | (value == "") | (value == b.full_time)
 
-def employment_title_ok(words=config.NON_FULL_TIME_TITLE_WORDS) -> Column:
-    """Greenhouse/Rippling: title present and free of intern/contract/temporary."""
-    t = fields.title()
-    return t.isNotNull() & ~F.coalesce(contains_any(F.lower(t), words), F.lit(False))
+    return fields.of_board(boards, own, F.lit(False))
 
 
-def employment_ok() -> Column:
-    return fields.by_platform(
-        {
-            "Ashby": employment_exact_ok(),
-            "Workable": employment_exact_ok(),
-            "Lever": employment_commitment_ok(),
-            "Greenhouse": employment_title_ok(),
-            "Rippling": employment_title_ok(),
-        },
-        F.lit(False),
-    )
-
-
-def with_location_matches(postings: DataFrame, rules: LocationRules) -> DataFrame:
+def with_location_matches(postings: DataFrame, rules: LocationRules, boards: fields.Boards = BOARDS) -> DataFrame:
     """Add ``_loc_a`` / ``_loc_b``: do the platform's location texts resolve to the country."""
-    df = postings.withColumn("_text_a", fields.location_text_a()).withColumn("_text_b", fields.location_text_b())
+    df = postings.withColumn("_text_a", fields.place(0, boards)).withColumn("_text_b", fields.place(1, boards))
     return rules.with_matches(df, {"_text_a": "_loc_a", "_text_b": "_loc_b"})
 
 
-def location_ok(code: str) -> Column:
+def location_ok(code: str, boards: fields.Boards = BOARDS) -> Column:
     """Per-platform location rule; needs the columns of ``with_location_matches``."""
-    a, b = F.col("_loc_a"), F.col("_loc_b")
-    first_code = J.get(P(), "$.locations[0].countryCode")
-    return fields.by_platform(
-        {
-            "Ashby": a | b,
-            "Greenhouse": F.when(fields.greenhouse_location_name_is_text(), a).otherwise(F.lit(True)),
-            "Lever": F.coalesce(J.get(P(), "$.country") == F.lit(code), F.lit(False)),
-            "Workable": F.coalesce(first_code == F.lit(code), F.lit(False)) | a,
-            "Rippling": a,
-        },
-        F.lit(False),
-    )
+
+    def own(b: Board) -> Column:
+        found = F.lit(False)
+        if b.country:
+            found = F.coalesce(J.get(P(), b.country) == F.lit(code), F.lit(False))
+        for match in ("_loc_a", "_loc_b")[: len(b.places)]:
+            found = found | F.col(match)
+        return F.when(fields.is_text(b.places[0]), found).otherwise(F.lit(True)) if b.place_optional else found
+
+    return fields.of_board(boards, own, F.lit(False))
 
 
 def filter_titles(postings: DataFrame, roles=config.WANTED_ROLES) -> DataFrame:
     return postings.where(title_wanted(roles)).select(*KEYS, fields.title().alias("title"))
 
 
+def _with_employment(postings: DataFrame, boards: fields.Boards) -> DataFrame:
+    return postings.where(PLATFORM().isin(*[b.name for b in boards])).where(employment_ok(boards))
+
+
 def filter_employment_exact(postings: DataFrame) -> DataFrame:
-    df = postings.where(PLATFORM().isin("Ashby", "Workable"))
-    return df.where(employment_exact_ok()).select(*KEYS, employment_value().alias("employment"))
+    """Postings of platforms with an employment-type field: absent, null, '' or exactly the full-time value."""
+    boards = tuple(b for b in BOARDS if says_exactly(b))
+    return _with_employment(postings, boards).select(*KEYS, employment_value(boards).alias("employment"))
 
 
 def filter_employment_commitment(postings: DataFrame) -> DataFrame:
-    df = postings.where(PLATFORM() == "Lever")
-    return df.where(employment_commitment_ok()).select(*KEYS, lever_commitment().alias("commitment"))
+    """Postings of platforms that describe employment freely: absent, null or mentioning full-time (case-sensitive)."""
+    boards = tuple(b for b in BOARDS if b.employment_is_free_text)
+    return _with_employment(postings, boards).select(*KEYS, employment_value(boards).alias("commitment"))
 
 
 def filter_employment_title(postings: DataFrame) -> DataFrame:
-    df = postings.where(PLATFORM().isin("Greenhouse", "Rippling"))
-    return df.where(employment_title_ok()).select(*KEYS, fields.title().alias("title"))
+    """Postings of platforms whose title alone tells what is not full-time."""
+    boards = tuple(b for b in BOARDS if b.employment is None)
+    return _with_employment(postings, boards).select(*KEYS, fields.title(boards).alias("title"))
 
 
 def filter_location(postings: DataFrame, rules: LocationRules, platform: str) -> DataFrame:
@@ -110,14 +104,14 @@ def filter_location(postings: DataFrame, rules: LocationRules, platform: str) ->
     return with_location_matches(df, rules).where(location_ok(rules.code)).select(*KEYS)
 
 
-def filter_postings_full(postings: DataFrame, rules: LocationRules) -> DataFrame:
+def filter_postings_full(postings: DataFrame, rules: LocationRules, boards: fields.Boards = BOARDS) -> DataFrame:
     """Postings passing title, employment and location tests; all input columns kept.
 
     The cheap title and employment tests run first so that only their
     survivors are matched against locations.
     """
-    df = postings.where(PLATFORM().isin(*config.PLATFORMS)).where(title_wanted() & employment_ok())
-    df = with_location_matches(df, rules).where(location_ok(rules.code))
+    df = postings.where(PLATFORM().isin(*[b.name for b in boards])).where(title_wanted(boards=boards) & employment_ok(boards))
+    df = with_location_matches(df, rules, boards).where(location_ok(rules.code, boards))
     return df.drop("_text_a", "_text_b", "_loc_a", "_loc_b")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import config
+from ..boards import BOARDS, Board
 from ..functions import json as J
 from ..functions.dates import parse_posting_date
 from ..functions.text import page_text
@@ -27,71 +27,47 @@ CANONICAL = [
 ]
 
 
-def _full_time_or(path: str, full_value: str) -> Column:
-    value = J.get(P(), path)
-    return F.when(~J.present(P(), path), F.lit("FT")).when(value == full_value, F.lit("FT")).otherwise(value)
+def employment_type(boards: fields.Boards = BOARDS) -> Column:
+    """'FT' for full-time or unstated employment, else the value as sent; null when the platform sends null."""
 
+    def own(b: Board) -> Column | None:
+        if b.employment is None or b.employment_is_free_text:
+            return None
+        value = J.get(P(), b.employment)
+        return F.when(~J.present(P(), b.employment), F.lit("FT")).when(value == b.full_time, F.lit("FT")).otherwise(value)
 
-def _ashby_comp_text() -> Column:
-    shown = F.coalesce(
-        (J.kind(J.node(P(), "$.shouldDisplayCompensationOnJobPostings")) == "BOOLEAN")
-        & J.get(P(), "$.shouldDisplayCompensationOnJobPostings", "boolean"),
-        F.lit(False),
-    )
-    return F.when(shown, J.get(P(), "$.compensation.compensationTierSummary"))
+    return fields.of_board(boards, own, F.lit("FT"))
+
+
+def compensation_text(boards: fields.Boards = BOARDS) -> Column:
+    """The pay summary, where the posting shows one."""
+
+    def own(b: Board) -> Column | None:
+        if b.pay is None:
+            return None
+        shown = (J.kind(J.node(P(), b.pay_shown)) == "BOOLEAN") & J.get(P(), b.pay_shown, "boolean")
+        return F.when(F.coalesce(shown, F.lit(False)), J.get(P(), b.pay))
+
+    return fields.of_board(boards, own).cast("string")
 
 
-def canonical_columns() -> dict[str, Column]:
-    """Canonical fields for every platform except Rippling's description.
+def canonical_columns(boards: fields.Boards = BOARDS) -> dict[str, Column]:
+    """Canonical fields for every platform.
 
-    Rippling's description comes from its rendered page and is attached by
-    ``attach_page_text``; here it is the column ``page_text``.
+    A description that is not part of the posting comes from its rendered page and
+    is attached by ``attach_page_text``; here it is the column ``page_text``.
     """
-    comp_text = fields.by_platform({"Ashby": _ashby_comp_text()})
-    gh_location = F.when(
-        J.is_object(J.node(P(), "$.location")), J.text_or_default(P(), "$.location.name", "")
-    ).otherwise(F.lit(""))
-    lever_location = F.when(
-        J.is_object(J.node(P(), "$.categories")), J.text_or_default(P(), "$.categories.location", "")
-    ).otherwise(F.lit(""))
-    first_loc = J.node(P(), "$.locations[0]")
-    workable_location = F.when(
-        first_loc.isNotNull() & ~F.is_variant_null(first_loc), J.text_or_default(P(), "$.locations[0].location", "")
-    ).otherwise(F.lit(""))
+    pay = compensation_text(boards)
     return {
-        "platform_job_id": fields.posting_id(),
-        "title": fields.title(),
-        "location": fields.by_platform(
-            {
-                "Ashby": J.text_or_default(P(), "$.location", ""),
-                "Greenhouse": gh_location,
-                "Lever": lever_location,
-                "Workable": workable_location,
-                "Rippling": J.get(P(), "$.workLocation.label"),
-            }
-        ),
-        "employment_type": fields.by_platform(
-            {
-                "Ashby": _full_time_or("$.employmentType", config.FULL_TIME_VALUES["Ashby"]),
-                "Workable": _full_time_or("$.employment_type", config.FULL_TIME_VALUES["Workable"]),
-            },
-            F.lit("FT"),
-        ),
-        "description": fields.by_platform(
-            {
-                "Ashby": J.text_or_default(P(), "$.descriptionHtml", ""),
-                "Greenhouse": J.text_or_default(P(), "$.content", ""),
-                "Lever": J.text_or_default(P(), "$.descriptionPlain", ""),
-                "Workable": J.text_or_default(P(), "$.description", ""),
-                "Rippling": F.coalesce(F.col("page_text"), F.lit("")),
-            }
-        ),
-        "published_date": fields.by_platform(
-            {k: parse_posting_date(J.node(P(), v)) for k, v in config.DATE_PATH.items()}
-        ),
-        "compensation": F.coalesce(comp_text.try_cast("int"), F.lit(-1)).cast("int"),
-        "compensation_text": comp_text,
-        "url": fields.url(),
+        "platform_job_id": fields.posting_id(boards),
+        "title": fields.title(boards),
+        "location": fields.location(boards),
+        "employment_type": employment_type(boards),
+        "description": fields.of_board(boards, lambda b: J.text_or_default(P(), b.description, "") if b.description else F.coalesce(F.col("page_text"), F.lit(""))),
+        "published_date": fields.of_board(boards, lambda b: parse_posting_date(J.node(P(), b.date)) if b.date else None).cast("timestamp"),
+        "compensation": F.coalesce(pay.try_cast("int"), F.lit(-1)).cast("int"),
+        "compensation_text": pay,
+        "url": fields.url(boards),
     }
 
 
@@ -105,76 +81,70 @@ def latest_page_text(posting_pages: DataFrame) -> DataFrame:
     )
 
 
-def attach_page_text(rippling_postings: DataFrame, posting_pages: DataFrame) -> DataFrame:
-    """Add ``url`` and ``page_text`` to Rippling postings ('' without a page)."""
-    df = rippling_postings.withColumn("url", J.get(P(), "$.url"))
+def attach_page_text(postings: DataFrame, posting_pages: DataFrame, boards: fields.Boards = BOARDS) -> DataFrame:
+    """Add ``url`` and the ``page_text`` of their rendered page to postings ('' without a page)."""
+    df = postings.withColumn("url", fields.url(boards))
     return df.join(latest_page_text(posting_pages), "url", "left").withColumn(
         "page_text", F.coalesce(F.col("page_text"), F.lit(""))
     )
 
 
-def validation_reason() -> Column:
+def validation_reason(boards: fields.Boards = BOARDS) -> Column:
     """First failed rule, or NULL when the posting is valid."""
-    id_missing = F.when(PLATFORM().isin(*config.ID_REQUIRED), fields.path_text(config.ID_PATH).isNull()).otherwise(
-        F.lit(False)
-    )
-    date_node = fields.by_platform({k: J.node(P(), v) for k, v in config.DATE_PATH.items()})
+    id_missing = fields.of_board(boards, lambda b: J.get(P(), b.id).isNull() if b.id_required else None, F.lit(False))
+    date_node = fields.of_board(boards, lambda b: J.node(P(), b.date) if b.date else None).cast("variant")
     bad_date = date_node.isNotNull() & parse_posting_date(date_node).isNull()
     return (
         F.when(id_missing, "missing platform_job_id")
-        .when(fields.title().isNull(), "missing title")
-        .when(fields.url().isNull(), "missing url")
+        .when(fields.title(boards).isNull(), "missing title")
+        .when(fields.url(boards).isNull(), "missing url")
         .when(bad_date, "bad date")
     )
 
 
+def known(postings: DataFrame, boards: fields.Boards = BOARDS) -> DataFrame:
+    """The postings of these boards."""
+    return postings.where(PLATFORM().isin(*[b.name for b in boards]))
+
+
 def validate_postings(postings: DataFrame) -> DataFrame:
     """payload_id, position, platform, accepted, reason for every posting."""
-    df = postings.where(PLATFORM().isin(*config.PLATFORMS)).withColumn("reason", validation_reason())
+    df = known(postings).withColumn("reason", validation_reason())
     return df.select("payload_id", "position", "platform", F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def with_canonical(postings: DataFrame, posting_pages: DataFrame | None) -> DataFrame:
-    """Canonical columns for postings of all platforms.
+def with_canonical(postings: DataFrame, posting_pages: DataFrame | None, boards: fields.Boards = BOARDS) -> DataFrame:
+    """Canonical columns for postings of all these boards.
 
-    Rippling postings are joined to their pages; the other platforms are
-    projected without any join. The two branches are split on the payload's
-    platform, a filter Spark applies before the JSON is parsed, so every
-    response is parsed once.
+    Postings without a description of their own are joined to their pages; the
+    others are projected without any join. The two branches are split on the
+    payload's platform, a filter Spark applies before the JSON is parsed, so
+    every response is parsed once.
     """
-    rippling = postings.where(PLATFORM() == "Rippling")
-    others = postings.where(PLATFORM().isin(*[p for p in config.PLATFORMS if p != "Rippling"])).withColumn(
-        "page_text", F.lit(None).cast("string")
-    )
-    if posting_pages is not None:
-        rippling = attach_page_text(rippling, posting_pages).drop("url")
-    else:
-        rippling = rippling.withColumn("page_text", F.lit(None).cast("string"))
-    cols = canonical_columns()
-    base = [c for c in postings.columns]
-    out = others.unionByName(rippling.select(*base, "page_text"))
-    return out.select(*base, *[cols[c].alias(c) for c in CANONICAL])
+    rendered = tuple(b for b in boards if b.description is None)
+    out = known(postings, tuple(b for b in boards if b not in rendered)).withColumn("page_text", F.lit(None).cast("string"))
+    if rendered:
+        own = known(postings, rendered)
+        own = own.withColumn("page_text", F.lit(None).cast("string")) if posting_pages is None else attach_page_text(own, posting_pages, rendered).drop("url")
+        out = out.unionByName(own.select(*postings.columns, "page_text"))
+    cols = canonical_columns(boards)
+    return out.select(*postings.columns, *[cols[c].alias(c) for c in CANONICAL])
 
 
 def normalize_platform(postings: DataFrame, platform: str, posting_pages: DataFrame | None = None) -> DataFrame:
     """Every posting of one platform mapped to the canonical schema, valid or not."""
-    df = postings.where(PLATFORM() == platform)
-    if platform == "Rippling":
-        df = attach_page_text(df, posting_pages).drop("url")
-    else:
-        df = df.withColumn("page_text", F.lit(None).cast("string"))
-    cols = canonical_columns()
-    return df.select("payload_id", "position", *[cols[c].alias(c) for c in CANONICAL])
+    boards = tuple(b for b in BOARDS if b.name == platform)
+    return with_canonical(postings, posting_pages, boards).select("payload_id", "position", *CANONICAL)
 
 
-def accepted_postings(postings: DataFrame) -> DataFrame:
-    return postings.where(validation_reason().isNull())
+def accepted_postings(postings: DataFrame, boards: fields.Boards = BOARDS) -> DataFrame:
+    return postings.where(validation_reason(boards).isNull())
 
 
 def rejected_postings(postings: DataFrame) -> DataFrame:
     """Postings failing validation with their reason: the quarantine."""
     return (
-        postings.where(PLATFORM().isin(*config.PLATFORMS))
+        known(postings)
         .withColumn("reason", validation_reason())
         .where(F.col("reason").isNotNull())
         .select("payload_id", "position", "platform", "company_code", "fetched_at", "reason", F.to_json("p").alias("posting"))

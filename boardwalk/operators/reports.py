@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..boards import BOARDS
 from ..functions import json as J
 from ..functions.text import clean_html
 from . import fields
@@ -96,14 +97,7 @@ def application_status_counts(applications: DataFrame, jobs: DataFrame, companie
 def location_text_rows(postings: DataFrame) -> DataFrame:
     """(row_key, location) for every location text the filters read."""
     p = fields.P()
-    texts = fields.by_platform(
-        {
-            "Ashby": F.array(J.get(p, "$.location"), J.get(p, "$.address.postalAddress.addressCountry")),
-            "Greenhouse": F.array(J.get(p, "$.location.name")),
-            "Workable": F.array(J.get(p, "$.country")),
-            "Rippling": F.array(J.get(p, "$.workLocation.label")),
-        }
-    )
+    texts = fields.of_board(BOARDS, lambda b: F.array(*[J.get(p, path) for path in b.places]) if b.places else None)
     key = F.struct("payload_id", "position")
     return postings.select(key.alias("row_key"), F.explode(texts).alias("location")).where(
         F.col("location").isNotNull() & (F.col("location") != "")

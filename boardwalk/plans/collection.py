@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..boards import BOARDS, Board
 from ..operators import filters, loading, normalize
 from ..operators.locations import LocationRules
 from ..sources import payloads as payload_src
@@ -15,11 +16,11 @@ from .store import TableStore
 STAGED_COLUMNS = ["payload_id", "position", "platform", "company_code", "fetched_at", *normalize.CANONICAL]
 
 
-def canonical_postings(payloads: DataFrame, rules: LocationRules, posting_pages: DataFrame | None) -> DataFrame:
+def canonical_postings(payloads: DataFrame, rules: LocationRules, posting_pages: DataFrame | None, boards: tuple[Board, ...] = BOARDS) -> DataFrame:
     """Filtered and validated postings of a batch of payloads, in canonical form."""
-    postings = payload_src.parsed_postings(payloads)
-    kept = filters.filter_postings_full(postings, rules)
-    canon = normalize.with_canonical(normalize.accepted_postings(kept), posting_pages)
+    postings = payload_src.parsed_postings(payloads, boards)
+    kept = filters.filter_postings_full(postings, rules, boards)
+    canon = normalize.with_canonical(normalize.accepted_postings(kept, boards), posting_pages, boards)
     return payload_src.once_per_posting(canon.drop("p"))
 
 

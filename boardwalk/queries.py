@@ -118,7 +118,7 @@ def us_engineering_postings_per_company(spark, sf_dir):
     """
     rules = _rules(spark, sf_dir)
     ashby = _postings(spark, sf_dir).where(F.col("platform") == "Ashby")
-    kept = ashby.where(filters.title_wanted() & filters.employment_exact_ok())
+    kept = ashby.where(filters.title_wanted() & filters.employment_ok())
     kept = filters.with_location_matches(kept, rules).where(filters.location_ok(rules.code))
     return kept.groupBy("company_code").agg(
         F.count_distinct(J.get(fields.P(), "$.id")).alias("job_count")

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..boards import BOARDS, Board
 from ..functions import json as J
 
 
-def posting_array(platform, body_variant):
-    """The array of postings in a response body, by platform envelope."""
-    return (
-        F.when(platform.isin(*config.ENVELOPE_JOBS_KEY), F.try_variant_get(body_variant, "$.jobs", "array<variant>"))
-        .when(platform.isin(*config.ENVELOPE_BARE_ARRAY), F.try_variant_get(body_variant, "$", "array<variant>"))
-    )
+def posting_array(platform, body_variant, boards: tuple[Board, ...] = BOARDS):
+    """The array of postings in a response body, where its platform keeps it."""
+    found = None
+    for path in dict.fromkeys(b.postings for b in boards):
+        ours = platform.isin(*[b.name for b in boards if b.postings == path])
+        own = F.try_variant_get(body_variant, path, "array<variant>")
+        found = F.when(ours, own) if found is None else found.when(ours, own)
+    return found
 
 
-def with_posting_array(payloads: DataFrame) -> DataFrame:
+def with_posting_array(payloads: DataFrame, boards: tuple[Board, ...] = BOARDS) -> DataFrame:
     """Add ``postings`` (array<variant>) to readable status-200 payloads; NULL otherwise.
 
     A key that a body repeats takes its last value, as JSON readers commonly
@@ -27,13 +30,13 @@ def with_posting_array(payloads: DataFrame) -> DataFrame:
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.try_parse_json(F.col("body"))
     return payloads.withColumn(
-        "postings", F.when(F.col("status") == 200, posting_array(F.col("platform"), body))
+        "postings", F.when(F.col("status") == 200, posting_array(F.col("platform"), body, boards))
     )
 
 
-def explode_postings(payloads: DataFrame, keep=("payload_id", "platform", "company_code", "fetched_at")) -> DataFrame:
+def explode_postings(payloads: DataFrame, keep=("payload_id", "platform", "company_code", "fetched_at"), boards: tuple[Board, ...] = BOARDS) -> DataFrame:
     """One row per JSON-object posting: the ``keep`` columns, ``position`` and ``p`` (VARIANT)."""
-    arr = with_posting_array(payloads)
+    arr = with_posting_array(payloads, boards)
     return (
         arr.select(*keep, F.posexplode("postings").alias("position", "p"))
         .where(J.is_object(F.col("p")))
@@ -41,7 +44,7 @@ def explode_postings(payloads: DataFrame, keep=("payload_id", "platform", "compa
     )
 
 
-def parsed_postings(payloads: DataFrame) -> DataFrame:
+def parsed_postings(payloads: DataFrame, boards: tuple[Board, ...] = BOARDS) -> DataFrame:
     """Postings of landed payloads as VARIANT ``p``, keyed by (payload_id, position).
 
     A payload that landed twice appears twice here. Its copies are
@@ -50,7 +53,7 @@ def parsed_postings(payloads: DataFrame) -> DataFrame:
     that are insensitive to repeats (distinct counts, first/last values)
     need no de-duplication at all.
     """
-    return explode_postings(payloads)
+    return explode_postings(payloads, boards=boards)
 
 
 def once_per_posting(rows: DataFrame) -> DataFrame:
