@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -78,3 +78,13 @@ def run_collection(
         "staged": staged,
         "new_jobs": new,
     }
+
+
+def first_job_rows(payloads: DataFrame, rules: LocationRules, boards: tuple[Board, ...], posting_pages: DataFrame | None = None, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Job rows of platforms of which nothing is stored yet.
+
+    Of postings with the same company and id the first counts, by (fetched_at, payload_id, position).
+    """
+    rows = normalize.to_job_rows(canonical_postings(payloads, rules, posting_pages, boards), as_of, carry=("fetched_at",))
+    order = Window.partitionBy("platform", "company_code", "platform_job_id").orderBy("fetched_at", "payload_id", "position")
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == 1).drop("_place")

@@ -23,10 +23,13 @@ from .operators import discovery as disc
 from .operators import maintenance as maint
 from .operators import reports as rep
 from .operators import locations as loc
+from .operators import matching
 from .operators import staged
+from .plans.closing import run_closing as _run_closing
 from .plans.collection import run_collection as _run_collection
 from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery
 from .plans.full import run_full as _run_full
+from .plans.matching import run_matching as _run_matching, store_keyword_lists as _store_keyword_lists
 from .plans.scoring import run_scoring as _run_scoring
 from .plans.store import TableStore
 from .session import new_run_dir
@@ -274,8 +277,41 @@ def resume_match(spark, sf_dir):
     return kw.resume_match(jobs_kw, res_kw)
 
 
+def _best_matches(spark, sf_dir, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The best matches of each résumé, and the keyword lists of jobs and résumés."""
+    store = _store(spark, job, sf_dir, [])
+    resumes = kw.extract_keywords(resume_documents(spark, sf_dir), id_col="resume_id")
+    job_lists, resume_lists = _store_keyword_lists(store, kw.extract_keywords(job_documents(spark, sf_dir)), resumes)
+    return _run_matching(store, job_lists, resume_lists), job_lists, resume_lists
+
+
 def resume_top_matches(spark, sf_dir):
-    return kw.resume_top_matches(resume_match(spark, sf_dir), resume_documents(spark, sf_dir), _t(spark, sf_dir, "jobs"))
+    """The ten stored jobs that match each résumé best; jobs that share nothing fill up short lists."""
+    best, _, _ = _best_matches(spark, sf_dir, "resume_top_matches")
+    return kw.resume_top_matches(best, resume_documents(spark, sf_dir), _t(spark, sf_dir, "jobs"))
+
+
+def resume_skill_gaps(spark, sf_dir):
+    """For each résumé and its ten best-matching jobs, the keywords that it lacks."""
+    return matching.skill_gaps(*_best_matches(spark, sf_dir, "resume_skill_gaps"))
+
+
+def match_outcomes(spark, sf_dir):
+    """How well résumé and job matched, per status that the applications reached.
+
+    Keywords are extracted only for the jobs and résumés that an application links.
+    """
+    apps, jobs, resumes = (_t(spark, sf_dir, name) for name in ("applications", "jobs", "resumes"))
+    sent = _t(spark, sf_dir, "application_resumes").join(resumes.select("resume_id"), "resume_id", "left_semi")
+    sent = sent.groupBy(F.col("application_id").alias("id")).agg(F.min("resume_id").alias("resume_id"))
+    known = apps.select("id", "job_id").join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_semi")
+    store = _store(spark, "match_outcomes", sf_dir, [])
+    store.snapshot("links", known.join(sent, "id").select(F.col("id").alias("application_id"), "resume_id", "job_id"))
+    links = store.read("links")
+    job_texts = job_documents(spark, sf_dir).join(links, "job_id", "left_semi")
+    resume_texts = resume_documents(spark, sf_dir).join(links, "resume_id", "left_semi")
+    lists = _store_keyword_lists(store, kw.extract_keywords(job_texts), kw.extract_keywords(resume_texts, id_col="resume_id"))
+    return matching.outcomes(apps, matching.pair_matches(links, *lists).select("application_id", "match"))
 
 
 # ---------------------------------------------------------------- discovery
@@ -574,6 +610,11 @@ def scoring_run(spark, sf_dir):
     return _run_scoring(spark, store, "scoring")["jobs"]
 
 
+def closing_run(spark, sf_dir):
+    """Each stored job as open or closed, by whether its company's board still lists it."""
+    return _run_closing(_store(spark, "closing_run", sf_dir, ["companies", "jobs"]), _t(spark, sf_dir, "payloads"), "closing")
+
+
 def full_run(spark, sf_dir):
     store = _inputs_store(spark, sf_dir, "full_run")
     out = _run_full(

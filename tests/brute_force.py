@@ -314,3 +314,24 @@ def norm_ts(v):
     if v is not None and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
+
+
+def posting_ids_by_fetch(table_dir: str):
+    """(platform, company_code, fetched_at, payload_id, posting ids) of every readable fetch, once per payload id."""
+    listed = {}
+    for pid, platform, _, _, _, p in postings(table_dir):
+        found = get(p, "shortcode") if platform == "Workable" else get(p, ID[platform])
+        listed.setdefault(pid, set()).add("" if platform == "Workable" and found is MISSING else text(found))
+    seen = set()
+    for r in pq.read_table(f"{table_dir}/payloads.parquet").to_pylist():
+        if r["payload_id"] in seen or r["status"] != 200 or r["body"] is None:
+            continue
+        seen.add(r["payload_id"])
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        if r["platform"] not in ("Lever", "Rippling"):
+            body = body.get("jobs") if isinstance(body, dict) else None
+        if isinstance(body, list):
+            yield r["platform"], r["company_code"], r["fetched_at"], r["payload_id"], listed.get(r["payload_id"], set())
