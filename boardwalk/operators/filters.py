@@ -52,24 +52,28 @@ def employment_ok(boards: fields.Boards = BOARDS) -> Column:
     return fields.of_board(boards, own, F.lit(False))
 
 
-def with_location_matches(postings: DataFrame, rules: LocationRules, boards: fields.Boards = BOARDS) -> DataFrame:
-    """Add ``_loc_a`` / ``_loc_b``: do the platform's location texts resolve to the country."""
-    df = postings.withColumn("_text_a", fields.place(0, boards)).withColumn("_text_b", fields.place(1, boards))
-    return rules.with_matches(df, {"_text_a": "_loc_a", "_text_b": "_loc_b"})
+def in_country(postings: DataFrame, rules: LocationRules, boards: fields.Boards, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the postings that lie in the wanted country.
 
+    What a posting itself settles is settled first: a country code, or no place at
+    all where that is allowed. The texts of the others are looked up, with no more
+    columns than asked for.
+    """
 
-def location_ok(code: str, boards: fields.Boards = BOARDS) -> Column:
-    """Per-platform location rule; needs the columns of ``with_location_matches``."""
-
-    def own(b: Board) -> Column:
-        found = F.lit(False)
-        if b.country:
-            found = F.coalesce(J.get(P(), b.country) == F.lit(code), F.lit(False))
-        for match in ("_loc_a", "_loc_b")[: len(b.places)]:
-            found = found | F.col(match)
-        return F.when(fields.is_text(b.places[0]), found).otherwise(F.lit(True)) if b.place_optional else found
+    def by_itself(b: Board) -> Column:
+        found = F.coalesce(J.get(P(), b.country) == F.lit(rules.code), F.lit(False)) if b.country else F.lit(False)
+        return found | ~fields.is_text(b.places[0]) if b.place_optional else found
 
-    return fields.of_board(boards, own, F.lit(False))
+    settled = fields.of_board(boards, by_itself, F.lit(False)).alias("_settled")
+    places = [fields.place(number, boards).alias(f"_place_{number}") for number in range(max(len(b.places) for b in boards))]
+    rows = postings.select(*columns, settled, *places)
+    if not places:
+        return rows.where("_settled").select(*columns)
+    matches = rules.with_matches(rows, {f"_place_{number}": f"_match_{number}" for number in range(len(places))})
+    found = F.col("_settled")
+    for number in range(len(places)):
+        found = found | F.col(f"_match_{number}")
+    return matches.where(found).select(*columns)
 
 
 def filter_titles(postings: DataFrame, roles=config.WANTED_ROLES) -> DataFrame:
@@ -100,23 +104,21 @@ def filter_employment_title(postings: DataFrame) -> DataFrame:
 
 def filter_location(postings: DataFrame, rules: LocationRules, platform: str) -> DataFrame:
     """Postings of ``platform`` whose location passes that platform's rule."""
-    df = postings.where(PLATFORM() == platform)
-    return with_location_matches(df, rules).where(location_ok(rules.code)).select(*KEYS)
+    return in_country(postings.where(PLATFORM() == platform), rules, tuple(b for b in BOARDS if b.name == platform), KEYS)
 
 
-def filter_postings_full(postings: DataFrame, rules: LocationRules, boards: fields.Boards = BOARDS) -> DataFrame:
-    """Postings passing title, employment and location tests; all input columns kept.
+def filter_postings_full(postings: DataFrame, rules: LocationRules, boards: fields.Boards = BOARDS, columns: list[str] | None = None) -> DataFrame:
+    """Postings passing title, employment and location tests; all input columns kept, or the given ones.
 
     The cheap title and employment tests run first so that only their
     survivors are matched against locations.
     """
     df = postings.where(PLATFORM().isin(*[b.name for b in boards])).where(title_wanted(boards=boards) & employment_ok(boards))
-    df = with_location_matches(df, rules, boards).where(location_ok(rules.code, boards))
-    return df.drop("_text_a", "_text_b", "_loc_a", "_loc_b")
+    return in_country(df, rules, boards, columns or postings.columns)
 
 
 def filter_postings(postings: DataFrame, rules: LocationRules) -> DataFrame:
-    return filter_postings_full(postings, rules).select(*KEYS)
+    return filter_postings_full(postings, rules, columns=KEYS)
 
 
 def select_companies(companies: DataFrame, platform: str = "Ashby", n: int = 5) -> DataFrame:

@@ -72,13 +72,17 @@ class LocationRules:
         """Add a boolean column for each text column: does it resolve to the wanted country (NULL: false).
 
         ``columns`` maps text columns to the columns to add. Rows without a
-        text get a key of their own that matches nothing, so that they spread
-        over the partitions instead of meeting in one.
+        text get a key that matches nothing, made from ``payload_id`` and
+        ``position``, so that they spread over the partitions instead of meeting in
+        one, and go to the same one when a lost task runs again.
         """
         texts = df.select(F.explode(F.array_distinct(F.array(*columns))).alias("location"))
-        matching = self.classify(texts).where("is_match").select("location")
+        # With as many partitions as before, but no longer known to be dealt by text, Spark shuffles
+        # both sides of the join and can split a text that very many rows carry.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        matching = self.classify(texts).where("is_match").select("location").coalesce(tasks)
         for text, out in columns.items():
-            key = F.coalesce(F.col(text), F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
+            key = F.coalesce(F.col(text), F.concat(F.lit("\0"), F.xxhash64("payload_id", "position").cast("string")))
             known = matching.select(F.col("location").alias("_key"), F.lit(True).alias(out))
             df = df.withColumn("_key", key).join(known, "_key", "left").drop("_key").withColumn(out, F.coalesce(out, F.lit(False)))
         return df

@@ -6,6 +6,8 @@ next state by joins, and the caller writes it to a new snapshot folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,41 @@ def _fk(table, name, column, parent: DataFrame) -> DataFrame:
     )
 
 
+# What each row of a stored table must keep to by itself: columns that may not be null, and the longest texts.
+NOT_NULL = {"companies": ("name", "platform"), "jobs": ("title", "url"), "applications": ()}
+LONGEST = {
+    "companies": {"name": 255, "type": 100, "platform": 50},
+    "jobs": {"title": 255, "employment_type": 50, "platform_job_id": 255, "location": 255, "description_path": 255},
+    "applications": {"status": 50},
+}
+# Columns that no two rows may share as a whole, and columns that name a row of another table.
+UNIQUE = {"companies": ("name", "platform")}
+PARENTS = {"jobs": {"company_id": "companies"}, "applications": {"job_id": "jobs"}}
+
+
+def _row_rules(table: DataFrame, name: str) -> list[DataFrame]:
+    return [_not_null(table, name, c) for c in NOT_NULL[name]] + [_length(table, name, c, limit) for c, limit in LONGEST[name].items()]
+
+
+def added_row_violations(name: str, added: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rules that ``added`` rows would break in table ``name``, columns as in ``constraint_violations``.
+
+    Only the added rows are examined. They meet the stored ones by key alone, so the
+    check grows with what is added, not with what the table says. ``tables`` holds the
+    stored table and those that it refers to, with their own additions.
+    """
+    parts = [_pk(added, name), *_row_rules(added, name)]
+    taken = tables[name].select("id").join(added.select("id"), "id", "left_semi")
+    parts.append(_simple(taken, name, "primary_key", "id", F.lit(True)))
+    if columns := UNIQUE.get(name):
+        repeated = added.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*columns)
+        stored = tables[name].select(*columns).join(added.select(*columns), [*columns], "left_semi")
+        again = added.join(repeated.unionByName(stored).distinct(), [*columns], "left_semi")
+        parts.append(_simple(again, name, "unique", ",".join(columns), F.lit(True)))
+    parts += [_fk(added, name, column, tables[parent]) for column, parent in PARENTS.get(name, {}).items()]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def constraint_violations(companies: DataFrame, jobs: DataFrame, applications: DataFrame) -> DataFrame:
     """Key, not-null, length, uniqueness and foreign-key violations of the three stored tables."""
     pair = companies.where(F.col("name").isNotNull() & F.col("platform").isNotNull())
@@ -114,38 +151,25 @@ def constraint_violations(companies: DataFrame, jobs: DataFrame, applications: D
     unique = pair.join(dup_pairs.select("name", "platform"), ["name", "platform"], "left_semi")
     parts = [
         _pk(companies, "companies"),
-        _not_null(companies, "companies", "name"),
-        _length(companies, "companies", "name", 255),
-        _length(companies, "companies", "type", 100),
-        _not_null(companies, "companies", "platform"),
-        _length(companies, "companies", "platform", 50),
+        *_row_rules(companies, "companies"),
         _simple(unique, "companies", "unique", "name,platform", F.lit(True)),
         _pk(jobs, "jobs"),
-        _not_null(jobs, "jobs", "title"),
-        _length(jobs, "jobs", "title", 255),
-        _length(jobs, "jobs", "employment_type", 50),
+        *_row_rules(jobs, "jobs"),
         _fk(jobs, "jobs", "company_id", companies),
-        _length(jobs, "jobs", "platform_job_id", 255),
-        _length(jobs, "jobs", "location", 255),
-        _length(jobs, "jobs", "description_path", 255),
-        _not_null(jobs, "jobs", "url"),
         _pk(applications, "applications"),
+        *_row_rules(applications, "applications"),
         _fk(applications, "applications", "job_id", jobs),
-        _length(applications, "applications", "status", 50),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 class ConstraintViolation(Exception):
     """Raised instead of writing tables that break their declared rules."""
 
 
-def check_before_write(companies: DataFrame, jobs: DataFrame, applications: DataFrame) -> None:
-    """Refuse a write when any violation exists."""
-    bad = constraint_violations(companies, jobs, applications).limit(1).collect()
+def refuse(violations: DataFrame) -> None:
+    """Stop a write if there are any violations."""
+    bad = violations.limit(1).collect()
     if bad:
         raise ConstraintViolation(f"stored tables break a declared rule, e.g. {bad[0].asDict()}")
 

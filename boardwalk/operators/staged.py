@@ -54,7 +54,8 @@ def extract_pay_ranges(staged: DataFrame, least: int = 10_000) -> DataFrame:
         return F.struct(_dollars(text, 1, low_k | shared).alias("low"), _dollars(text, 4, high_k).alias("high"))
 
     text = description_text(F.col("platform"), F.col("description"))
-    ranges = F.transform(F.regexp_extract_all(text, F.lit(PAY_RANGE), F.lit(0)), ends)
+    # Looking ahead finds the ranges that begin inside another one too, as in "$500 - $90,000 - $120,000".
+    ranges = F.transform(F.regexp_extract_all(text, F.lit(f"(?=({PAY_RANGE}))"), F.lit(1)), ends)
     yearly = F.get(F.filter(ranges, lambda r: (r["low"] >= least) & (r["low"] <= r["high"])), F.lit(0))
     rows = staged.select("staged_id", yearly.alias("pay"))
     return rows.select("staged_id", F.floor("pay.low").cast("long").alias("pay_low"), F.floor("pay.high").cast("long").alias("pay_high"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..boards import BOARDS, Board
-from ..operators import filters, loading, normalize
+from ..operators import filters, loading, maintenance, normalize
 from ..operators.locations import LocationRules
 from ..sources import payloads as payload_src
 from ..sources import sinks
@@ -38,10 +38,12 @@ def run_collection(
 
     Steps: quarantine rejected postings; stage the accepted canonical
     postings (the JSON files are read back, so the payloads are parsed once);
-    store companies met for the first time and read their ids back; write
-    each new job's description, append the job rows and touch every fetched
-    company. A rerun over the same payloads, also after a stop between two
-    writes, finds what is stored already and adds nothing twice.
+    find the companies met for the first time and the new jobs, and check them
+    against the rules of their tables. If a row breaks one, the run stops
+    before it changes a table. Otherwise it stores the companies, each new job's
+    description and the job rows, and touches every fetched company. A rerun over
+    the same payloads, also after a stop between two writes, finds what is stored
+    already and adds nothing twice.
 
     Among new postings sharing a key the first wins, by (fetched_at,
     payload_id, position), or by landing time when ``first_by_landing``.
@@ -56,9 +58,9 @@ def run_collection(
     sinks.stage_postings(canon, staged_path, run_id)
     staged = sinks.read_staged_postings(spark, staged_path).where(F.col("run_id") == run_id)
 
-    created = loading.created_companies(loading.fetched_companies(payloads), store.read("companies"), as_of)
-    store.append("companies", created, run_id)
-    companies = store.read("companies")  # from here on, only ids that are stored
+    stored = store.read("companies")
+    created = store.held(loading.created_companies(loading.fetched_companies(payloads), stored, as_of))
+    companies = stored.unionByName(created.select(*stored.columns))
 
     job_rows = normalize.to_job_rows(staged, as_of, carry=("fetched_at", "description"))
     order = ["fetched_at", "payload_id", "position"]
@@ -66,12 +68,18 @@ def run_collection(
         landed = payloads.select("payload_id", "landed_at").distinct()
         job_rows = job_rows.join(landed, "payload_id")
         order = ["landed_at", "payload_id", "position"]
-    new = loading.insert_new_jobs(job_rows, companies, jobs, order)
+    new = store.held(loading.insert_new_jobs(job_rows, companies, jobs, order))
     descriptions_path = store.path("descriptions")
+    table_rows = loading.new_job_table_rows(new, jobs, descriptions_path)
+    tables = {"companies": companies, "jobs": jobs}
+    found = maintenance.added_row_violations("companies", created, {"companies": stored})
+    maintenance.refuse(found.unionByName(maintenance.added_row_violations("jobs", table_rows, tables)))
+
+    store.append("companies", created, run_id)
     new_descriptions = new.select("platform", "company_id", "platform_job_id", "description")
     store.append("descriptions", new_descriptions, run_id)
-    store.append("jobs", loading.new_job_table_rows(new, jobs, descriptions_path), run_id)
-    store.snapshot("companies", loading.touch_companies(payloads, companies, as_of))
+    store.append("jobs", table_rows, run_id)
+    store.snapshot("companies", loading.touch_companies(payloads, store.read("companies"), as_of))
     return {
         "jobs": store.read("jobs"),
         "companies": store.read("companies"),

@@ -83,6 +83,12 @@ class TableStore:
         return df
 
     # -- writes ------------------------------------------------------------
+    def held(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` aside and read them back: they are fixed, but belong to no table yet."""
+        target = self.path("held", uuid.uuid4().hex)
+        rows.write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(rows.schema).parquet(target)
+
     def append(self, table: str, rows: DataFrame, run_id: str) -> str | None:
         """Append ``rows`` under ``run_id``, unless that run's append is already committed."""
         v = self._version(table)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from . import config
-from .functions import json as J
+from .boards import BOARDS
 from .operators import fields, filters, loading, normalize
 from .operators.locations import LocationRules, classify_location as _classify_location
 from .sources import payloads as payload_src
@@ -120,12 +120,9 @@ def us_engineering_postings_per_company(spark, sf_dir):
     so the payloads need no separate de-duplication.
     """
     rules = _rules(spark, sf_dir)
-    ashby = _postings(spark, sf_dir).where(F.col("platform") == "Ashby")
-    kept = ashby.where(filters.title_wanted() & filters.employment_ok())
-    kept = filters.with_location_matches(kept, rules).where(filters.location_ok(rules.code))
-    return kept.groupBy("company_code").agg(
-        F.count_distinct(J.get(fields.P(), "$.id")).alias("job_count")
-    )
+    ashby = _postings(spark, sf_dir).where(F.col("platform") == "Ashby").withColumn("job", fields.posting_id())
+    kept = filters.filter_postings_full(ashby, rules, tuple(b for b in BOARDS if b.name == "Ashby"), ["company_code", "job", "payload_id", "position"])
+    return kept.groupBy("company_code").agg(F.count_distinct("job").alias("job_count"))
 
 
 def select_companies(spark, sf_dir):
@@ -167,6 +164,9 @@ def attach_page_text(spark, sf_dir):
 
 
 def validate_postings(spark, sf_dir):
+    """Whether each landed posting is accepted, and why not; the rejected ones are kept in a quarantine table."""
+    store = _store(spark, "validate_postings", sf_dir, [])
+    store.append("quarantine", _once(normalize.rejected_postings(_postings(spark, sf_dir))), "validate")
     return _once(normalize.validate_postings(_postings(spark, sf_dir)))
 
 

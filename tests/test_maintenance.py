@@ -49,7 +49,7 @@ def test_constraint_violations(spark):
     }
     assert got == want
     with pytest.raises(M.ConstraintViolation):
-        M.check_before_write(companies, jobs, apps)
+        M.refuse(M.constraint_violations(companies, jobs, apps))
 
 
 def test_update_rows_patches_named_columns_only(spark):
@@ -92,3 +92,19 @@ def test_lookup_by_filter_is_null_safe(spark):
     assert sorted(r.id for r in M.lookup_by_filter(companies, {"platform": "Lever", "type": None}).collect()) == [0, 1]
     assert [r.id for r in M.lookup_by_filter(companies, {"platform": "Lever", "type": None}, first=True).collect()] == [0]
     assert M.lookup_by_filter(companies, {}).count() == 4
+
+
+def test_added_rows_are_checked_against_stored_keys(spark):
+    """Made-up rows, each of which breaks one rule or none."""
+    company = C_SCHEMA
+    stored = spark.createDataFrame([(1, "acme", None, None, "Ashby", None), (2, None, "x" * 101, None, "Ashby", None)], company)
+    added = spark.createDataFrame(
+        [(1, "new", None, None, "Lever", None), (3, "acme", None, None, "Ashby", None), (4, "a", "x" * 101, None, "Ashby", None), (5, None, None, None, "Ashby", None),
+         (6, "twice", None, None, "Ashby", None), (7, "twice", None, None, "Ashby", None), (8, "fine", None, None, "Ashby", None), (9, "id", None, None, "Ashby", None), (9, "id", None, None, "Lever", None)],
+        company,
+    )
+    found = {(r.rule, r.column_name, r.row_id) for r in M.added_row_violations("companies", added, {"companies": stored}).collect()}
+    pair = "name,platform"
+    assert found == {("primary_key", "id", 1), ("unique", pair, 3), ("length", "type", 4), ("not_null", "name", 5), ("unique", pair, 6), ("unique", pair, 7), ("primary_key", "id", 9)}
+    everything = {(r.rule, r.column_name, r.row_id) for r in M.constraint_violations(stored.unionByName(added), spark.createDataFrame([], J_SCHEMA), spark.createDataFrame([], A_SCHEMA)).collect()}
+    assert found <= everything

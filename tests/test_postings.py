@@ -1,6 +1,7 @@
 """Posting scan, filters, location rules, normalisation and validation on hand-built payloads."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +187,23 @@ def test_location_filter_decides_each_text(spark):
     rules = LocationRules(verdicts_df(spark), gazetteer_df(spark), "US")
     positions = {p: sorted(r.position for r in filters.filter_location(df, rules, p).collect()) for p in ("Greenhouse", "Ashby")}
     assert positions == {"Greenhouse": [0, 2], "Ashby": [0]}
+
+
+def test_a_very_common_location_is_dealt_over_many_tasks(spark):
+    """Made-up postings, nearly all in one place; broadcasts are off, as for tables that outgrow them."""
+    jobs = [{"id": str(i), "title": "Software Engineer", "location": {"name": "Austin, TX" if i % 50 else f"Town {i}, UK"}} for i in range(400)]
+    df = P.parsed_postings(payloads_df(spark, [payload(i, "Greenhouse", f"c{i}", {"jobs": jobs}) for i in range(20)]).repartition(6))
+    rules = LocationRules(verdicts_df(spark), gazetteer_df(spark))
+    small = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        kept = filters.filter_location(df, rules, "Greenhouse")
+        rows = Counter(r.task for r in kept.withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert rows.total() == 20 * 392
+    assert max(rows.values()) < 20 * 392 / 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boardwalk import config
 from boardwalk import queries as Q
 from boardwalk.operators.locations import LocationRules
+from boardwalk.operators.maintenance import ConstraintViolation
 from boardwalk.plans.collection import run_collection
 from boardwalk.plans.scoring import run_scoring
 from boardwalk.plans.store import TableStore
@@ -17,6 +18,7 @@ from boardwalk.sources.tables import COMPANIES_SCHEMA, JOBS_SCHEMA, read_table
 from boardwalk.streaming.collect import start_collect_stream
 from boardwalk.streaming.monitor import fetch_facts, final_hourly_counts, hourly_counts, on_time, start_hourly_stream
 
+from .fixtures import payload, payloads_df
 from .helpers import rows_key
 
 
@@ -56,6 +58,21 @@ def test_collection_rerun_adds_nothing(spark, data_dir):
     assert touched.where(F.col("updated_at") != F.lit(dt.datetime(2026, 3, 30))).count() == 0
 
 
+def test_a_run_with_a_bad_row_changes_no_table(spark, data_dir):
+    """A made-up posting whose title is too long for the jobs table, among good ones."""
+    folder = f"{data_dir}/odd"
+    store = _store(spark, folder)
+    jobs = [{"id": f"new-{i}", "title": "Software Engineer" + " and more" * length, "location": "Remote - US", "jobUrl": "u"} for i, length in enumerate((0, 40, 0))]
+    payloads = payloads_df(spark, [payload(1, "Ashby", "brand-new", {"jobs": jobs})])
+    before = {name: store.read(name).count() for name in ("companies", "jobs", "descriptions")}
+    with pytest.raises(ConstraintViolation, match="title"):
+        run_collection(spark, store, payloads, _rules(spark, folder), None, "bad")
+    assert {name: store.read(name).count() for name in before} == before
+    good = payloads_df(spark, [payload(1, "Ashby", "brand-new", {"jobs": jobs[::2]})])
+    run_collection(spark, store, good, _rules(spark, folder), None, "good")
+    assert {name: store.read(name).count() - count for name, count in before.items()} == {"companies": 1, "jobs": 2, "descriptions": 2}
+
+
 def test_scoring_sets_scores_in_range(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     store = _store(spark, folder)

@@ -35,6 +35,7 @@ def test_recurring_postings(spark):
         ("$120,000.50 to $150,000", (120000, 150000)),
         ("$50.50 – $60 per hour, or $90K - $110K", (90000, 110000)),
         ("$50.50 – $60 per hour", (None, None)),
+        ("$500 - $90,000 - $120,000", (90000, 120000)),
         ("up to $90,000", (None, None)),
         ("£80,000 – £90,000", (None, None)),
         ("$90,000 - $80,000", (None, None)),
