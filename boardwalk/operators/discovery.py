@@ -19,8 +19,6 @@ RESULT_ATTR_PATTERN = r"""(?s)\s(?i:data-testid)\s*=\s*(?:"result"|'result')"""
 FIRST_LINK_PATTERN = r"(?is)<a(?:\s[^>]*)?>"
 HREF_PATTERN = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
-PAGE_KEY = ["page_id", "search_id", "platform", "role", "page", "captured_at"]
-
 
 def search_plan(spark: SparkSession) -> DataFrame:
     """Every platform × role with its search query and id, in report order.
@@ -35,15 +33,12 @@ def search_plan(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "platform_order int, role_order int, platform string, role string, query string, search_key string")
 
 
-def distinct_pages(search_pages: DataFrame) -> DataFrame:
-    """A page captured twice is read once (copies are identical)."""
-    return search_pages.dropDuplicates(PAGE_KEY)
-
-
 def scan_search_results(search_pages: DataFrame) -> DataFrame:
-    """One hit per result element with a link; hrefs already seen in the search are skipped."""
-    pages = distinct_pages(search_pages)
-    arts = pages.select(
+    """One hit per result element with a link; hrefs already seen in the search are skipped.
+
+    So are the hits of a page that was captured twice, and no page text is shuffled.
+    """
+    arts = search_pages.select(
         "search_id", "platform", "role", "page", F.posexplode(F.regexp_extract_all("html", F.lit(ARTICLE_PATTERN), 0)).alias("order", "article")
     )
     opening = F.regexp_extract("article", ARTICLE_OPEN_PATTERN, 0)
@@ -86,14 +81,15 @@ def _known(slugs: DataFrame, companies: DataFrame) -> DataFrame:
     return slugs.join(stored, ["slug", "platform"], "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
 
 
-def search_budget(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES) -> DataFrame:
+def search_budget(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES, hits: DataFrame | None = None) -> DataFrame:
     """The pages each search reads before its company budget runs out.
 
     A page is taken while the earlier pages added fewer than ``m`` new
-    companies and held fewer than ``2m`` results; page one always is.
+    companies and held fewer than ``2m`` results; page one always is. ``hits`` are
+    those of ``scan_search_results``, if they have been stored already.
     """
-    pages = distinct_pages(search_pages).select("search_id", "page").distinct()
-    hits = scan_search_results(search_pages)
+    pages = search_pages.select("search_id", "page").distinct()
+    hits = scan_search_results(search_pages) if hits is None else hits
     results = hits.groupBy("search_id", "page").agg(F.count(F.lit(1)).alias("results"))
     slugs = _known(extract_company_slug(hits), companies)
     first_new = (
@@ -121,26 +117,26 @@ def search_budget(search_pages: DataFrame, companies: DataFrame, max_companies:
     )
 
 
-def kept_hits(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES) -> DataFrame:
-    """Slug hits on the pages each search takes."""
-    taken = search_budget(search_pages, companies, max_companies).select("search_id", "page")
-    return extract_company_slug(scan_search_results(search_pages)).join(taken, ["search_id", "page"], "left_semi")
+def kept_hits(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES, hits: DataFrame | None = None) -> DataFrame:
+    """Slug hits on the pages each search takes; ``hits`` as in ``search_budget``."""
+    hits = scan_search_results(search_pages) if hits is None else hits
+    taken = search_budget(search_pages, companies, max_companies, hits).select("search_id", "page")
+    return extract_company_slug(hits).join(taken, ["search_id", "page"], "left_semi")
+
 
+def discovery_counts(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES, kept: DataFrame | None = None) -> DataFrame:
+    """Per search: hits that added a new company and hits that refreshed a known one.
 
-def discovery_counts(search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES) -> DataFrame:
-    """Per search: hits that added a new company and hits that refreshed a known one."""
-    hits = _known(kept_hits(search_pages, companies, max_companies), companies)
+    ``kept`` are the hits of ``kept_hits``, if they have been stored already.
+    """
+    kept = kept_hits(search_pages, companies, max_companies) if kept is None else kept
+    hits = _known(kept, companies)
     first = Window.partitionBy("search_id", "slug").orderBy("rank")
     hits = hits.withColumn("_added", ~F.col("_stored") & (F.row_number().over(first) == 1))
     counts = hits.groupBy("search_id").agg(
         F.count_if("_added").alias("added"), F.count_if(~F.col("_added")).alias("updated")
     )
-    searches = (
-        search_budget(search_pages, companies, max_companies)
-        .select("search_id")
-        .distinct()
-        .join(distinct_pages(search_pages).select("search_id", "platform", "role").distinct(), "search_id")
-    )
+    searches = search_pages.select("search_id", "platform", "role").where(F.col("search_id").isNotNull()).distinct()
     return searches.join(counts, "search_id", "left").select(
         "search_id",
         "platform",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import assign_new_ids
@@ -51,27 +51,32 @@ def merge_patches(patches: DataFrame, columns) -> DataFrame:
     return patches.groupBy("id").agg(*aggs)
 
 
-def update_rows(table: DataFrame, patches: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
-    """(patched table, one-row count of matched rows). Unknown ids are skipped."""
+def update_rows(table: DataFrame, patches: DataFrame, columns) -> tuple[DataFrame, Observation]:
+    """The patched table, and ``rows_matched``, which is known once the table has been written.
+
+    Unknown ids are skipped.
+    """
     merged = merge_patches(patches, columns)
     renamed = merged.select("id", "set_columns", *[F.col(c).alias(f"_new_{c}") for c in columns])
-    joined = table.join(renamed, "id", "left")
-    out = joined
+    out = table.join(renamed, "id", "left")
     for c in columns:
         out = out.withColumn(
             c, F.when(F.coalesce(F.array_contains("set_columns", c), F.lit(False)), F.col(f"_new_{c}")).otherwise(F.col(c))
         )
-    out = out.select(*table.columns)
-    matched = table.join(merged.select("id"), "id", "left_semi").agg(F.count(F.lit(1)).alias("rows_matched"))
-    return out, matched
+    counts = Observation()
+    out = out.observe(counts, F.count("set_columns").alias("rows_matched"))
+    return out.select(*table.columns), counts
 
 
-def delete_rows(table: DataFrame, ids: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(table without the rows whose key is in ``ids``, one-row count deleted). No cascade."""
-    keys = ids.select(F.col(ids.columns[0]).alias(id_col)).distinct()
-    remaining = table.join(keys, id_col, "left_anti")
-    deleted = table.join(keys, id_col, "left_semi").agg(F.count(F.lit(1)).alias("rows_deleted"))
-    return remaining, deleted
+def delete_rows(table: DataFrame, ids: DataFrame, id_col: str = "id") -> tuple[DataFrame, Observation]:
+    """The table without the rows whose key is in ``ids``, and ``rows_deleted``, known once it has been written.
+
+    Rows of other tables that point at deleted ones stay.
+    """
+    keys = ids.select(F.col(ids.columns[0]).alias(id_col)).distinct().withColumn("_deleted", F.lit(True))
+    counts = Observation()
+    marked = table.join(keys, id_col, "left").observe(counts, F.count("_deleted").alias("rows_deleted"))
+    return marked.where(F.col("_deleted").isNull()).select(*table.columns), counts
 
 
 def later_duplicate_jobs(jobs: DataFrame) -> DataFrame:

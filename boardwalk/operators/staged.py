@@ -33,7 +33,10 @@ def duplicate_postings_across_boards(staged: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("platform", "company_code")).alias("companies"),
         F.count_distinct("platform").alias("platforms"),
     )
-    found = rows.join(groups.where("companies > 1"), "content")
+    # With as many partitions as before, but no longer known to be dealt by content, Spark shuffles both
+    # sides of the join and can split a posting that is repeated very often.
+    tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = rows.join(groups.where("companies > 1").coalesce(tasks), "content")
     return found.select("staged_id", F.col("first.staged_id").alias("first_staged_id"), "companies", "platforms")
 
 

@@ -79,7 +79,8 @@ def run_collection(
     new_descriptions = new.select("platform", "company_id", "platform_job_id", "description")
     store.append("descriptions", new_descriptions, run_id)
     store.append("jobs", table_rows, run_id)
-    store.snapshot("companies", loading.touch_companies(payloads, store.read("companies"), as_of))
+    touched = loading.fetched_companies(payloads).withColumn("updated_at", F.lit(as_of).cast("timestamp"))
+    store.patch("companies", "updated_at", touched, run_id)
     return {
         "jobs": store.read("jobs"),
         "companies": store.read("companies"),

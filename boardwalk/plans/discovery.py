@@ -12,6 +12,12 @@ from .store import TableStore
 REPORT_COLUMNS = ["kind", "platform", "role", "added", "updated", "companies_stored"]
 
 
+def stored_hits(store: TableStore, search_pages: DataFrame, companies: DataFrame, max_companies: int = config.DEFAULT_MAX_COMPANIES) -> DataFrame:
+    """The hits that every search keeps, written aside, from one pass over the page texts."""
+    hits = store.held(discovery.scan_search_results(search_pages))
+    return store.held(discovery.kept_hits(search_pages, companies, max_companies, hits))
+
+
 def run_discovery(
     spark: SparkSession,
     store: TableStore,
@@ -22,15 +28,16 @@ def run_discovery(
 ) -> dict[str, DataFrame]:
     """Upsert the companies found by every search, judged against the table as it stood.
 
+    Hits are taken from the pages once and stored; every later step reads those.
     The new companies snapshot goes to a new folder; the report rows of the
     run are appended to the ``discovery_reports`` table.
     """
     if not store.exists("companies"):
         raise FileNotFoundError("discovery needs a companies table")
     companies = store.read("companies")
-    hits = discovery.kept_hits(search_pages, companies, max_companies)
-    counts = discovery.discovery_counts(search_pages, companies, max_companies)
-    store.snapshot("companies", discovery.upsert_companies(hits, companies, as_of))
+    kept = stored_hits(store, search_pages, companies, max_companies)
+    counts = discovery.discovery_counts(search_pages, companies, max_companies, kept)
+    store.snapshot("companies", discovery.upsert_companies(kept, companies, as_of))
     after = store.read("companies")
     report = discovery.discovery_report(spark, counts, after)
     store.append("discovery_reports", report.withColumn("run_id", F.lit(run_id)), run_id)

@@ -4,14 +4,19 @@ Layout under ``root``::
 
     <table>/v=<n>/full.<id>/             a complete snapshot (absent for v=0)
     <table>/v=<n>/append/<run>.<id>/     rows appended after that snapshot
+    <table>/v=<n>/patch/<column>/<place>.<run>.<id>/    new values of one column, by key
 
 Every write goes to a new folder with a fresh ``<id>`` and is never written
 over; a folder counts once Spark has committed it (``_SUCCESS``), so a
 write cut short by a failure is simply ignored. A table reads as its latest
 committed snapshot -- or the base DataFrame it started from -- plus the
-committed appends since. A run whose append is already committed is not
+committed appends since, with the last patch of each key applied. A run whose append is already committed is not
 written again, so a rerun after a stop (or a replayed stream batch) never
 adds its rows twice.
+
+Patches let a run change a few rows of a large table without writing the table
+anew. Now and then they are merged into one, or into a new snapshot once they
+hold a fair share of the table's keys, so a read never meets many of them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How many patches of a column are kept apart before they are merged.
+MERGE_AFTER = 32
+# Merged patches become a new snapshot from this share of the table's rows on.
+SNAPSHOT_SHARE = 0.25
 
 
 class TableStore:
@@ -63,6 +74,24 @@ class TableStore:
                 out.append((child.rsplit(".", 1)[0], f"{folder}/{child}"))
         return out
 
+    def _patches(self, table: str, v: int, column: str) -> list[tuple[int, str, str]]:
+        """(place, run, path) of the patches of ``column`` in force; a merged one replaces those before it."""
+        folder = self.path(table, f"v={v}", "patch", column)
+        out = []
+        for child in self._children(folder):
+            if self._committed(f"{folder}/{child}"):
+                place, run = child.rsplit(".", 1)[0].split(".", 1)
+                out.append((int(place), run, f"{folder}/{child}"))
+        out.sort(key=lambda patch: (patch[0], patch[1] == ""))
+        merged = [i for i, (_place, run, _path) in enumerate(out) if run == ""]
+        return out[merged[-1] :] if merged else out
+
+    def _last_values(self, column: str, patches: list[tuple[int, str, str]]) -> DataFrame:
+        """One row per patched key, with the place and value of its last patch in ``_last``."""
+        rows = self.spark.read.parquet(*[path for _place, _run, path in patches])
+        key = [c for c in rows.columns if c not in (column, "_place")]
+        return rows.groupBy(*key).agg(F.max_by(F.struct("_place", column), "_place").alias("_last"))
+
     def exists(self, table: str) -> bool:
         return table in self.base or bool(self._children(self.path(table)))
 
@@ -80,6 +109,13 @@ class TableStore:
             df = parts if df is None else df.unionByName(parts.select(*df.columns))
         if df is None:
             raise FileNotFoundError(f"table {table!r} has no rows stored under {self.root}")
+        columns = df.columns
+        for column in self._children(self.path(table, f"v={v}", "patch")):
+            if patches := self._patches(table, v, column):
+                last = self._last_values(column, patches)
+                df = df.join(last, [c for c in last.columns if c != "_last"], "left")
+                value = F.when(F.col("_last").isNotNull(), F.col("_last")[column]).otherwise(F.col(column))
+                df = df.withColumn(column, value).select(*columns)
         return df
 
     # -- writes ------------------------------------------------------------
@@ -99,6 +135,31 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(target)
         return target
 
+    def patch(self, table: str, column: str, rows: DataFrame, run_id: str) -> None:
+        """Set ``column`` of the stored rows that ``rows`` names; its other columns are the key.
+
+        Writes only ``rows``. Keys that no stored row has change nothing, null keys
+        match no row, and of several patches of a key the last counts. Each key
+        should come once in ``rows``, and all patches of a column share their key columns.
+        """
+        v = self._version(table)
+        patches = self._patches(table, v, column)
+        if any(run == run_id for _place, run, _path in patches):
+            return
+        place = patches[-1][0] + 1 if patches else 0
+        target = self.path(table, f"v={v}", "patch", column, f"{place:010d}.{run_id}.{uuid.uuid4().hex}")
+        rows.withColumn("_place", F.lit(place)).write.mode("errorifexists").parquet(target)
+        if len(patches) + 1 >= MERGE_AFTER:
+            self._merge_patches(table, v, column)
+
+    def _merge_patches(self, table: str, v: int, column: str) -> None:
+        patches = self._patches(table, v, column)
+        last = self._last_values(column, patches)
+        target = self.path(table, f"v={v}", "patch", column, f"{patches[-1][0]:010d}..{uuid.uuid4().hex}")
+        last.select("*", "_last.*").drop("_last").write.mode("errorifexists").parquet(target)
+        if self.spark.read.parquet(target).count() >= SNAPSHOT_SHARE * self.read(table).count():
+            self.snapshot(table, self.read(table))
+
     def snapshot(self, table: str, rows: DataFrame) -> str:
         """Write a complete new version of ``table`` to a new folder."""
         target = self.path(table, f"v={self._version(table) + 1}", f"full.{uuid.uuid4().hex}")

@@ -27,7 +27,7 @@ from .operators import matching
 from .operators import staged
 from .plans.closing import run_closing as _run_closing
 from .plans.collection import run_collection as _run_collection
-from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery
+from .plans.discovery import REPORT_COLUMNS, run_discovery as _run_discovery, stored_hits
 from .plans.full import run_full as _run_full
 from .plans.matching import run_matching as _run_matching, store_keyword_lists as _store_keyword_lists
 from .plans.scoring import run_scoring as _run_scoring
@@ -326,22 +326,26 @@ def extract_company_slug(spark, sf_dir):
 
 
 def search_budget(spark, sf_dir):
-    return disc.search_budget(_t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies"))
+    pages = _t(spark, sf_dir, "search_pages")
+    hits = TableStore(spark, new_run_dir(spark, "search_budget")).held(disc.scan_search_results(pages))
+    return disc.search_budget(pages, _t(spark, sf_dir, "companies"), hits=hits)
 
 
-def discovery_counts(spark, sf_dir):
-    return disc.discovery_counts(_t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies"))
+def _kept_hits(spark, sf_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The search pages, the stored companies and the hits that count."""
+    pages, companies = _t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies")
+    return pages, companies, stored_hits(TableStore(spark, new_run_dir(spark, "search_hits")), pages, companies)
 
 
-def _discovered_companies(spark, sf_dir) -> DataFrame:
-    pages, companies = _t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies")
-    return disc.upsert_companies(disc.kept_hits(pages, companies), companies, AS_OF)
+def discovery_counts(spark, sf_dir):
+    pages, companies, kept = _kept_hits(spark, sf_dir)
+    return disc.discovery_counts(pages, companies, kept=kept)
 
 
 def _discovery_report(spark, sf_dir) -> DataFrame:
-    pages, companies = _t(spark, sf_dir, "search_pages"), _t(spark, sf_dir, "companies")
-    counts = disc.discovery_counts(pages, companies)
-    return disc.discovery_report(spark, counts, _discovered_companies(spark, sf_dir))
+    pages, companies, kept = _kept_hits(spark, sf_dir)
+    counts = disc.discovery_counts(pages, companies, kept=kept)
+    return disc.discovery_report(spark, counts, disc.upsert_companies(kept, companies, AS_OF))
 
 
 def discovery_report(spark, sf_dir):
@@ -426,7 +430,7 @@ def update_rows(spark, sf_dir):
     patched, matched = maint.update_rows(apps, _application_patches(apps, spark), ["status", "notes"])
     store = _store(spark, "update_rows", sf_dir, ["applications"])
     store.snapshot("applications", patched)
-    store.append("update_counts", matched, "update")
+    store.append("update_counts", spark.createDataFrame([matched.get]), "update")
     return store.read("applications")
 
 
@@ -435,7 +439,7 @@ def delete_rows(spark, sf_dir):
     remaining, deleted = maint.delete_rows(jobs, maint.later_duplicate_jobs(jobs))
     store = _store(spark, "delete_rows", sf_dir, ["jobs"])
     store.snapshot("jobs", remaining)
-    store.append("delete_counts", deleted, "delete")
+    store.append("delete_counts", spark.createDataFrame([deleted.get]), "delete")
     return store.read("jobs")
 
 
@@ -536,9 +540,8 @@ def run_counts(spark, sf_dir):
     added = _new_jobs(spark, sf_dir).agg(F.count(F.lit(1)).alias("jobs_added"))
     jobs = _t(spark, sf_dir, "jobs")
     sent = kw.attach_descriptions(filters.select_unscored(jobs), _t(spark, sf_dir, "descriptions"))
-    keyword_jobs = sent.agg(F.count(F.lit(1)).alias("keyword_jobs"))
-    updated = sent.join(jobs.select("id"), "id", "left_semi").agg(F.count(F.lit(1)).alias("jobs_updated"))
-    return added.crossJoin(keyword_jobs).crossJoin(updated)
+    # Each of them is a stored job, so all that have an id are scored.
+    return added.crossJoin(sent.agg(F.count(F.lit(1)).alias("keyword_jobs"), F.count("id").alias("jobs_updated")))
 
 
 def duplicate_postings_across_boards(spark, sf_dir):

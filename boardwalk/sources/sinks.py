@@ -67,12 +67,12 @@ def write_raw_postings(postings: DataFrame, path: str) -> None:
     """JSON lines partitioned by platform and company; companies without rows write nothing.
 
     Folder names cannot tell an empty code from a missing one, so both columns
-    are also kept in the rows. Each company is written by a few tasks at most.
+    are also kept in the rows. Small companies share a task, and a large one is
+    written by as many tasks as its postings need.
     """
     columns = ["payload_id", "position", "posting", "platform", "company_code"]
     folders = postings.select(*columns, F.col("platform").alias("in_platform"), F.col("company_code").alias("in_company"))
-    spread = F.pmod(F.xxhash64("payload_id"), F.lit(4))
-    folders.repartition("in_platform", "in_company", spread).write.mode("append").partitionBy("in_platform", "in_company").json(path)
+    folders.hint("rebalance", "in_platform", "in_company").write.mode("append").partitionBy("in_platform", "in_company").json(path)
 
 
 def read_raw_postings(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from boardwalk import queries as Q
 from boardwalk.operators import maintenance as M
+from boardwalk.sources.tables import read_table
 
 T0 = dt.datetime(2026, 1, 1)
 C_SCHEMA = "id long, name string, type string, description string, platform string, updated_at timestamp"
@@ -61,7 +63,7 @@ def test_update_rows_patches_named_columns_only(spark):
     out, matched = M.update_rows(apps, patches, ["status", "notes"])
     rows = {r.id: (r.status, r.notes) for r in out.collect()}
     assert rows == {1: ("applied", None), 2: ("offer", "keep"), 3: (None, None)}
-    assert matched.collect()[0][0] == 2
+    assert matched.get == {"rows_matched": 2}
 
 
 def test_delete_later_duplicates(spark):
@@ -72,7 +74,7 @@ def test_delete_later_duplicates(spark):
     )
     remaining, deleted = M.delete_rows(jobs, M.later_duplicate_jobs(jobs))
     assert sorted(r.id for r in remaining.collect()) == [2, 4, 5, 6]
-    assert deleted.collect()[0][0] == 2
+    assert deleted.get == {"rows_deleted": 2}
 
 
 def test_append_rows_fills_ids_and_defaults(spark):
@@ -108,3 +110,25 @@ def test_added_rows_are_checked_against_stored_keys(spark):
     assert found == {("primary_key", "id", 1), ("unique", pair, 3), ("length", "type", 4), ("not_null", "name", 5), ("unique", pair, 6), ("unique", pair, 7), ("primary_key", "id", 9)}
     everything = {(r.rule, r.column_name, r.row_id) for r in M.constraint_violations(stored.unionByName(added), spark.createDataFrame([], J_SCHEMA), spark.createDataFrame([], A_SCHEMA)).collect()}
     assert found <= everything
+
+
+def test_counts_of_empty_tables_are_zero(spark):
+    none = spark.createDataFrame([], A_SCHEMA)
+    patches = spark.createDataFrame([(1, ["status"], "applied", None)], "id long, set_columns array<string>, status string, notes string")
+    out, matched = M.update_rows(none, patches, ["status", "notes"])
+    assert out.collect() == [] and matched.get == {"rows_matched": 0}
+    remaining, deleted = M.delete_rows(none, none.select("id"))
+    assert remaining.collect() == [] and deleted.get == {"rows_deleted": 0}
+
+
+def test_written_counts(spark, data_dir):
+    """The counts that come with a write are those of the rows it changed."""
+    folder = f"{data_dir}/odd"
+    for job, name, table in (("update_rows", "rows_matched", "applications"), ("delete_rows", "rows_deleted", "jobs")):
+        given, left = read_table(spark, folder, table), getattr(Q, job)(spark, folder)
+        root = left.inputFiles()[0].split(f"/{table}/")[0]
+        count = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/{job.split('_')[0]}_counts").first()[name]
+        if table == "jobs":
+            assert count == given.count() - left.count() > 0
+        else:
+            assert count >= given.exceptAll(left).count() > 0

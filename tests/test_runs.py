@@ -194,6 +194,26 @@ def test_raw_sink_roundtrip(spark, data_dir):
     assert rows_key(got) == rows_key(want)
 
 
+def test_a_large_company_is_written_by_several_tasks(spark):
+    """Made-up postings: one company holds most of them."""
+    company = F.when(F.col("id") < 18_000, "large").otherwise(F.concat(F.lit("small-"), F.col("id") % 10))
+    posting = F.concat(F.lit('{"text":"'), F.sha2(F.col("id").cast("string"), 512), F.lit('"}'))
+    postings = spark.range(20_000, numPartitions=4).select(
+        F.col("id").alias("payload_id"), F.lit(0).alias("position"), posting.alias("posting"), F.lit("Ashby").alias("platform"), company.alias("company_code")
+    )
+    path = tempfile.mkdtemp(prefix="raw-", dir="/tmp") + "/raw"
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k")
+    try:
+        sinks.write_raw_postings(postings, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    files = sinks.read_raw_postings(spark, path).groupBy("company_code").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("rows"))
+    found = {r.company_code: (r.files, r.rows) for r in files.collect()}
+    assert found["large"][0] > 1 and found["large"][1] == 18_000
+    assert all(found[f"small-{i}"] == (1, 200) for i in range(10))
+
+
 def test_scan_company_catalog_keeps_one_platform(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = [r.Company for r in Q.scan_company_catalog(spark, folder).collect()]
