@@ -105,7 +105,7 @@ NAMES = {
     "gpl": ("GPL", "GNU GPL", "GNU General Public License"),
     "lgpl": ("LGPL", "GNU LGPL", "GNU Lesser General Public License"),
     "agpl": ("AGPL", "GNU AGPL", "GNU Affero General Public License"),
-    "boost": ("Boost Software License", "BSL-1.0"),
+    "boost": ("Boost Software License", "BSL-1"),
     "mpl": ("MPL", "Mozilla Public License"),
     "cc-by": ("CC BY", "CC BY-SA", "Creative Commons Attribution", "Creative Commons Attribution-ShareAlike"),
     "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
@@ -158,16 +158,24 @@ def terms(text: Column) -> Column:
     return F.element_at(F.transform(F.array(words(text)), with_pairs), 1)  # the text is split once
 
 
+# Words that many texts hold; as telling words they are taken last.
+EVERYDAY = (
+    "and", "author", "available", "been", "by", "can", "code", "conditions", "copyright", "document", "except", "file", "following", "for", "free",
+    "general", "has", "in", "included", "international", "is", "later", "library", "mit", "or", "program", "project", "provided", "public",
+    "published", "source", "style", "subject", "terms", "that", "the", "this", "under", "use", "version", "with", "without", "work", "written",
+)
+
+
 def telling_words(least_overlap: float) -> list[str]:
-    """Words of which every text has one that holds ``least_overlap`` of the terms of any notice or name.
+    """Words of which every text has one that holds ``least_overlap`` of the word pairs of any notice or name.
 
-    Of each notice, the longest words are taken until a text without them lacks too many of its terms.
+    Of each notice, the longest rare words are taken until a text without them lacks too many of its pairs.
     """
     found = set()
     for text in (text for known in (*NOTICES.values(), *NAMES.values()) for text in known):
         row = re.findall(r"[a-z]+|[0-9]+", re.sub(BEFORE_NUMBER, " ", text.lower()))
-        known, taken = {(w,) for w in row} | set(zip(row, row[1:])), set()
-        for word in sorted(set(row), key=lambda w: (-len(w), w)):
+        known, taken = set(zip(row, row[1:])) or {tuple(row)}, set()
+        for word in sorted(set(row), key=lambda w: (w in EVERYDAY, -len(w), w)):
             if sum(taken.isdisjoint(term) for term in known) < least_overlap * len(known):
                 break
             taken.add(word)
@@ -175,6 +183,12 @@ def telling_words(least_overlap: float) -> list[str]:
     return sorted(found)
 
 
+def pairs(notice: Column) -> Column:
+    """By what a notice is recognised: its word pairs, or its only word. Words far apart prove nothing."""
+    found = F.filter(terms(notice), lambda term: F.contains(term, F.lit(" ")))
+    return F.when(F.size(found) > 0, found).otherwise(terms(notice))
+
+
 def _rows(spark: SparkSession, known: dict[str, tuple[str, ...]]) -> DataFrame:
     """``family`` and ``notice`` of texts listed by family."""
     one = F.array(*(F.struct(F.lit(family).alias("family"), F.lit(text).alias("notice")) for family, texts in known.items() for text in texts))
@@ -254,7 +268,7 @@ def license_notices(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
 
     Returns ``doc_id``, ``line`` (from 0), ``family``, ``probability``,
     ``overlap`` and ``notice`` (the line). ``overlap`` is the largest share of
-    a known notice's terms that the line holds, alone or with the lines
+    a known notice's word pairs that the line holds, alone or with the lines
     around it. The latter count if they fit a notice better and the line
     adds to that. ``probability`` is the calibrated one. Other lines with a
     licence word, those with a family that is as likely wrong as right or an overlap
@@ -264,7 +278,7 @@ def license_notices(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     model = train(spark)
     calibration = calibrate(spark, model)
     known = _rows(spark, NOTICES).unionByName(_rows(spark, NAMES))
-    notices = known.groupBy("family").agg(F.collect_list(terms(F.col("notice"))).alias("known"))
+    notices = known.groupBy("family").agg(F.collect_list(pairs(F.col("notice"))).alias("known"))
 
     def fit(held: str) -> Column:
         """The notice of which the largest share is held, and of equal ones the longest."""

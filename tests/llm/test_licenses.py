@@ -56,9 +56,15 @@ def test_every_confirmed_text_has_a_telling_word():
     telling = set(L.telling_words(0.6))
     for text in (text for known in (*L.NOTICES.values(), *L.NAMES.values()) for text in known):
         row = L.re.findall(r"[a-z]+|[0-9]+", L.re.sub(L.BEFORE_NUMBER, " ", text.lower()))
-        terms = {(w,) for w in row} | set(zip(row, row[1:]))
-        left = [term for term in terms if telling.isdisjoint(term)]
-        assert len(left) < 0.6 * len(terms), text
+        pairs = set(zip(row, row[1:])) or {tuple(row)}
+        assert sum(telling.isdisjoint(pair) for pair in pairs) < 0.6 * len(pairs), text
+
+
+def test_words_far_apart_are_no_notice(spark):
+    """The German word "mit" a few lines above another licence."""
+    text = "Wir fahren mit dem Zug.\nEs regnet.\nThis work is licensed under the GNU General Public License, version 3."
+    found = L.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.line, r.family) for r in found] == [(2, "gpl")]
 
 
 def test_extra_columns_and_long_texts(spark):
