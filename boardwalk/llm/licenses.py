@@ -111,6 +111,11 @@ NAMES = {
     "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
     "public-domain": ("CC0", "Unlicense", "Creative Commons Zero"),
 }
+# What confirms a prediction: the names, and the notices that hold none.
+TEMPLATES = {
+    family: NAMES.get(family, ()) + tuple(notice for notice in notices if not any(name.lower() in notice.lower() for name in NAMES.get(family, ())))
+    for family, notices in NOTICES.items()
+}
 # How a text declares its licence, and how it merely mentions one: wordings for training, and others for calibration.
 DECLARED = ("Released under the {}.", "This project is licensed under the terms of the {}.", "License: {}", "SPDX-License-Identifier: {}", "{}", "Distributed under {} 3.0.", "Available under the {}, version 2 or later.")
 MENTIONED = ("We compared the {} with other licenses and wrote about the differences.", "Many people have heard of the {}, but few have read it.")
@@ -163,6 +168,7 @@ EVERYDAY = (
     "and", "author", "available", "been", "by", "can", "code", "conditions", "copyright", "document", "except", "file", "following", "for", "free",
     "general", "has", "in", "included", "international", "is", "later", "library", "mit", "or", "program", "project", "provided", "public",
     "published", "source", "style", "subject", "terms", "that", "the", "this", "under", "use", "version", "with", "without", "work", "written",
+    "a", "any", "are", "be", "may", "of", "to",
 )
 
 
@@ -172,7 +178,7 @@ def telling_words(least_overlap: float) -> list[str]:
     Of each notice, the longest rare words are taken until a text without them lacks too many of its pairs.
     """
     found = set()
-    for text in (text for known in (*NOTICES.values(), *NAMES.values()) for text in known):
+    for text in (text for known in TEMPLATES.values() for text in known):
         row = re.findall(r"[a-z]+|[0-9]+", re.sub(BEFORE_NUMBER, " ", text.lower()))
         known, taken = set(zip(row, row[1:])) or {tuple(row)}, set()
         for word in sorted(set(row), key=lambda w: (w in EVERYDAY, -len(w), w)):
@@ -277,8 +283,7 @@ def license_notices(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     spark = docs.sparkSession
     model = train(spark)
     calibration = calibrate(spark, model)
-    known = _rows(spark, NOTICES).unionByName(_rows(spark, NAMES))
-    notices = known.groupBy("family").agg(F.collect_list(pairs(F.col("notice"))).alias("known"))
+    notices = _rows(spark, TEMPLATES).groupBy("family").agg(F.collect_list(pairs(F.col("notice"))).alias("known"))
 
     def fit(held: str) -> Column:
         """The notice of which the largest share is held, and of equal ones the longest."""

@@ -54,7 +54,7 @@ def test_notices_in_other_words(spark):
 
 def test_every_confirmed_text_has_a_telling_word():
     telling = set(L.telling_words(0.6))
-    for text in (text for known in (*L.NOTICES.values(), *L.NAMES.values()) for text in known):
+    for text in (text for known in L.TEMPLATES.values() for text in known):
         row = L.re.findall(r"[a-z]+|[0-9]+", L.re.sub(L.BEFORE_NUMBER, " ", text.lower()))
         pairs = set(zip(row, row[1:])) or {tuple(row)}
         assert sum(telling.isdisjoint(pair) for pair in pairs) < 0.6 * len(pairs), text
