@@ -3,6 +3,8 @@
 Descriptions, keywords and résumés below are made up for the tests.
 """
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,31 @@ def test_keywords_ignore_partitioning(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("make", [kw.extract_keywords, kw.yake_term_scores, kw.yake_candidates, kw.yake_top_keywords])
+def test_only_texts_are_shuffled(spark, make):
+    docs = spark.createDataFrame([(1, "Kafka streams grow.")], "job_id long, text string")
+    plan = make(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "Window" not in plan
+
+
+def test_scores_of_a_small_text(spark):
+    """Two sentences worked out by hand: kafka comes twice, grow and runs once, "the" is a stop word."""
+    docs = spark.createDataFrame([(1, "Kafka runs. The Kafka, grow."), (2, "")], "job_id long, text string")
+    terms = {r.term: r for r in kw.yake_term_scores(docs).collect()}
+    assert {t: (r.tf, r.is_stop, r.f_spread) for t, r in terms.items()} == {"kafka": (2, False, 1.0), "runs": (1, False, 0.5), "the": (1, True, 0.5), "grow": (1, False, 0.5)}
+    usual = 4 / 3 + math.sqrt(2 - 16 / 9)
+    # kafka: one capital inside a sentence, sentences 0 and 1, one left neighbour and two right ones, each once.
+    case, position, frequency, related = 1 / (1 + math.log(2)), math.log(math.log(3.5)), 2 / usual, 3.0
+    kafka = related * position / (case + frequency / related + 1 / related)
+    assert terms["kafka"].weight == pytest.approx(kafka)
+    found = {r.keyword: r for r in kw.yake_candidates(docs).collect()}
+    assert set(found) == {"kafka", "runs", "grow", "kafka runs"}
+    assert (found["kafka"].occurrences, found["kafka"].sentence, found["grow"].sentence) == (2, 0, 1)
+    assert found["kafka"].score == pytest.approx(kafka / (2 * (1 + kafka)))
+    runs = terms["runs"].weight
+    assert found["kafka runs"].score == pytest.approx(kafka * runs / (1 + kafka + runs))
+
+
 def test_keyword_trends_counts_jobs_per_week(spark):
     import datetime as dt
 
