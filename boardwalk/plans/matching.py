@@ -1,4 +1,4 @@
-"""Matching job: the best jobs for each résumé, without comparing every résumé with every job."""
+"""Matching job: the best jobs for each résumé, without a row for every résumé and job."""
 
 from __future__ import annotations
 
@@ -22,20 +22,20 @@ def store_keyword_lists(store: TableStore, job_keywords: DataFrame, resume_keywo
 def run_matching(store: TableStore, job_lists: DataFrame, resume_lists: DataFrame, k: int = 10, rounds: tuple[float, ...] = ROUNDS) -> DataFrame:
     """Write the ``k`` best matches above 0 of each résumé to the ``best_matches`` table: ``resume_id``, ``job_id``, ``match``.
 
-    Jobs are looked up by their rarest keywords first. Each round admits keywords
-    that promise less, down to its limit. What it leaves out matches by less than the
-    limit, so a résumé with ``k`` matches from there on is done and takes no part in
-    the next round.
+    Jobs are compared in rounds, those first that share most of their keywords with any résumé at all. Each
+    round admits jobs that promise less, down to its limit. What it leaves out matches by less than
+    the limit, so a résumé with ``k`` matches from there on is done and takes no part in
+    the next round. No job and résumé are compared twice.
     """
-    store.snapshot("keyword_reach", matching.keyword_reach(job_lists))
-    reach, above, waiting = store.read("keyword_reach"), None, resume_lists
+    store.snapshot("job_reach", matching.job_reach(job_lists, resume_lists))
+    reach, above, waiting = store.read("job_reach"), None, resume_lists
     for limit in rounds:
         admitted = reach.where(F.col("reach") >= limit)
         if above is not None:
             admitted = admitted.where(F.col("reach") < above)
-        found = matching.pair_matches(matching.candidate_pairs(admitted, waiting), job_lists, resume_lists)
+        found = matching.in_parts(admitted, waiting, k)
         if above is not None:
-            found = found.unionByName(store.read("best_matches")).distinct()
+            found = found.unionByName(store.read("best_matches"))
         store.snapshot("best_matches", matching.best_of(found, k))
         done = store.read("best_matches").where(F.col("match") >= limit).groupBy("resume_id").count().where(F.col("count") >= k)
         waiting, above = resume_lists.join(done, "resume_id", "left_anti"), limit

@@ -4,6 +4,7 @@ import random
 import tempfile
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from boardwalk import queries as Q
@@ -37,6 +38,34 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, rounds):
     assert rows_key(found.select("resume_id", "job_id", "match").collect()) == rows_key(want)
 
 
+def test_parts_lose_no_match_and_make_no_pair_twice(spark):
+    draw = random.Random(3)
+    jobs, resumes = _made_up(draw, 90), _made_up(draw, 70)
+    want = [(r, j, len(set(kws) & set(have)) / len(kws)) for r, have in resumes.items() for j, kws in jobs.items() if set(kws) & set(have)]
+    job_lists, resume_lists = _lists(spark, jobs, "job_id"), _lists(spark, resumes, "resume_id")
+    sized = job_lists.selectExpr("job_id", "size(kws) AS size", "kws")
+    found = matching.in_parts(sized, resume_lists, None, part=40, block=30)
+    assert rows_key(found.collect()) == rows_key(want)
+    assert rows_key(matching.all_matches(job_lists, resume_lists).collect()) == rows_key(want)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # shared keywords are no rows
+    best = matching.best_of(matching.in_parts(sized, resume_lists, 3, part=40, block=30), 3)
+    assert rows_key(best.collect()) == rows_key(matching.best_of(found, 3).collect())
+
+
+@pytest.mark.parametrize("held", [5, 100, 100_000])
+def test_matches_that_wait_are_ranked_without_loss(held):
+    draw = random.Random(5)
+    jobs, resumes = ({i: kws for i, kws in _made_up(draw, n).items() if kws} for n in (200, 40))
+    left = pa.table({"job_id": list(jobs), "size": [len(k) for k in jobs.values()], "kws": list(jobs.values())})
+    right = pa.table({"resume_id": list(resumes), "kws": list(resumes.values())})
+    want = []
+    for resume, have in resumes.items():
+        matches = [(-len(set(kws) & set(have)) / len(kws), job) for job, kws in jobs.items() if set(kws) & set(have)]
+        want += [(resume, job, -m) for m, job in sorted(matches)[:4]]
+    found = matching._compared(4, held)(left, right).to_pylist()
+    assert rows_key(tuple(r.values()) for r in found) == rows_key(want)
+
+
 def test_given_pairs(spark):
     jobs, resumes = _lists(spark, {1: ["a", "b"], 2: ["c"]}, "job_id"), _lists(spark, {7: ["b", "x"]}, "resume_id")
     pairs = spark.createDataFrame([(7, 1, "p"), (7, 2, "q"), (7, 3, "r"), (8, 1, "s"), (7, 1, "p")], "resume_id long, job_id long, note string")
