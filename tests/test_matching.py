@@ -4,6 +4,7 @@ import random
 import tempfile
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -66,6 +67,16 @@ def test_matches_that_wait_are_ranked_without_loss(held):
     assert rows_key(tuple(r.values()) for r in found) == rows_key(want)
 
 
+def test_fewest_shared_keywords_that_beat_a_match():
+    """Every share that two lists of up to 260 keywords can have, so that rounding shows."""
+    sizes = range(1, 261)
+    least = np.unique([n / size for size in sizes for n in range(size + 1)])
+    for size in sizes:
+        kind = np.min_scalar_type(size + 1)
+        want = np.searchsorted(np.arange(size + 1) / size, least, "right")
+        assert (matching.fewest_shared(least, size, kind) == want).all()
+
+
 def test_given_pairs(spark):
     jobs, resumes = _lists(spark, {1: ["a", "b"], 2: ["c"]}, "job_id"), _lists(spark, {7: ["b", "x"]}, "resume_id")
     pairs = spark.createDataFrame([(7, 1, "p"), (7, 2, "q"), (7, 3, "r"), (8, 1, "s"), (7, 1, "p")], "resume_id long, job_id long, note string")
