@@ -4,12 +4,15 @@ Descriptions, keywords and résumés below are made up for the tests.
 """
 
 import math
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from boardwalk.functions.text import clean_html, page_text
 from boardwalk.operators import keywords as kw
+from boardwalk.operators.yake import Tokens
 
 
 @pytest.mark.parametrize(
@@ -110,6 +113,25 @@ def test_only_texts_are_shuffled(spark, make):
     assert plan.count("Exchange") == 1 and "Sort" not in plan and "Window" not in plan
 
 
+def test_texts_are_cut_by_the_rules_of_the_text_expressions(spark):
+    """Tokens per document and sentence, on texts made up of odd pieces and of every kind of white space."""
+    draw = random.Random(6)
+    pieces = ["Spark", "(C++,", "Node.js)", "now!", "...", ".", "?x", "<b>", "<i\n>", "<", "ÜBER", "\x85", "\x1c", "\u2003", "\u3000", "\u200b", "!?y?!", "😀."]
+    texts = ["".join(draw.choice(pieces) + draw.choice([" ", "", "  "]) for _ in range(draw.randint(0, 40))) for _ in range(150)]
+    texts += [None, "", "x".join(map(chr, range(0xD800)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "job_id long, text string")
+    want = kw.tokenize(kw.split_sentences(docs)).where(F.col("token").rlike(r"^\p{L}")).collect()
+    t = Tokens.of(pa.array(texts), frozenset())
+    words = t.term[t.term >= 0]
+    found = zip(t.term_document[words].tolist(), t.sentence[t.term >= 0].tolist(), t.term_text.take(pa.array(words)).to_pylist(), strict=True)
+    assert sorted(found) == sorted((r.job_id, r.sentence_no, r.token.lower()) for r in want)
+
+
+def test_spark_passes_texts_on_uncut(spark):
+    docs = spark.createDataFrame([(1, "Kafka streams grow.")], "job_id long, text string")
+    assert "regexp" not in kw.extract_keywords(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_of_a_small_text(spark):
     """Two sentences worked out by hand: kafka comes twice, grow and runs once, "the" is a stop word."""
     docs = spark.createDataFrame([(1, "Kafka runs. The Kafka, grow."), (2, "")], "job_id long, text string")
