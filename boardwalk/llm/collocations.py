@@ -12,6 +12,10 @@ phrases made of frequent pairs. What stays below the wanted frequency there is r
 for certain, and windows are padded from there on, so few different ones are left. With
 more phrases than a table can tell apart, fewer windows are shortened; the
 counts of frequent phrases are exact in any case.
+
+Each task passes on a table of its own, and once each frequent window that it holds. The
+texts are therefore read by a number of tasks that follows the cores, not the size of the
+corpus; otherwise these rows would grow with the tasks as well as with the frequent phrases.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from boardwalk.llm.windows import SPACE, word_codes, words_of
 LONGEST = 5
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 CHUNK = 1 << 16
+TASKS_PER_CORE = 2
 # Which table counts the phrases of each length.
 TABLE = {1: 0, 2: 0, 3: 1, 4: 1, 5: 1}
 
@@ -168,6 +173,7 @@ def phrase_counts(docs: DataFrame, least: int, bits: int = 24) -> DataFrame:
     empty, null languages as 'und'.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     tables: list[np.ndarray] = []
     for _ in set(TABLE.values()):
         tables.append(frequent_hashes(texts, least, list(tables), bits))

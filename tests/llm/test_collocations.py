@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from boardwalk.llm import collocations as module
 from boardwalk.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long, rank string"
@@ -65,3 +66,13 @@ def test_equals_a_plain_count(spark, rows, least, most, covered, bits):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_do_not_grow_with_the_partitions(spark, monkeypatch):
+    found, longest_windows = [], module.longest_windows
+    monkeypatch.setattr(module, "longest_windows", lambda *args: found.append(longest_windows(*args)) or found[0])
+    docs = spark.range(640).selectExpr("id AS doc_id", "'en' AS lang", "'one two three' AS text").repartition(64)
+    counts = module.phrase_counts(docs, 100, 10)
+    assert {(r.phrase, r.f) for r in counts.where("size = 3").collect()} == {("one two three", 640)}
+    # Three windows begin in each text: a task passes on each of them once.
+    assert found[0].count() <= 3 * module.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
